@@ -1,0 +1,13 @@
+-- Latest live row per order over the version-0 table (as inserts) and the feed.
+WITH ev AS (
+  SELECT order_id, customer, region, amount, order_date, 'insert' AS ct, 0::BIGINT AS v FROM source_orders
+  UNION ALL
+  SELECT order_id, customer, region, amount, order_date, _change_type, _commit_version FROM order_changes
+), ok AS (
+  SELECT * FROM ev WHERE order_id IS NOT NULL AND ct IN ('insert', 'update_postimage', 'delete')
+), ranked AS (
+  SELECT *, row_number() OVER (PARTITION BY order_id ORDER BY v DESC, (ct <> 'delete') DESC,
+         amount DESC NULLS LAST, customer DESC NULLS LAST, region DESC NULLS LAST, order_date DESC NULLS LAST) AS rn
+  FROM ok
+)
+SELECT order_id, customer, region, amount, order_date FROM ranked WHERE rn = 1 AND ct <> 'delete'
