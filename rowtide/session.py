@@ -3,6 +3,7 @@
 from __future__ import annotations
 
 import os
+import tempfile
 import uuid
 
 from pyspark.sql import SparkSession
@@ -12,18 +13,25 @@ def shared_root(spark: SparkSession) -> str:
     """The cluster's shared folder for checkpoints and written intermediates.
 
     It is the folder the session names in ``spark.checkpoint.dir`` (or set
-    with ``SparkContext.setCheckpointDir``).  Jobs never fall back to a
-    machine-local temporary folder: on a cluster that would lose state with
-    the executor that wrote it.
+    with ``SparkContext.setCheckpointDir``).  On a cluster an unset folder is
+    an error: a machine-local temporary folder would lose state with the
+    executor that wrote it.  Only a local-mode session, whose tasks all run
+    on one machine, gets a fresh scratch folder when none is set.
     """
-    root = spark.sparkContext.getCheckpointDir()
-    if not root:
-        root = spark.conf.get("spark.checkpoint.dir", None)
-    if not root:
-        raise RuntimeError(
-            "spark.checkpoint.dir is not set: set it to a folder every executor shares"
-        )
-    return root
+    sc = spark.sparkContext
+    root = sc.getCheckpointDir()
+    if root:
+        return root
+    conf = sc.getConf().get("spark.checkpoint.dir", None)
+    if conf:
+        sc.setCheckpointDir(conf)
+        return sc.getCheckpointDir()
+    if sc.master.startswith("local"):
+        sc.setCheckpointDir(tempfile.mkdtemp(prefix="run-"))
+        return sc.getCheckpointDir()
+    raise RuntimeError(
+        "spark.checkpoint.dir is not set: set it to a folder every executor shares"
+    )
 
 
 def new_run_folder(spark: SparkSession, job: str) -> str:
