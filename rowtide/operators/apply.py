@@ -171,9 +171,7 @@ def merge_changes(
     """
     touched = batch.select(*keys).distinct()
     untouched = state.join(touched, list(keys), "left_anti")
-    old = state.join(touched, list(keys), "left_semi").withColumn(
-        CHANGE_TYPE, F.when(F.col("_live"), F.col(CHANGE_TYPE)).otherwise(F.lit(DELETE))
-    ).drop("_live")
+    old = state.join(touched, list(keys), "left_semi").drop("_live")
     reranked = latest_per_key(
         old.unionByName(batch.select(*old.columns)), keys, sequence_by, tie_break
     )
