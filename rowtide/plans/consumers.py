@@ -200,8 +200,7 @@ def catch_up(
             consumer.stage_snapshot(_snapshot_at(t, start), start)
         begin = consumer.snapshot_version()
         before = _position(consumer, begin)
-        read = consumer.ingest(feed_paths)
-        consumer.apply()
+        read = consumer.catch_up(feed_paths)
         rows.append((name, before, read, _position(consumer, begin)))
     return spark.createDataFrame(rows, CATCH_UP_SCHEMA)
 

@@ -49,6 +49,7 @@ from rowtide.streaming.feed_stream import append_ledger, read_change_stream, rea
 RUN_LOG_SCHEMA = T.StructType(
     [
         T.StructField("batch_id", T.LongType()),
+        T.StructField("feed_events", T.LongType()),
         T.StructField("events", T.LongType()),
         T.StructField("upserts", T.LongType()),
         T.StructField("deletes", T.LongType()),
@@ -152,11 +153,8 @@ class Consumer:
         return int(row["snapshot_version"])
 
     # Ingest ---------------------------------------------------------------
-    def ingest(self, feed_paths: Sequence[str]) -> int:
-        """Append unread feed events (and the staged snapshot) to the ledger.
-
-        Returns the number of feed rows read in this run.
-        """
+    def ingest(self, feed_paths: Sequence[str]) -> None:
+        """Append unread feed events (and the staged snapshot) to the ledger."""
         v = self.snapshot_version()
         streams = [
             self.spark.readStream.schema(FEED_SCHEMA).parquet(self._p("snapshot"))
@@ -168,13 +166,6 @@ class Consumer:
             stream, self.ledger_path, self._p("_checkpoints", "ingest"), None
         )
         q.awaitTermination()
-        snapshot_dir = self._p("snapshot")
-        read = 0
-        for prog in q.recentProgress:
-            for src in prog.get("sources", []):
-                if not src.get("description", "").rstrip("]").endswith(snapshot_dir):
-                    read += int(src.get("numInputRows", 0))
-        return read
 
     # Apply ----------------------------------------------------------------
     def _empty_state(self, like: DataFrame) -> DataFrame:
@@ -206,6 +197,7 @@ class Consumer:
 
             ct = F.col(CHANGE_TYPE)
             log = batch.agg(
+                F.count_if(F.col(COMMIT_VERSION) > F.lit(self._snapshot_version)).alias("feed_events"),
                 F.count("*").alias("events"),
                 F.count_if(ct.isin(INSERT, UPDATE_POSTIMAGE)).alias("upserts"),
                 F.count_if(ct == DELETE).alias("deletes"),
@@ -223,6 +215,7 @@ class Consumer:
         """Stream the ledger through ``apply_batch`` until it is drained."""
         if not path_exists(self.spark, self.ledger_path):
             return
+        self._snapshot_version = self.snapshot_version()
         q = (
             read_ledger_stream(self.spark, self.ledger_path)
             .writeStream.foreachBatch(self.apply_batch)
@@ -234,11 +227,24 @@ class Consumer:
 
     # End to end -----------------------------------------------------------
     def sync(self, feed_paths: Sequence[str], snapshot: DataFrame, snapshot_version: int) -> int:
-        """Stage the snapshot (first run only), ingest unread events, apply them."""
+        """Stage the snapshot (first run only), ingest unread events, apply them.
+
+        Returns the number of feed rows (snapshot excluded) this run applied,
+        from the run-log rows of the micro-batches it committed.
+        """
         self.stage_snapshot(snapshot, snapshot_version)
-        read = self.ingest(feed_paths)
+        return self.catch_up(feed_paths)
+
+    def catch_up(self, feed_paths: Sequence[str]) -> int:
+        """Ingest and apply unread events; the number of feed rows this run applied."""
+        done = set(folders.complete_batches(self.spark, self.runlog_root))
+        self.ingest(feed_paths)
         self.apply()
-        return read
+        new = [b for b in folders.complete_batches(self.spark, self.runlog_root) if b not in done]
+        if not new:
+            return 0
+        logs = self.run_log().where(F.col("batch_id").isin(new))
+        return int(logs.agg(F.coalesce(F.sum("feed_events"), F.lit(0))).first()[0])
 
     def target(self) -> DataFrame:
         """The newest published target (empty before the first batch)."""
