@@ -63,10 +63,12 @@ def _check_keys(events: DataFrame, keys: Sequence[str], sequence_by: str) -> Dat
     bad = F.lit(False)
     for c in (*keys, sequence_by):
         bad = bad | F.col(c).isNull()
-    return events.withColumn(
-        "_checked",
-        F.when(bad, F.raise_error(F.lit("NULL key or sequence in change events"))),
-    ).drop("_checked")
+    # A filter, not a projected column: Catalyst never prunes a predicate.
+    return events.where(
+        F.when(bad, F.raise_error(F.lit("NULL key or sequence in change events"))).otherwise(
+            F.lit(True)
+        )
+    )
 
 
 def apply_changes(

@@ -1,0 +1,108 @@
+"""Named jobs over a folder of tables.
+
+Every job is a function ``(spark, tables_dir) -> DataFrame``.  ``JOBS`` lists
+them by name for the command line (``python -m rowtide``) and for tests;
+``reference_sql(name)`` returns the DuckDB SQL that states a job's result,
+for jobs whose result SQL can state.
+"""
+
+from __future__ import annotations
+
+import os
+from collections.abc import Callable
+
+from pyspark.sql import DataFrame, SparkSession
+
+from rowtide.plans import console, consumers, feed, history, mutations, state
+
+Job = Callable[[SparkSession, str], DataFrame]
+
+SQL_DIR = os.path.join(os.path.dirname(os.path.abspath(__file__)), "sql")
+
+JOBS: dict[str, Job] = {
+    # Change views and feed reads.
+    "drop_preimages": feed.drop_preimages,
+    "enrich_with_tax": feed.enrich_with_tax,
+    "fan_out_changes": feed.fan_out_changes,
+    "split_line_amount": feed.split_line_amount,
+    "changes_since": feed.changes_since,
+    "latest_version": feed.latest_version,
+    "expire_changes": feed.expire_changes,
+    "snapshot_as_inserts": feed.snapshot_as_inserts,
+    "ensure_table": feed.ensure_table,
+    "dedupe_change_feed": feed.dedupe_change_feed,
+    "validate_change_feed": feed.validate_change_feed,
+    # Keyed state.
+    "apply_changes": state.current_orders,
+    "orders_as_of_version": state.orders_as_of_version,
+    "live_order_lines": state.live_order_lines,
+    "net_changes_between_versions": state.net_changes_between_versions,
+    "deleted_orders": state.deleted_orders,
+    "restored_orders": state.restored_orders,
+    "line_split_remainders": state.line_split_remainders,
+    "duplicate_source_keys": state.duplicate_source_keys,
+    "archive_vs_current": state.archive_vs_current,
+    # History.
+    "commit_log": history.commit_log,
+    "update_diffs": history.update_diffs,
+    "key_history": history.key_history,
+    "daily_change_activity": history.daily_change_activity,
+    "daily_changed_keys_estimate": history.daily_changed_keys_estimate,
+    "most_changed_orders": history.most_changed_orders,
+    "round_changed_keys": history.round_changed_keys,
+    "round_history": history.round_history,
+    "version_as_of_time": history.version_as_of_time,
+    "adjustment_totals": history.adjustment_totals,
+    # Console.
+    "table_counts": console.table_counts,
+    "round_events": console.round_events,
+    "consumer_lag": console.consumer_lag,
+    "consumer_expiry_risk": console.consumer_expiry_risk,
+    "consumer_freshness": console.consumer_freshness,
+    "batch_range_gaps": console.batch_range_gaps,
+    "consumer_run_log": console.consumer_run_log,
+    "ledger_summary": console.ledger_summary,
+    "recent_commits": console.recent_commits,
+    "focus_keys": console.focus_keys,
+    "trace_keys": console.trace_keys,
+    "presence_status": console.presence_status,
+    "order_focused_first": console.order_focused_first,
+    "child_counts": console.child_counts,
+    "reconcile_target_with_source": console.reconcile_target_with_source,
+    "reconcile_lines_with_source": console.reconcile_lines_with_source,
+    "check_propagation": console.check_propagation,
+    "state_report": console.state_report,
+    # Requests and mutations.
+    "normalize_key_lists": mutations.normalize_key_lists,
+    "delete_request_audit": mutations.delete_request_audit,
+    "delete_by_keys": mutations.delete_by_keys,
+    "insert_missing": mutations.insert_missing,
+    "update_rows": mutations.update_rows,
+    "upsert_baseline": mutations.upsert_baseline,
+    "delete_orders_by_request": mutations.delete_orders_by_request,
+    # Streaming consumers.
+    "read_change_stream": consumers.read_change_stream,
+    "append_ledger": consumers.append_ledger,
+    "stream_change_counts": consumers.stream_change_counts,
+    "sync_orders_enriched": consumers.sync_orders_enriched,
+    "sync_order_lines": consumers.sync_order_lines,
+    "backfill_new_consumer": consumers.backfill_new_consumer,
+    "catch_up_consumers": consumers.catch_up_consumers,
+    "restore_and_catch_up": consumers.restore_and_catch_up,
+    "merge_changes": consumers.merge_changes_along_batches,
+    "rebuild_target_from_ledger": consumers.rebuild_target_from_ledger,
+}
+
+
+def reference_sql(name: str) -> str | None:
+    """DuckDB SQL stating a job's result over views named like the tables, if any."""
+    path = os.path.join(SQL_DIR, f"{name}.sql")
+    if not os.path.exists(path):
+        return None
+    with open(path) as fh:
+        return fh.read()
+
+
+def jobs_with_sql() -> list[str]:
+    """Names of jobs that have reference SQL."""
+    return sorted(f[:-4] for f in os.listdir(SQL_DIR) if f.endswith(".sql"))
