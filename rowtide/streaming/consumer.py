@@ -10,8 +10,20 @@ A consumer has its own folder and runs two chained ``availableNow`` queries:
 2. **apply** - streams the ledger into ``foreachBatch``, which quarantines
    rows with a NULL key or unknown change type, applies the consumer's change
    view, folds the events into keyed state (``merge_changes``: last version
-   and a tombstone per key) and publishes the new state, target, quarantine
-   and run-log row of the batch as versioned folders.
+   and a tombstone per key) and writes the state, the target, the quarantined
+   rows and a run-log row.
+
+The state is one Parquet table partitioned by a hash bucket of the parent
+key, holding every key's winning row and a live flag (tombstones included).
+A micro-batch reads only the buckets its keys fall in and replaces only those
+(Spark's dynamic partition overwrite), so the write cost follows the change,
+not the table.  Every touched bucket keeps at least the touched keys'
+tombstones, so a bucket whose keys were all deleted is still replaced.  The
+target table is the state's live rows in the target's columns: tombstones
+are filtered by a predicate that reaches the Parquet scan.  A replayed
+micro-batch (``foreachBatch`` is at-least-once) merges the same events
+again, which changes nothing because the merge is idempotent; a reader sees
+each key either before or after a batch.
 
 Each query keeps its own checkpoint, so a consumer resumes where it stopped,
 a rerun with no new events changes nothing, and consumers never affect each
@@ -60,15 +72,30 @@ SNAPSHOT_META_SCHEMA = T.StructType([T.StructField("snapshot_version", T.LongTyp
 QUARANTINE_SCHEMA = T.StructType(FEED_SCHEMA.fields + [T.StructField("reason", T.StringType())])
 
 
+# Hash buckets of consumer state; a micro-batch rewrites only the buckets it touches.
+STATE_BUCKETS = 256
+BUCKET = "_bucket"
+
+
 @dataclass(frozen=True)
 class ConsumerSpec:
-    """What a consumer keeps: its key, its change view and its target columns."""
+    """What a consumer keeps: its key, its change view and its target columns.
+
+    ``bucket_keys`` choose the state bucket; derived rows of one parent key
+    (the lines of an order) share a bucket.
+    """
 
     name: str
     keys: tuple[str, ...]
     view: Callable[[DataFrame], DataFrame]
     target_columns: tuple[str, ...]
     tie_break: tuple[str, ...] = ORDER_TIE_BREAK
+    bucket_keys: tuple[str, ...] = ("order_id",)
+
+
+def bucket_of(keys: Sequence[str], buckets: int) -> F.Column:
+    """State bucket of a key: ``pmod(xxhash64(keys), buckets)``."""
+    return F.pmod(F.xxhash64(*[F.col(k) for k in keys]), F.lit(buckets)).cast("int")
 
 
 def _enriched_view(events: DataFrame) -> DataFrame:
@@ -98,10 +125,13 @@ CONSUMERS = {c.name: c for c in (ENRICHED_ORDERS, ORDER_LINES)}
 class Consumer:
     """One consumer's folder: snapshot, ledger, checkpoints and versioned outputs."""
 
-    def __init__(self, spark: SparkSession, root: str, spec: ConsumerSpec):
+    def __init__(
+        self, spark: SparkSession, root: str, spec: ConsumerSpec, buckets: int = STATE_BUCKETS
+    ):
         self.spark = spark
         self.root = root
         self.spec = spec
+        self.buckets = buckets
 
     # Layout -------------------------------------------------------------
     def _p(self, *parts: str) -> str:
@@ -115,10 +145,6 @@ class Consumer:
     def state_root(self) -> str:
         return self._p("state")
 
-    @property
-    def target_root(self) -> str:
-        return self._p("target")
-
     @property
     def runlog_root(self) -> str:
         return self._p("runlog")
@@ -168,12 +194,8 @@ class Consumer:
         q.awaitTermination()
 
     # Apply ----------------------------------------------------------------
-    def _empty_state(self, like: DataFrame) -> DataFrame:
-        return like.limit(0).withColumn("_live", F.lit(True))
-
     def apply_batch(self, batch: DataFrame, batch_id: int) -> None:
         """Fold one ledger micro-batch into the consumer's state and target."""
-        spark = self.spark
         spec = self.spec
         batch = batch.select(*FEED_COLUMNS).persist()
         try:
@@ -185,15 +207,13 @@ class Consumer:
             folders.write_batch(quarantined, self.quarantine_root, batch_id)
 
             valid = batch.where(F.col("order_id").isNotNull() & known)
-            events = spec.view(drop_preimages(valid))
-            prev = folders.read_newest(spark, self.state_root, self._state_schema(events), batch_id)
-            if prev is None:
-                prev = self._empty_state(events)
-            state = merge_changes(prev, events, spec.keys, COMMIT_VERSION, spec.tie_break)
-            path = folders.write_batch(state, self.state_root, batch_id)
-            written = spark.read.parquet(path)
-            target = written.where(F.col("_live")).select(*spec.target_columns)
-            folders.write_batch(target, self.target_root, batch_id)
+            events = spec.view(drop_preimages(valid)).withColumn(
+                BUCKET, bucket_of(spec.bucket_keys, self.buckets)
+            )
+            # At most ``buckets`` small integers: the partitions this batch rewrites.
+            touched = sorted(r[0] for r in events.select(BUCKET).distinct().collect())
+            if touched:
+                self._merge_buckets(events, touched)
 
             ct = F.col(CHANGE_TYPE)
             log = batch.agg(
@@ -207,9 +227,21 @@ class Consumer:
         finally:
             batch.unpersist()
 
-    def _state_schema(self, events: DataFrame) -> T.StructType:
-        probe = latest_per_key(events, self.spec.keys, COMMIT_VERSION, self.spec.tie_break)
-        return probe.schema
+    def _merge_buckets(self, events: DataFrame, touched: list[int]) -> None:
+        spec = self.spec
+        keys = (BUCKET, *spec.keys)
+        schema = latest_per_key(events, keys, COMMIT_VERSION, spec.tie_break).schema
+        if path_exists(self.spark, self.state_root):
+            prev = (
+                self.spark.read.schema(schema)
+                .parquet(self.state_root)
+                .where(F.col(BUCKET).isin(touched))
+            )
+        else:
+            prev = events.limit(0).withColumn("_live", F.lit(True)).select(*schema.names)
+        batch = events.select(*[c for c in schema.names if c != "_live"])
+        merged = merge_changes(prev, batch, keys, COMMIT_VERSION, spec.tie_break)
+        _replace_buckets(merged, self.state_root)
 
     def apply(self) -> None:
         """Stream the ledger through ``apply_batch`` until it is drained."""
@@ -247,15 +279,18 @@ class Consumer:
         return int(logs.agg(F.coalesce(F.sum("feed_events"), F.lit(0))).first()[0])
 
     def target(self) -> DataFrame:
-        """The newest published target (empty before the first batch)."""
+        """The consumer's target: live rows of its state (empty before the first batch)."""
         schema = self._target_schema()
-        df = folders.read_newest(self.spark, self.target_root, schema)
-        return df if df is not None else self.spark.createDataFrame([], schema)
+        if not path_exists(self.spark, self.state_root):
+            return self.spark.createDataFrame([], schema)
+        state = self.spark.read.parquet(self.state_root)
+        return state.where(F.col("_live")).select(*schema.names)
 
     def state(self) -> DataFrame | None:
-        """The newest published state with tombstones, if any."""
-        b = folders.newest_below(self.spark, self.state_root)
-        return None if b is None else self.spark.read.parquet(folders.batch_folder(self.state_root, b))
+        """The consumer's state with last version and tombstone per key, if any."""
+        if not path_exists(self.spark, self.state_root):
+            return None
+        return self.spark.read.parquet(self.state_root)
 
     def run_log(self) -> DataFrame:
         """One row per applied micro-batch: events, upserts, deletes, highest version."""
@@ -288,6 +323,21 @@ class Consumer:
         return T.StructType([T.StructField(c, types[c]) for c in self.spec.target_columns])
 
 
+def _replace_buckets(df: DataFrame, path: str) -> None:
+    """Replace exactly the buckets present in ``df`` (dynamic partition overwrite).
+
+    Rows are clustered by bucket first, so each bucket is written by one
+    task as one file.
+    """
+    (
+        df.repartition(F.col(BUCKET))
+        .write.mode("overwrite")
+        .option("partitionOverwriteMode", "dynamic")
+        .partitionBy(BUCKET)
+        .parquet(path)
+    )
+
+
 def snapshot_events(live_rows: DataFrame, version: int, commit_time) -> DataFrame:
     """Live rows of the keyed table as insert events at a snapshot version."""
     return live_rows.select(
