@@ -312,25 +312,25 @@ def rebuild_target_from_ledger(spark: SparkSession, tables_dir: str, root: str |
     """Recover consumer A's lost target from its own ledger, without the source.
 
     A's ledger up to its committed position is the version-0 table as
-    inserts plus the feed up to that position.  The target is rebuilt from
-    the ledger alone (quarantined rows and pre-images skipped, highest
-    version wins, tombstones respected) and published as a new target
-    version; the ledger and checkpoints are left as they are.
+    inserts plus the feed up to that position; here it is read that way from
+    the tables.  The target is rebuilt from the ledger alone and published as
+    a new target version; the ledger and checkpoints are left as they are.
     """
     t = Tables(spark, tables_dir)
     work = _root(spark, "rebuild_target_from_ledger", root)
     pa = position_of(t.batches, ENRICHED_ORDERS.name)
-    ledger_path = os.path.join(work, "ledger")
     ledger = _first_snapshot(t).unionByName(
         t.feed.where(F.col(COMMIT_VERSION) <= F.lit(pa)).select(*FEED_COLUMNS)
     )
-    ledger.write.mode("overwrite").parquet(ledger_path)
-    return rebuild_target(spark, ledger_path, os.path.join(work, "target"))
+    return rebuild_target(spark, ledger, os.path.join(work, "target"))
 
 
-def rebuild_target(spark: SparkSession, ledger_path: str, target_root: str) -> DataFrame:
-    """Rebuild consumer A's target from a ledger folder and publish it."""
-    ledger = read_ledger(spark, ledger_path)
+def rebuild_target(spark: SparkSession, ledger: DataFrame, target_root: str) -> DataFrame:
+    """Rebuild consumer A's target from its ledger and publish it as a new version.
+
+    Quarantined rows (NULL key, unknown change type) and pre-images are
+    skipped; the highest version wins and tombstones are respected.
+    """
     valid = drop_preimages(ledger).where(F.col("order_id").isNotNull()).where(
         F.col(CHANGE_TYPE).isin("insert", "update_postimage", "delete")
     )
