@@ -269,14 +269,18 @@ def ledger_summary(spark: SparkSession, tables_dir: str) -> DataFrame:
 def recent_commits(spark: SparkSession, tables_dir: str, n: int = RECENT_GROUPS) -> DataFrame:
     """The newest ``n`` (version, change) groups of consumer A's ledger summary.
 
-    The newest groups are found first on the group keys alone; only their
-    rows are summarised.
+    The newest groups are found first on the group keys alone (a bounded
+    top-``n``); their keys become literal predicates, so the version filter
+    reaches the Parquet scan and only those groups' rows are summarised.
     """
     t = Tables(spark, tables_dir)
     ledger = _ledger_a(t)
-    top = observe.recent_groups(ledger, n)
-    rows = ledger.join(F.broadcast(top), ["version", "change"], "left_semi")
-    summary = observe.ledger_summary(rows)
+    top = observe.recent_groups(ledger, n).collect()
+    group = F.lit(False)
+    for r in top:
+        group = group | ((F.col("version") == r["version"]) & F.col("change").eqNullSafe(r["change"]))
+    keep = F.col("version").isin(sorted({r["version"] for r in top})) & group
+    summary = observe.ledger_summary(ledger.where(keep))
     rank = F.row_number().over(Window.orderBy(F.desc("version"), F.asc("change")))
     return summary.select(rank.cast("int").alias("rank"), "version", "change", "events", "sample_ids")
 

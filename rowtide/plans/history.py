@@ -22,7 +22,7 @@ from rowtide.functions.changes import (
 from rowtide.functions.times import utc_day
 from rowtide.operators import audit
 from rowtide.operators.apply import orders_state
-from rowtide.operators.positions import current_baseline
+from rowtide.operators.positions import baseline_version_of
 from rowtide.operators.ranges import tag_with_ranges
 from rowtide.operators.requests import requested_keys
 from rowtide.sources.tables import Tables
@@ -98,11 +98,9 @@ def most_changed_orders(spark: SparkSession, tables_dir: str, top: int = TOP_CHA
 def round_changed_keys(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Orders changed since the last reset: round events, latest change, live now."""
     t = Tables(spark, tables_dir)
-    base = current_baseline(t.markers).select("baseline_version")
-    round_rows = (
-        t.feed.where(F.col("order_id").isNotNull())
-        .join(F.broadcast(base), F.col(COMMIT_VERSION) > F.col("baseline_version"))
-        .drop("baseline_version")
+    base = baseline_version_of(t.markers)
+    round_rows = t.feed.where(F.col("order_id").isNotNull()).where(
+        F.col(COMMIT_VERSION) > F.lit(base)
     )
     last = F.max(
         F.struct(
