@@ -1 +1,3 @@
+-- Copy every feed event into an append-only ledger, then read the ledger as a stream.
+-- DuckDB over views named like the tables; a test compares the job with it.
 SELECT order_id, customer, region, amount, order_date, _change_type, _commit_version, _commit_timestamp FROM order_changes

@@ -1,3 +1,5 @@
+-- The current keyed table: latest live row per order (SCD type 1).
+-- DuckDB over views named like the tables; a test compares the job with it.
 WITH ev AS (
   SELECT order_id, customer, region, amount, order_date, 'insert' AS ct, 0::BIGINT AS v FROM source_orders WHERE order_id IS NOT NULL
   UNION ALL

@@ -1,3 +1,5 @@
+-- What a restore from the archive would and would not bring back, per order.
+-- DuckDB over views named like the tables; a test compares the job with it.
 WITH x AS (
   SELECT * FROM (
     SELECT *, row_number() OVER (PARTITION BY order_id ORDER BY exported_at DESC, amount DESC NULLS LAST,

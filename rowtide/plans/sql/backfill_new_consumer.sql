@@ -1,3 +1,6 @@
+-- A new consumer joining at a version: its ledger holds the live snapshot there as inserts, then
+-- only later feed events.
+-- DuckDB over views named like the tables; a test compares the job with it.
 WITH s AS (
   SELECT order_id, customer, region, amount, order_date FROM (
     SELECT *, row_number() OVER (PARTITION BY order_id ORDER BY v DESC, (ct <> 'delete') DESC,

@@ -1,3 +1,5 @@
+-- Per consumer: gaps, overlaps and repeated commits among its batches.
+-- DuckDB over views named like the tables; a test compares the job with it.
 WITH s AS (SELECT consumer, count(*) AS stored, count(*) FILTER (WHERE end_version IS NULL) AS running FROM consumer_batches GROUP BY consumer),
 ds AS (SELECT consumer, count(*) AS dn FROM (SELECT DISTINCT * FROM consumer_batches) GROUP BY consumer),
 d AS (SELECT DISTINCT * FROM consumer_batches WHERE end_version IS NOT NULL),

@@ -1,3 +1,5 @@
+-- Advance the chosen consumers to the newest feed version; one row per consumer.
+-- DuckDB over views named like the tables; a test compares the job with it.
 WITH p AS (SELECT consumer, max(end_version) AS position FROM consumer_batches
   WHERE consumer IN ('enriched_orders', 'order_lines') GROUP BY consumer)
 SELECT consumer, position AS from_version,

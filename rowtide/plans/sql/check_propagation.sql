@@ -1,3 +1,5 @@
+-- Per consumer and check: does its target match the source at its position?
+-- DuckDB over views named like the tables; a test compares the job with it.
 WITH s AS (
   SELECT order_id, customer, region, amount, order_date FROM (
     SELECT *, row_number() OVER (PARTITION BY order_id ORDER BY v DESC, (ct <> 'delete') DESC,

@@ -1,3 +1,5 @@
+-- Per consumer: unread events, and how many of them retention would expire.
+-- DuckDB over views named like the tables; a test compares the job with it.
 WITH p AS (SELECT consumer, max(end_version) AS position FROM consumer_batches GROUP BY consumer)
 SELECT p.consumer, p.position,
   (SELECT count(*) FROM order_changes c WHERE c._commit_version > p.position) AS unread_events,

@@ -1,3 +1,5 @@
+-- Per consumer: versions and seconds behind the feed, commit time, running flag.
+-- DuckDB over views named like the tables; a test compares the job with it.
 WITH p AS (SELECT consumer, max(end_version) AS position, bool_or(end_version IS NULL) AS running FROM consumer_batches GROUP BY consumer),
 t AS (SELECT max(_commit_version) AS vmax, max(_commit_timestamp) AS tmax FROM order_changes),
 c AS (SELECT b.consumer, max(b.committed_at) AS committed_at FROM consumer_batches b JOIN p ON b.consumer = p.consumer AND b.end_version = p.position GROUP BY b.consumer),

@@ -1,3 +1,5 @@
+-- Per committed consumer batch: events read, upserts, deletes, highest version.
+-- DuckDB over views named like the tables; a test compares the job with it.
 WITH b AS (SELECT DISTINCT consumer, batch_id, start_version, end_version FROM consumer_batches WHERE end_version IS NOT NULL)
 SELECT b.consumer, b.batch_id, count(c._commit_version) AS events,
   count(*) FILTER (WHERE c._change_type IN ('insert', 'update_postimage')) AS upserts,

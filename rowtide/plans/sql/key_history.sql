@@ -1,3 +1,5 @@
+-- Full change history of the orders named in accepted trace requests.
+-- DuckDB over views named like the tables; a test compares the job with it.
 WITH req AS (
   SELECT request_id, request_kind, ids, requested_at, string_split(ids, ',') AS toks FROM key_requests
 ), chk AS (

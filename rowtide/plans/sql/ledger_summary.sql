@@ -1,3 +1,5 @@
+-- Per version and change type in consumer A's ledger: events and ten smallest ids.
+-- DuckDB over views named like the tables; a test compares the job with it.
 WITH led AS (
   SELECT order_id, 0::BIGINT AS version, 'insert' AS change FROM source_orders
   UNION ALL

@@ -1,4 +1,5 @@
--- Live order lines: every event fanned out to lines 1 and 2 with half the amount.
+-- Which derived order lines are live after every insert, update and delete.
+-- DuckDB over views named like the tables; a test compares the job with it.
 WITH ev AS (
   SELECT order_id, customer, region, amount, 'insert' AS ct, 0::BIGINT AS v FROM source_orders
   UNION ALL

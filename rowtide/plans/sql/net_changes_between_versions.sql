@@ -1,3 +1,5 @@
+-- Net effect per order between two versions: insert, delete or update.
+-- DuckDB over views named like the tables; a test compares the job with it.
 WITH a AS (
   SELECT order_id, customer, region, amount, order_date FROM (
     SELECT *, row_number() OVER (PARTITION BY order_id ORDER BY v DESC, (ct <> 'delete') DESC,

@@ -1,3 +1,5 @@
+-- Line-level differences between consumer B's target and the lines the source implies.
+-- DuckDB over views named like the tables; a test compares the job with it.
 WITH s AS (
   SELECT order_id, customer, region, amount, order_date FROM (
     SELECT *, row_number() OVER (PARTITION BY order_id ORDER BY v DESC, (ct <> 'delete') DESC,

@@ -1,3 +1,5 @@
+-- Orders changed since the last reset: round events, latest change, live now.
+-- DuckDB over views named like the tables; a test compares the job with it.
 WITH r AS (
   SELECT * FROM order_changes WHERE order_id IS NOT NULL AND _commit_version > (SELECT baseline_version FROM round_markers ORDER BY reset_at DESC, marker_id DESC LIMIT 1)
 ), k AS (

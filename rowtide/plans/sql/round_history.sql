@@ -1,3 +1,5 @@
+-- Change activity of every round between consecutive resets, by change type.
+-- DuckDB over views named like the tables; a test compares the job with it.
 WITH m AS (SELECT DISTINCT * FROM round_markers),
 r AS (SELECT marker_id, baseline_version, lead(baseline_version) OVER (ORDER BY baseline_version, marker_id) AS nxt FROM m)
 SELECT r.marker_id, r.baseline_version, count(c._commit_version) AS events,

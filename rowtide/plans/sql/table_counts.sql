@@ -1,3 +1,5 @@
+-- Rows in the source and both targets, and events in both consumer ledgers.
+-- DuckDB over views named like the tables; a test compares the job with it.
 WITH s AS (
   SELECT order_id, customer, region, amount, order_date FROM (
     SELECT *, row_number() OVER (PARTITION BY order_id ORDER BY v DESC, (ct <> 'delete') DESC,

@@ -1,3 +1,5 @@
+-- Old and new amount and region side by side for every update in the feed.
+-- DuckDB over views named like the tables; a test compares the job with it.
 WITH d AS (SELECT DISTINCT order_id, customer, region, amount, order_date, _change_type, _commit_version, _commit_timestamp FROM order_changes WHERE order_id IS NOT NULL),
 pre AS (
   SELECT order_id, _commit_version, CASE WHEN count(*) = 1 THEN max(amount) END AS old_amount,

@@ -1,3 +1,5 @@
+-- Apply requested amount adjustments as one commit of pre- and post-images.
+-- DuckDB over views named like the tables; a test compares the job with it.
 WITH a AS (
   SELECT order_id, sum(delta) AS total FROM (SELECT DISTINCT ON (adjustment_id) * FROM amount_adjustments
     WHERE order_id IS NOT NULL AND delta IS NOT NULL ORDER BY adjustment_id) GROUP BY order_id

@@ -1,3 +1,5 @@
+-- Quarantine list: feed rows a consumer must not apply or must treat with care.
+-- DuckDB over views named like the tables; a test compares the job with it.
 WITH f AS (SELECT order_id, customer, region, amount, order_date, _change_type, _commit_version, _commit_timestamp, row_number() OVER () AS rid FROM order_changes),
 e AS (
   SELECT *, CASE WHEN order_id IS NULL THEN 'null_key'

@@ -1,3 +1,5 @@
+-- Per reset marker: the newest commit version at or before its reset time.
+-- DuckDB over views named like the tables; a test compares the job with it.
 WITH m AS (SELECT DISTINCT marker_id, reset_at, baseline_version FROM round_markers),
 v AS (SELECT _commit_version, max(_commit_timestamp) AS ts FROM order_changes GROUP BY _commit_version),
 b AS (SELECT m.marker_id, max(v._commit_version) AS version FROM m LEFT JOIN v ON v.ts <= m.reset_at GROUP BY m.marker_id)

@@ -126,12 +126,18 @@ class Consumer:
     """One consumer's folder: snapshot, ledger, checkpoints and versioned outputs."""
 
     def __init__(
-        self, spark: SparkSession, root: str, spec: ConsumerSpec, buckets: int = STATE_BUCKETS
+        self,
+        spark: SparkSession,
+        root: str,
+        spec: ConsumerSpec,
+        buckets: int = STATE_BUCKETS,
+        max_files_per_trigger: int | None = None,
     ):
         self.spark = spark
         self.root = root
         self.spec = spec
         self.buckets = buckets
+        self.max_files_per_trigger = max_files_per_trigger
 
     # Layout -------------------------------------------------------------
     def _p(self, *parts: str) -> str:
@@ -184,7 +190,10 @@ class Consumer:
         v = self.snapshot_version()
         streams = [
             self.spark.readStream.schema(FEED_SCHEMA).parquet(self._p("snapshot"))
-        ] + [read_change_stream(self.spark, p, v) for p in feed_paths]
+        ] + [
+            read_change_stream(self.spark, p, v, max_files_per_trigger=self.max_files_per_trigger)
+            for p in feed_paths
+        ]
         stream = streams[0]
         for s in streams[1:]:
             stream = stream.unionByName(s)
@@ -249,7 +258,7 @@ class Consumer:
             return
         self._snapshot_version = self.snapshot_version()
         q = (
-            read_ledger_stream(self.spark, self.ledger_path)
+            read_ledger_stream(self.spark, self.ledger_path, max_files_per_trigger=self.max_files_per_trigger)
             .writeStream.foreachBatch(self.apply_batch)
             .option("checkpointLocation", self._p("_checkpoints", "apply"))
             .trigger(availableNow=True)

@@ -110,10 +110,14 @@ def test_result_does_not_depend_on_batching_or_order(spark, work):
         stepwise.catch_up([feed_dir])
     at_once = Consumer(spark, os.path.join(work, "at_once"), ENRICHED_ORDERS)
     at_once.sync([feed_dir], _snapshot(table), 0)
+    one_file = Consumer(spark, os.path.join(work, "one_file"), ENRICHED_ORDERS, max_files_per_trigger=1)
+    one_file.sync([feed_dir], _snapshot(table), 0)
 
     want = _expected_enriched(spark, table, feed_dir)
     assert sorted(tuple(r) for r in stepwise.target().collect()) == want
     assert sorted(tuple(r) for r in at_once.target().collect()) == want
+    assert sorted(tuple(r) for r in one_file.target().collect()) == want
+    assert one_file.run_log().count() > at_once.run_log().count()
     reasons = {r["reason"] for r in stepwise.quarantine().collect()}
     assert reasons == {"null_key", "bad_change_type"}
     assert read_ledger(spark, stepwise.ledger_path).count() == 30 + 5 * len(versions)
