@@ -72,6 +72,8 @@ JOBS: dict[str, Job] = {
     "reconcile_lines_with_source": console.reconcile_lines_with_source,
     "check_propagation": console.check_propagation,
     "state_report": console.state_report,
+    "pending_changes_by_type": console.pending_changes_by_type,
+    "delete_propagation": console.delete_propagation,
     # Requests and mutations.
     "normalize_key_lists": mutations.normalize_key_lists,
     "delete_request_audit": mutations.delete_request_audit,

@@ -491,3 +491,60 @@ def unpack_section(report: DataFrame, section: str, schema: str) -> DataFrame:
         .select(F.from_json("payload", schema).alias("p"))
         .select("p.*")
     )
+
+
+def pending_changes_by_type(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Per consumer and change type: feed events above its position, and the oldest one.
+
+    Shows what kind of work a consumer still has to do, deletes in
+    particular.  Feed rows are reduced to one row per version and type before
+    they meet the per-consumer positions.
+    """
+    t = Tables(spark, tables_dir)
+    counts = t.feed.groupBy(COMMIT_VERSION, F.col(CHANGE_TYPE).alias("change")).agg(
+        F.count("*").alias("n")
+    )
+    pos = positions(t.batches)
+    return (
+        counts.join(F.broadcast(pos), F.col(COMMIT_VERSION) > F.col("position"))
+        .groupBy("consumer", "change")
+        .agg(
+            F.sum("n").cast("bigint").alias("pending_events"),
+            F.min(COMMIT_VERSION).alias("oldest_pending_version"),
+        )
+    )
+
+
+def delete_propagation(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Per consumer: currently deleted orders it has applied, those still pending,
+    and the oldest pending delete version.
+
+    An order is deleted when its winning event is a delete; a consumer has
+    applied the delete once its position reaches the delete's version.
+    """
+    t = Tables(spark, tables_dir)
+    deleted = (
+        orders_states_at(t.source, t.feed, {"s": None})
+        .where(F.col("s").isNotNull() & ~is_live("s"))
+        .select(F.col(f"s.{COMMIT_VERSION}").alias("deleted_version"))
+    )
+    per_version = deleted.groupBy("deleted_version").agg(F.count("*").alias("n"))
+    pos = positions(t.batches)
+    applied = F.col("deleted_version") <= F.col("position")
+    per = (
+        per_version.join(F.broadcast(pos), F.lit(True))
+        .groupBy("consumer")
+        .agg(
+            F.sum(F.when(applied, F.col("n")).otherwise(0)).alias("_done"),
+            F.sum(F.when(~applied | F.col("position").isNull(), F.col("n")).otherwise(0)).alias("_todo"),
+            F.min(F.when(~applied | F.col("position").isNull(), F.col("deleted_version"))).alias("_oldest"),
+        )
+    )
+    zero = F.lit(0).cast("bigint")
+    return pos.join(per, "consumer", "left").select(
+        "consumer",
+        (F.coalesce(F.col("_done"), zero) + F.coalesce(F.col("_todo"), zero)).cast("bigint").alias("deleted_orders"),
+        F.coalesce(F.col("_done"), zero).cast("bigint").alias("propagated"),
+        F.coalesce(F.col("_todo"), zero).cast("bigint").alias("pending"),
+        F.col("_oldest").alias("oldest_pending_version"),
+    )
