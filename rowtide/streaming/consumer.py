@@ -68,12 +68,16 @@ RUN_LOG_SCHEMA = T.StructType(
         T.StructField("highest_version", T.LongType()),
     ]
 )
-SNAPSHOT_META_SCHEMA = T.StructType([T.StructField("snapshot_version", T.LongType())])
+SNAPSHOT_META_SCHEMA = T.StructType(
+    [T.StructField("snapshot_version", T.LongType()), T.StructField("state_buckets", T.IntegerType())]
+)
 QUARANTINE_SCHEMA = T.StructType(FEED_SCHEMA.fields + [T.StructField("reason", T.StringType())])
 
 
-# Hash buckets of consumer state; a micro-batch rewrites only the buckets it touches.
-STATE_BUCKETS = 256
+# Hash buckets of consumer state; a micro-batch rewrites only the buckets it
+# touches.  Size it so a bucket holds on the order of 1 GB of state: 64 suits
+# a few GB, a table of billions of keys wants thousands.
+STATE_BUCKETS = 64
 BUCKET = "_bucket"
 
 
@@ -171,7 +175,7 @@ class Consumer:
         if self.has_snapshot():
             return self.snapshot_version()
         snapshot.select(*FEED_COLUMNS).write.mode("overwrite").parquet(self._p("snapshot"))
-        self.spark.createDataFrame([(int(version),)], SNAPSHOT_META_SCHEMA).write.mode(
+        self.spark.createDataFrame([(int(version), int(self.buckets))], SNAPSHOT_META_SCHEMA).write.mode(
             "overwrite"
         ).parquet(meta)
         return int(version)
@@ -181,8 +185,10 @@ class Consumer:
         return path_exists(self.spark, os.path.join(self._p("snapshot_meta"), "_SUCCESS"))
 
     def snapshot_version(self) -> int:
-        row = self.spark.read.schema(SNAPSHOT_META_SCHEMA).parquet(self._p("snapshot_meta")).first()
-        return int(row["snapshot_version"])
+        return int(self._meta()["snapshot_version"])
+
+    def _meta(self):
+        return self.spark.read.schema(SNAPSHOT_META_SCHEMA).parquet(self._p("snapshot_meta")).first()
 
     # Ingest ---------------------------------------------------------------
     def ingest(self, feed_paths: Sequence[str]) -> None:
@@ -206,57 +212,60 @@ class Consumer:
     def apply_batch(self, batch: DataFrame, batch_id: int) -> None:
         """Fold one ledger micro-batch into the consumer's state and target."""
         spec = self.spec
-        batch = batch.select(*FEED_COLUMNS).persist()
-        try:
-            known = F.coalesce(F.col(CHANGE_TYPE).isin(*KNOWN_CHANGE_TYPES), F.lit(False))
-            reason = F.when(F.col("order_id").isNull(), F.lit("null_key")).when(
-                ~known, F.lit("bad_change_type")
-            )
-            quarantined = batch.withColumn("reason", reason).where(F.col("reason").isNotNull())
-            folders.write_batch(quarantined, self.quarantine_root, batch_id)
+        # Not cached: the batch is a fixed set of immutable ledger files, and
+        # re-reading them column by column is cheaper than caching a large batch.
+        batch = batch.select(*FEED_COLUMNS)
+        known = F.coalesce(F.col(CHANGE_TYPE).isin(*KNOWN_CHANGE_TYPES), F.lit(False))
+        reason = F.when(F.col("order_id").isNull(), F.lit("null_key")).when(
+            ~known, F.lit("bad_change_type")
+        )
+        quarantined = batch.withColumn("reason", reason).where(F.col("reason").isNotNull())
+        folders.write_batch(quarantined, self.quarantine_root, batch_id)
 
-            valid = batch.where(F.col("order_id").isNotNull() & known)
-            events = spec.view(drop_preimages(valid)).withColumn(
-                BUCKET, bucket_of(spec.bucket_keys, self.buckets)
-            )
-            # At most ``buckets`` small integers: the partitions this batch rewrites.
-            touched = sorted(r[0] for r in events.select(BUCKET).distinct().collect())
-            if touched:
-                self._merge_buckets(events, touched)
-
-            ct = F.col(CHANGE_TYPE)
-            log = batch.agg(
-                F.count_if(F.col(COMMIT_VERSION) > F.lit(self._snapshot_version)).alias("feed_events"),
-                F.count("*").alias("events"),
-                F.count_if(ct.isin(INSERT, UPDATE_POSTIMAGE)).alias("upserts"),
-                F.count_if(ct == DELETE).alias("deletes"),
-                F.max(COMMIT_VERSION).alias("highest_version"),
-            ).select(F.lit(batch_id).cast("bigint").alias("batch_id"), "*")
-            folders.write_batch(log, self.runlog_root, batch_id)
-        finally:
-            batch.unpersist()
+        valid = batch.where(F.col("order_id").isNotNull() & known)
+        events = spec.view(drop_preimages(valid)).withColumn(
+            BUCKET, bucket_of(spec.bucket_keys, self.buckets)
+        )
+        # At most ``buckets`` small integers: the partitions this batch rewrites.
+        touched = sorted(r[0] for r in events.select(BUCKET).distinct().collect())
+        if touched:
+            self._merge_buckets(events, touched)
+
+        ct = F.col(CHANGE_TYPE)
+        log = batch.agg(
+            F.count_if(F.col(COMMIT_VERSION) > F.lit(self._snapshot_version)).alias("feed_events"),
+            F.count("*").alias("events"),
+            F.count_if(ct.isin(INSERT, UPDATE_POSTIMAGE)).alias("upserts"),
+            F.count_if(ct == DELETE).alias("deletes"),
+            F.max(COMMIT_VERSION).alias("highest_version"),
+        ).select(F.lit(batch_id).cast("bigint").alias("batch_id"), "*")
+        folders.write_batch(log, self.runlog_root, batch_id)
 
     def _merge_buckets(self, events: DataFrame, touched: list[int]) -> None:
         spec = self.spec
         keys = (BUCKET, *spec.keys)
         schema = latest_per_key(events, keys, COMMIT_VERSION, spec.tie_break).schema
+        batch = events.select(*[c for c in schema.names if c != "_live"])
         if path_exists(self.spark, self.state_root):
             prev = (
                 self.spark.read.schema(schema)
                 .parquet(self.state_root)
                 .where(F.col(BUCKET).isin(touched))
             )
+            merged = merge_changes(prev, batch, keys, COMMIT_VERSION, spec.tie_break)
         else:
-            prev = events.limit(0).withColumn("_live", F.lit(True)).select(*schema.names)
-        batch = events.select(*[c for c in schema.names if c != "_live"])
-        merged = merge_changes(prev, batch, keys, COMMIT_VERSION, spec.tie_break)
+            merged = latest_per_key(batch, keys, COMMIT_VERSION, spec.tie_break).select(*schema.names)
         _replace_buckets(merged, self.state_root)
 
     def apply(self) -> None:
         """Stream the ledger through ``apply_batch`` until it is drained."""
         if not path_exists(self.spark, self.ledger_path):
             return
-        self._snapshot_version = self.snapshot_version()
+        meta = self._meta()
+        self._snapshot_version = int(meta["snapshot_version"])
+        # The bucket count is fixed when the consumer is created.
+        if meta["state_buckets"] is not None:
+            self.buckets = int(meta["state_buckets"])
         q = (
             read_ledger_stream(self.spark, self.ledger_path, max_files_per_trigger=self.max_files_per_trigger)
             .writeStream.foreachBatch(self.apply_batch)
