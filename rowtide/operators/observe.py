@@ -92,6 +92,19 @@ def focus_keys(key_requests: DataFrame, source: DataFrame, samples: int = SAMPLE
     return selected.unionByName(sample).groupBy("order_id").agg(F.max("focused").alias("focused"))
 
 
+def child_counts(
+    children: DataFrame, keys: tuple[str, ...] = ("order_id",), key_rows: DataFrame | None = None
+) -> DataFrame:
+    """Derived rows per parent key, optionally only for the keys in ``key_rows``.
+
+    The key filter is a semi-join placed below the aggregate, so only the
+    chosen parents' rows are grouped.
+    """
+    if key_rows is not None:
+        children = children.join(key_rows.select(*keys).distinct(), list(keys), "left_semi")
+    return children.groupBy(*keys).agg(F.count("*").alias("lines"))
+
+
 def presence_labels(trace: DataFrame) -> DataFrame:
     """Status labels from presence alone (values are not compared)."""
     src = F.col("source_present")

@@ -338,16 +338,19 @@ def order_focused_first(spark: SparkSession, tables_dir: str, show_samples: bool
 
 
 def child_counts(spark: SparkSession, tables_dir: str) -> DataFrame:
-    """Line rows per traced order in consumer B's target (orders with lines only)."""
+    """Line rows per traced order in consumer B's target (orders with lines only).
+
+    B's target at its position is the live orders there fanned out to their
+    lines; only the traced orders' events are read.
+    """
     t = Tables(spark, tables_dir)
     pb = position_of(t.batches, ORDER_LINES)
     keys = requested_keys(t.key_requests, "trace")
     src = t.source.join(keys, "order_id", "left_semi")
     feed = t.feed.join(keys, "order_id", "left_semi")
-    st = orders_states_at(src, feed, {"b": pb})
-    return st.where(is_live("b")).select(
-        "order_id", F.lit(LINES_PER_ORDER).cast("bigint").alias("lines")
-    )
+    live = orders_states_at(src, feed, {"b": pb}).where(is_live("b")).select("order_id")
+    lines = live.select("order_id", F.explode(F.sequence(F.lit(1), F.lit(LINES_PER_ORDER))).alias("line_number"))
+    return observe.child_counts(lines, ("order_id",), keys)
 
 
 def _differs(left: str, right: str, cols) -> F.Column:

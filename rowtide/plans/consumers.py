@@ -12,6 +12,7 @@ from __future__ import annotations
 
 import os
 from collections.abc import Sequence
+from concurrent.futures import ThreadPoolExecutor
 
 from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
@@ -190,10 +191,11 @@ def catch_up(
 
     A consumer without a folder yet starts from its position in the batch
     log: its state there is staged as a snapshot and only later events are
-    read.  Other consumers' folders are not touched.
+    read.  Other consumers' folders are not touched.  The chosen consumers
+    share nothing but the feed, so they run concurrently.
     """
-    rows = []
-    for name in consumers:
+
+    def advance(name: str) -> tuple[str, int, int, int]:
         consumer = Consumer(spark, os.path.join(root, name), CONSUMERS[name])
         if not consumer.has_snapshot():
             start = position_of(t.batches, name) or 0
@@ -201,7 +203,10 @@ def catch_up(
         begin = consumer.snapshot_version()
         before = _position(consumer, begin)
         read = consumer.catch_up(feed_paths)
-        rows.append((name, before, read, _position(consumer, begin)))
+        return name, before, read, _position(consumer, begin)
+
+    with ThreadPoolExecutor(max_workers=max(1, len(consumers))) as pool:
+        rows = list(pool.map(advance, consumers))
     return spark.createDataFrame(rows, CATCH_UP_SCHEMA)
 
 
