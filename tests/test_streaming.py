@@ -160,3 +160,32 @@ def test_restart_after_failure_inside_batch(spark, work):
     assert {(r["order_id"], r["line_number"]) for r in got} == {
         (r["order_id"], n) for r in live for n in (1, 2)
     }
+
+
+def test_first_run_after_a_delete_reads_only_live_rows(spark, work):
+    seed = seed_orders(spark, 10)
+    table, _ = mutations.delete_by_keys(seed, spark.createDataFrame([(4,)], "order_id long"), 1)
+    feed_dir = os.path.join(work, "feed")
+    spark.createDataFrame([], FEED_SCHEMA).write.parquet(feed_dir)
+    late = Consumer(spark, os.path.join(work, "late"), ENRICHED_ORDERS)
+    late.sync([feed_dir], _snapshot(table), 1)
+    ledger = read_ledger(spark, late.ledger_path).collect()
+    assert len(ledger) == 9
+    assert {r["_change_type"] for r in ledger} == {"insert"}
+    assert 4 not in {r["order_id"] for r in ledger}
+
+
+def test_update_images_reach_the_ledger_and_the_post_image_wins(spark, work):
+    table = seed_orders(spark, 3)
+    feed_dir = os.path.join(work, "feed")
+    spark.createDataFrame([], FEED_SCHEMA).write.parquet(feed_dir)
+    a = Consumer(spark, os.path.join(work, "a"), ENRICHED_ORDERS)
+    a.sync([feed_dir], _snapshot(table.where("order_id = 1")), 0)
+    _, images = mutations.update_rows(
+        table.where("order_id = 1"), F.lit(True), {"amount": F.lit(Decimal("50.00")).cast("decimal(12,2)")}, 2
+    )
+    _append(feed_dir, images.drop(COMMIT_VERSION), 2)
+    assert a.catch_up([feed_dir]) == 2
+    assert read_ledger(spark, a.ledger_path).count() == 3
+    row = a.target().first()
+    assert row["amount"] == Decimal("50.00") and row["amount_with_tax"] == Decimal("55.00")
