@@ -53,10 +53,8 @@ def quarantine(feed: DataFrame, source: DataFrame) -> DataFrame:
 
     rest = flagged.where(F.col("reason").isNull()).drop("reason")
     grouped = rest.groupBy(*cols).agg(F.count("*").alias("_copies"))
-    repeats = grouped.where(F.col("_copies") > 1).select(
-        *cols,
-        F.explode(F.sequence(F.lit(2), F.col("_copies"))).alias("_copy"),
-    ).select(*cols, F.lit(REPEAT).alias("reason"))
+    extra = grouped.where(F.col("_copies") > 1).withColumn("_copies", F.col("_copies") - 1)
+    repeats = expand_counts(extra, "_copies").select(*cols, F.lit(REPEAT).alias("reason"))
     distinct = grouped.select(*cols)
 
     pre_keys = (
@@ -85,6 +83,30 @@ def quarantine(feed: DataFrame, source: DataFrame) -> DataFrame:
     return early.unionByName(repeats).unionByName(missing_pre).unionByName(unknown)
 
 
+# Largest number of copies one task expands from a single counted row.
+EXPAND_CHUNK = 100_000
+
+
+def expand_counts(counted: DataFrame, count_col: str, chunk: int = EXPAND_CHUNK) -> DataFrame:
+    """One output row per unit of ``count_col``, without expanding a large count in one task.
+
+    A row whose count is large (one replayed event copied millions of times)
+    is first split into chunks of at most ``chunk`` units; the chunk rows are
+    spread over tasks round-robin and only then expanded, so the output of
+    one hot group is produced by many tasks.
+    """
+    n = F.col(count_col)
+    chunks = counted.select(
+        "*",
+        F.explode(F.sequence(F.lit(0), F.floor((n - 1) / chunk).cast("long"))).alias("_chunk"),
+    ).withColumn("_size", F.least(F.lit(chunk).cast("long"), n - F.col("_chunk") * chunk))
+    spread = int(counted.sparkSession.conf.get("spark.sql.shuffle.partitions"))
+    chunks = chunks.repartition(spread)
+    return chunks.select(
+        "*", F.explode(F.sequence(F.lit(1).cast("long"), F.col("_size"))).alias("_unit")
+    ).drop("_chunk", "_size", "_unit", count_col)
+
+
 def applicable_rows(feed: DataFrame) -> DataFrame:
     """Rows a consumer may apply: non-NULL key and a known change type."""
     return feed.where(

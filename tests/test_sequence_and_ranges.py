@@ -50,3 +50,15 @@ def test_range_tagging_matches_nested_loop(spark):
         if lo < v <= (hi if hi is not None else top)
     )
     assert got == want
+
+
+def test_expand_counts_spreads_a_large_count(spark):
+    from rowtide.operators.audit import expand_counts
+
+    df = spark.createDataFrame([("a", 2500), ("b", 1), ("c", 7)], "k string, n long")
+    out = expand_counts(df, "n", chunk=1000)
+    assert out.columns == ["k"]
+    got = {}
+    for r in out.collect():
+        got[r["k"]] = got.get(r["k"], 0) + 1
+    assert got == {"a": 2500, "b": 1, "c": 7}
