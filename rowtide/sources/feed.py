@@ -67,6 +67,23 @@ def expire_changes(feed: DataFrame, as_of: Column, days: int = 30) -> DataFrame:
     return feed.where(F.col(COMMIT_TIMESTAMP) >= minus_days(as_of, days))
 
 
+def write_feed(events: DataFrame, path: str, mode: str = "append", files: int | None = None) -> None:
+    """Write change rows clustered by commit version.
+
+    Rows are range-partitioned and sorted on the version, so each file and
+    row group covers a narrow version range and a version-bounded read skips
+    the rest by Parquet statistics.  The schema is the feed's; no partition
+    column is added.
+    """
+    n = files or int(events.sparkSession.conf.get("spark.sql.shuffle.partitions"))
+    (
+        events.repartitionByRange(n, F.col(COMMIT_VERSION))
+        .sortWithinPartitions(COMMIT_VERSION)
+        .write.mode(mode)
+        .parquet(path)
+    )
+
+
 def ensure_table(spark: SparkSession, path: str, schema: T.StructType) -> DataFrame:
     """Open a fixed-schema Parquet table, creating it empty only when absent.
 
