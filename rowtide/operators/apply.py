@@ -26,7 +26,6 @@ from rowtide.functions.changes import (
     CHANGE_COLUMNS,
     CHANGE_TYPE,
     COMMIT_VERSION,
-    DELETE,
     INSERT,
     is_applicable,
     winner_struct,

@@ -107,14 +107,6 @@ def expand_counts(counted: DataFrame, count_col: str, chunk: int = EXPAND_CHUNK)
     ).drop("_chunk", "_size", "_unit", count_col)
 
 
-def applicable_rows(feed: DataFrame) -> DataFrame:
-    """Rows a consumer may apply: non-NULL key and a known change type."""
-    return feed.where(
-        F.col("order_id").isNotNull()
-        & F.coalesce(F.col(CHANGE_TYPE).isin(*KNOWN_CHANGE_TYPES), F.lit(False))
-    )
-
-
 def update_diffs(feed: DataFrame) -> DataFrame:
     """Old and new values side by side for every distinct update post-image.
 

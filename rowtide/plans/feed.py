@@ -11,9 +11,7 @@ from __future__ import annotations
 from decimal import Decimal
 
 from pyspark.sql import DataFrame, SparkSession
-from pyspark.sql import functions as F
 
-from rowtide.functions.changes import COMMIT_VERSION
 from rowtide.functions.times import utc_instant
 from rowtide.operators import audit, views
 from rowtide.sources import feed as feed_source
@@ -89,8 +87,3 @@ def validate_change_feed(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Quarantine list: feed rows a consumer must not apply or must treat with care."""
     t = Tables(spark, tables_dir)
     return audit.quarantine(t.feed, t.source)
-
-
-def feed_after(spark: SparkSession, tables_dir: str, version: int) -> DataFrame:
-    """Feed events above a version, for callers that stream from a position."""
-    return Tables(spark, tables_dir).feed.where(F.col(COMMIT_VERSION) > version)

@@ -9,8 +9,6 @@ the feed is partitioned by version).
 
 from __future__ import annotations
 
-import os
-from collections.abc import Sequence
 
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -106,13 +104,3 @@ def _exists(spark: SparkSession, path: str) -> bool:
 def path_exists(spark: SparkSession, path: str) -> bool:
     """Whether a file or folder exists, on any Hadoop-compatible file system."""
     return _exists(spark, path)
-
-
-def select_feed(df: DataFrame, columns: Sequence[str]) -> DataFrame:
-    """Project to the given columns in order."""
-    return df.select(*columns)
-
-
-def local_path(path: str) -> str:
-    """Strip a ``file:`` scheme for callers that need a plain local path."""
-    return path[len("file:") :] if path.startswith("file:") else os.fspath(path)

@@ -43,7 +43,6 @@ from pyspark.sql import types as T
 
 from rowtide.functions.changes import (
     CHANGE_TYPE,
-    COMMIT_TIMESTAMP,
     COMMIT_VERSION,
     DELETE,
     INSERT,
@@ -354,17 +353,3 @@ def _replace_buckets(df: DataFrame, path: str) -> None:
         .partitionBy(BUCKET)
         .parquet(path)
     )
-
-
-def snapshot_events(live_rows: DataFrame, version: int, commit_time) -> DataFrame:
-    """Live rows of the keyed table as insert events at a snapshot version."""
-    return live_rows.select(
-        "order_id",
-        "customer",
-        "region",
-        "amount",
-        "order_date",
-        F.lit(INSERT).alias(CHANGE_TYPE),
-        F.lit(version).cast("bigint").alias(COMMIT_VERSION),
-        commit_time.cast("timestamp").alias(COMMIT_TIMESTAMP),
-    )
