@@ -91,18 +91,24 @@ def apply_changes(
     return won.where(F.col("_live")).select(*keep)
 
 
-def order_events(source: DataFrame, feed: DataFrame, through: int | Column | None = None) -> DataFrame:
-    """Applicable order events: the version-0 table as inserts plus the feed.
-
-    Drops NULL keys, unknown change types and pre-images.  ``through`` keeps
-    only feed events at or below a version.
-    """
+def source_events(source: DataFrame) -> DataFrame:
+    """The version-0 keyed table as applicable insert events (NULL keys dropped)."""
     snap = source.select(
         "order_id",
         *PAYLOAD_COLUMNS,
         F.lit(INSERT).alias(CHANGE_TYPE),
         F.lit(0).cast("bigint").alias(COMMIT_VERSION),
     )
+    return snap.where(is_applicable(ORDER_KEY))
+
+
+def order_events(source: DataFrame, feed: DataFrame, through: int | Column | None = None) -> DataFrame:
+    """Applicable order events: the version-0 table as inserts plus the feed.
+
+    Drops NULL keys, unknown change types and pre-images.  ``through`` keeps
+    only feed events at or below a version.
+    """
+    snap = source_events(source)
     ev = feed.select("order_id", *PAYLOAD_COLUMNS, CHANGE_TYPE, COMMIT_VERSION)
     if through is not None:
         bound = through if isinstance(through, Column) else F.lit(through)

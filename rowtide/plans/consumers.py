@@ -20,13 +20,13 @@ from pyspark.sql import types as T
 
 from rowtide.functions.changes import CHANGE_TYPE, COMMIT_TIMESTAMP, COMMIT_VERSION, INSERT, is_applicable
 from rowtide.functions.times import utc_instant
+from rowtide.functions.changes import winner_struct
 from rowtide.operators.apply import (
     ORDER_KEY,
+    ORDER_TIE_BREAK,
     apply_changes,
-    latest_per_key,
-    merge_changes,
-    order_events,
     orders_as_of,
+    source_events,
 )
 from rowtide.operators.positions import position_of
 from rowtide.operators.ranges import tag_with_ranges
@@ -48,7 +48,6 @@ SNAPSHOT_TIME = "2026-01-01 00:00:00"
 STREAM_AFTER_VERSION = 16777216
 BACKFILL_VERSION = 16777216
 FOLD_CONSUMER = "search_sync"
-FOLD_MAX_STEPS = 8
 CATCH_UP_CONSUMERS = ("enriched_orders", "order_lines")
 
 
@@ -269,17 +268,23 @@ def merge_changes_along_batches(
     spark: SparkSession,
     tables_dir: str,
     consumer: str = FOLD_CONSUMER,
-    max_steps: int = FOLD_MAX_STEPS,
     root: str | None = None,
 ) -> DataFrame:
     """Fold the feed into keyed state along one consumer's committed batches.
 
-    The committed batches, in batch order, are folded in at most
-    ``max_steps`` steps of consecutive batches; each step merges its events
-    into the previous state (last version and tombstone per key) and
-    publishes the new state only when its folder is complete.  The fold is
-    associative, so grouping consecutive batches into a step gives the same
-    state as folding them one by one, with far fewer jobs.
+    Batch ``b`` holds the feed events with ``start_version < version <=
+    end_version`` of the consumer's ``b``-th committed batch (events in gaps
+    between batches are never read); the initial state is the version-0
+    table.  Folding is a running ``max`` of the winner struct, which is
+    associative, so the state of a key after batch ``b`` is the running max
+    over that key's per-batch winners up to ``b``: all batches are folded in
+    one distributed pass instead of one job per batch.  Each key's window
+    holds at most one row per batch, so a hot key stays bounded.
+
+    The state after each batch is persisted as that batch's changed keys
+    with their last version and tombstone (``state_by_batch``); the final
+    state is the newest row per key.  Replaying a batch or an empty batch
+    changes nothing, because ``max`` is idempotent.
     """
     t = Tables(spark, tables_dir)
     work = _root(spark, "merge_changes", root)
@@ -288,29 +293,35 @@ def merge_changes_along_batches(
         .select("batch_id", "start_version", "end_version")
         .distinct()
     )
-    n = committed.count()
-    steps = max(1, min(max_steps, n))
-    order = Window.orderBy("batch_id", "start_version", "end_version")
-    ranged = committed.withColumn(
-        "step", F.floor((F.row_number().over(order) - 1) * steps / F.lit(max(n, 1))).cast("int") + 1
-    )
     events = t.feed.where(is_applicable(ORDER_KEY)).select(
         "order_id", *PAYLOAD_COLUMNS, CHANGE_TYPE, COMMIT_VERSION
     )
-    tagged = tag_with_ranges(events, ranged, COMMIT_VERSION, "start_version", "end_version", ["step"])
-    staged = os.path.join(work, "events_by_step")
-    tagged.write.mode("overwrite").partitionBy("step").parquet(staged)
-
-    state_root = os.path.join(work, "state")
-    state = latest_per_key(order_events(t.source, t.feed, through=-1))
-    folders.write_batch(state, state_root, 0)
-    for step in range(1, steps + 1):
-        prev = spark.read.parquet(folders.batch_folder(state_root, step - 1))
-        batch = spark.read.parquet(staged).where(F.col("step") == step).drop("step").distinct()
-        batch = batch.select(*[c for c in prev.columns if c != "_live"])
-        folders.write_batch(merge_changes(prev, batch), state_root, step)
-    final = spark.read.parquet(folders.batch_folder(state_root, steps))
-    return final.where(F.col("_live")).select(*ORDER_COLUMNS)
+    tagged = tag_with_ranges(
+        events, committed, COMMIT_VERSION, "start_version", "end_version", ["batch_id"]
+    )
+    initial = source_events(t.source).withColumn("batch_id", F.lit(None).cast("bigint"))
+    carry = [c for c in tagged.columns if c not in ("order_id", "batch_id")]
+    w = winner_struct(COMMIT_VERSION, ORDER_TIE_BREAK, carry)
+    per_batch = (
+        initial.unionByName(tagged)
+        .groupBy("order_id", "batch_id")
+        .agg(F.max(w).alias("_w"))
+    )
+    upto = (
+        Window.partitionBy("order_id")
+        .orderBy(F.col("batch_id").asc_nulls_first())
+        .rowsBetween(Window.unboundedPreceding, Window.currentRow)
+    )
+    states = per_batch.select(
+        "batch_id", "order_id", F.max("_w").over(upto).alias("_w")
+    ).select("batch_id", "order_id", "_w.*")
+    path = os.path.join(work, "state_by_batch")
+    states.write.mode("overwrite").parquet(path)
+    # A running max only grows, so a key's newest state is its largest one.
+    written = spark.read.parquet(path)
+    fields = [c for c in written.columns if c not in ("order_id", "batch_id")]
+    newest = written.groupBy("order_id").agg(F.max(F.struct(*fields)).alias("_s"))
+    return newest.select("order_id", "_s.*").where(F.col("_live")).select(*ORDER_COLUMNS)
 
 
 def rebuild_target_from_ledger(spark: SparkSession, tables_dir: str, root: str | None = None) -> DataFrame:
