@@ -74,6 +74,7 @@ JOBS: dict[str, Job] = {
     "state_report": console.state_report,
     "pending_changes_by_type": console.pending_changes_by_type,
     "delete_propagation": console.delete_propagation,
+    "batch_commit_latency": console.batch_commit_latency,
     # Requests and mutations.
     "normalize_key_lists": mutations.normalize_key_lists,
     "delete_request_audit": mutations.delete_request_audit,

@@ -551,3 +551,40 @@ def delete_propagation(spark: SparkSession, tables_dir: str) -> DataFrame:
         F.coalesce(F.col("_todo"), zero).cast("bigint").alias("pending"),
         F.col("_oldest").alias("oldest_pending_version"),
     )
+
+
+LATE_BATCH_SECONDS = 3600
+
+
+def batch_commit_latency(
+    spark: SparkSession, tables_dir: str, late_seconds: int = LATE_BATCH_SECONDS
+) -> DataFrame:
+    """Per consumer: how long after its newest event each committed batch was committed.
+
+    A batch's data time is the newest commit time among the feed events in
+    its version range; its latency is ``committed_at`` minus that, in whole
+    seconds.  Per consumer: batches that read events, the largest and the
+    total latency, and the batches slower than ``late_seconds``.  Feed rows
+    are reduced to one row per version before they meet the batch ranges.
+    """
+    t = Tables(spark, tables_dir)
+    commits = observe.per_version(t.feed, ts=F.max(COMMIT_TIMESTAMP))
+    batches = (
+        t.batches.where(F.col("end_version").isNotNull() & F.col("committed_at").isNotNull())
+        .select("consumer", "batch_id", "start_version", "end_version", "committed_at")
+        .distinct()
+    )
+    tagged = tag_with_ranges(
+        commits, batches, COMMIT_VERSION, "start_version", "end_version", ["consumer", "batch_id", "committed_at"]
+    )
+    per_batch = tagged.groupBy("consumer", "batch_id", "committed_at").agg(F.max("ts").alias("data_time"))
+    micros = F.unix_micros(F.col("committed_at")) - F.unix_micros(F.col("data_time"))
+    latency = F.when(micros >= 0, F.floor(micros / F.lit(1_000_000))).otherwise(
+        F.ceil(micros / F.lit(1_000_000))
+    ).cast("bigint")
+    return per_batch.withColumn("latency", latency).groupBy("consumer").agg(
+        F.count("*").alias("batches"),
+        F.max("latency").alias("max_latency_seconds"),
+        F.sum("latency").cast("bigint").alias("total_latency_seconds"),
+        F.count_if(F.col("latency") > late_seconds).cast("bigint").alias("late_batches"),
+    )
