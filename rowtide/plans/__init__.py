@@ -2,7 +2,7 @@
 
 Every job is a function ``(spark, tables_dir) -> DataFrame``.  ``JOBS`` lists
 them by name for the command line (``python -m rowtide``) and for tests;
-``reference_sql(name)`` returns the DuckDB SQL that states a job's result,
+``result_sql(name)`` returns the DuckDB SQL that states a job's result,
 for jobs whose result SQL can state.
 """
 
@@ -97,7 +97,7 @@ JOBS: dict[str, Job] = {
 }
 
 
-def reference_sql(name: str) -> str | None:
+def result_sql(name: str) -> str | None:
     """DuckDB SQL stating a job's result over views named like the tables, if any."""
     path = os.path.join(SQL_DIR, f"{name}.sql")
     if not os.path.exists(path):
@@ -107,5 +107,5 @@ def reference_sql(name: str) -> str | None:
 
 
 def jobs_with_sql() -> list[str]:
-    """Names of jobs that have reference SQL."""
+    """Names of jobs that have result SQL."""
     return sorted(f[:-4] for f in os.listdir(SQL_DIR) if f.endswith(".sql"))

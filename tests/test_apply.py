@@ -1,6 +1,6 @@
 """Type 1 apply: the batch answer, the incremental fold and their agreement.
 
-Events are small rows built here; the brute-force reference sorts each key's
+Events are small rows built here; the brute-force check sorts each key's
 events in Python.
 """
 

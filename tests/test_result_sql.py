@@ -1,4 +1,4 @@
-"""Every job with reference SQL returns exactly the rows the SQL states.
+"""Every job with result SQL returns exactly the rows the SQL states.
 
 Run on the smallest scale and on the deliberately dirty copy of the tables
 (NULLs, repeated rows, repeated keys, gaps in consumer batches).
@@ -10,7 +10,7 @@ import os
 
 import pytest
 
-from rowtide.plans import JOBS, jobs_with_sql, reference_sql
+from rowtide.plans import JOBS, jobs_with_sql, result_sql
 from tests.conftest import data_dir, duck_for, rows_of
 
 DATASETS = ("sf0.001", "odd")
@@ -26,12 +26,12 @@ def _folder(name: str) -> str:
 
 @pytest.mark.parametrize("dataset", DATASETS)
 @pytest.mark.parametrize("name", jobs_with_sql())
-def test_job_matches_reference_sql(spark, dataset, name):
+def test_job_matches_result_sql(spark, dataset, name):
     folder = _folder(dataset)
     if not os.path.isdir(folder):
         pytest.skip(f"no {dataset} tables")
     got = rows_of(JOBS[name](spark, folder).collect())
-    want = rows_of(duck_for(folder).execute(reference_sql(name)).fetchall())
+    want = rows_of(duck_for(folder).execute(result_sql(name)).fetchall())
     assert got == want
 
 
