@@ -38,10 +38,12 @@ def tag_with_ranges(
     largest version among ``points``.  ``keep`` names the range columns to
     carry into the result.
     """
-    top = points.agg(F.max(version_col).alias("_top"))
-    bounded = ranges.crossJoin(top).withColumn(
-        "_hi", F.coalesce(F.col(hi_col), F.col("_top"))
-    )
+    if ranges.where(F.col(hi_col).isNull()).limit(1).count() > 0:
+        # Only an open-ended range needs the largest version among the points.
+        top = points.agg(F.max(version_col)).first()[0]
+        bounded = ranges.withColumn("_hi", F.coalesce(F.col(hi_col), F.lit(top).cast("bigint")))
+    else:
+        bounded = ranges.withColumn("_hi", F.col(hi_col))
     lo_bin = F.floor((F.col(lo_col) + 1) / bin_width)
     hi_bin = F.floor(F.col("_hi") / bin_width)
     exploded = (
