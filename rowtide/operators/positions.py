@@ -35,6 +35,18 @@ def position_of(batches: DataFrame, consumer: str) -> int | None:
     return None if row is None else row["p"]
 
 
+def positions_of(batches: DataFrame, consumers: tuple[str, ...]) -> dict[str, int | None]:
+    """Committed positions of the named consumers, in one job (None when absent)."""
+    rows = (
+        batches.where(F.col("consumer").isin(*consumers))
+        .groupBy("consumer")
+        .agg(F.max("end_version").alias("p"))
+        .collect()
+    )
+    found = {r["consumer"]: r["p"] for r in rows}
+    return {c: found.get(c) for c in consumers}
+
+
 def current_baseline(markers: DataFrame) -> DataFrame:
     """One row: the marker with the latest ``reset_at``, ties to the greatest id."""
     w = F.max(F.struct("reset_at", "marker_id", "baseline_version", "seed_rows")).alias("m")

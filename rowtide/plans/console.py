@@ -13,7 +13,14 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
-from rowtide.functions.changes import CHANGE_TYPE, COMMIT_TIMESTAMP, COMMIT_VERSION, DELETE, INSERT, UPDATE_POSTIMAGE
+from rowtide.functions.changes import (
+    CHANGE_TYPE,
+    COMMIT_TIMESTAMP,
+    COMMIT_VERSION,
+    DELETE,
+    INSERT,
+    UPDATE_POSTIMAGE,
+)
 from rowtide.functions.money import split_amount
 from rowtide.functions.times import minus_days, utc_instant
 from rowtide.operators import observe
@@ -24,6 +31,7 @@ from rowtide.operators.positions import (
     baseline_version_of,
     position_of,
     positions,
+    positions_of,
 )
 from rowtide.operators.ranges import tag_with_ranges
 from rowtide.operators.requests import requested_keys
@@ -37,7 +45,8 @@ RECENT_GROUPS = 12
 
 
 def _positions(t: Tables) -> tuple[int | None, int | None]:
-    return position_of(t.batches, ENRICHED_ORDERS), position_of(t.batches, ORDER_LINES)
+    found = positions_of(t.batches, (ENRICHED_ORDERS, ORDER_LINES))
+    return found[ENRICHED_ORDERS], found[ORDER_LINES]
 
 
 def table_counts(spark: SparkSession, tables_dir: str) -> DataFrame:
@@ -56,16 +65,19 @@ def table_counts(spark: SparkSession, tables_dir: str) -> DataFrame:
         F.count_if(v <= F.lit(pa)).alias("_fa"), F.count_if(v <= F.lit(pb)).alias("_fb")
     )
     zero = F.lit(0).cast("bigint")
+
+    def ledger_events(feed_rows: str, position: int | None) -> F.Column:
+        # A consumer with no committed batch has an empty ledger.
+        if position is None:
+            return zero
+        return (F.col("_src") + F.coalesce(F.col(feed_rows), zero)).cast("bigint")
+
     return rows.crossJoin(src_rows).crossJoin(ledger).select(
         F.col("source_rows").cast("bigint"),
         F.col("a_rows").cast("bigint"),
         F.col("b_rows").cast("bigint"),
-        (F.col("_src") + F.coalesce(F.col("_fa"), zero)).cast("bigint").alias("a_total_events")
-        if pa is not None
-        else zero.alias("a_total_events"),
-        (F.col("_src") + F.coalesce(F.col("_fb"), zero)).cast("bigint").alias("b_total_events")
-        if pb is not None
-        else zero.alias("b_total_events"),
+        ledger_events("_fa", pa).alias("a_total_events"),
+        ledger_events("_fb", pb).alias("b_total_events"),
     )
 
 
