@@ -29,7 +29,16 @@ UNKNOWN_KEY_DELETE = "unknown_key_delete"
 
 
 def quarantine(feed: DataFrame, source: DataFrame) -> DataFrame:
-    """Offending feed rows, each with the first reason that applies.
+    """Offending feed rows, each with the first reason that applies (see ``split_feed``)."""
+    return split_feed(feed, source)[1]
+
+
+def split_feed(feed: DataFrame, source: DataFrame) -> tuple[DataFrame, DataFrame]:
+    """Split a feed into ``(passed, quarantined)``.
+
+    ``quarantined`` holds the offending rows, each with the first reason that
+    applies; ``passed`` holds every other row unchanged, one copy of each
+    replayed event.
 
     Reasons in order: ``null_key``; ``bad_change_type`` (exact,
     case-sensitive); ``repeat`` (n-1 of n identical rows); ``missing_preimage``
@@ -80,7 +89,10 @@ def quarantine(feed: DataFrame, source: DataFrame) -> DataFrame:
         .where(F.col("_first_set").isNull() | (F.col("_first_set") >= F.col(COMMIT_VERSION)))
         .select(*cols, F.lit(UNKNOWN_KEY_DELETE).alias("reason"))
     )
-    return early.unionByName(repeats).unionByName(missing_pre).unionByName(unknown)
+    flagged = missing_pre.unionByName(unknown)
+    null_safe = [distinct[c].eqNullSafe(flagged[c]) for c in cols]
+    passed = distinct.join(flagged, null_safe, "left_anti")
+    return passed, early.unionByName(repeats).unionByName(flagged)
 
 
 # Largest number of copies one task expands from a single counted row.

@@ -8,12 +8,14 @@ which group on whole rows or on the order key.
 
 from __future__ import annotations
 
+import os
 from decimal import Decimal
 
 from pyspark.sql import DataFrame, SparkSession
 
 from rowtide.functions.times import utc_instant
 from rowtide.operators import audit, views
+from rowtide.session import new_run_folder
 from rowtide.sources import feed as feed_source
 from rowtide.sources.tables import FEED_COLUMNS, ORDERS_SCHEMA, Tables, table_path
 
@@ -83,7 +85,17 @@ def dedupe_change_feed(spark: SparkSession, tables_dir: str) -> DataFrame:
     return Tables(spark, tables_dir).feed.distinct()
 
 
-def validate_change_feed(spark: SparkSession, tables_dir: str) -> DataFrame:
-    """Quarantine list: feed rows a consumer must not apply or must treat with care."""
+def validate_change_feed(spark: SparkSession, tables_dir: str, work_dir: str | None = None) -> DataFrame:
+    """Quarantine list: feed rows a consumer must not apply or must treat with care.
+
+    The quarantined rows, with their reason, are written to a side table and
+    the remaining rows, unchanged and one copy per replayed event, to a
+    checked feed; both in a fresh work folder.  Returns the side table.
+    """
     t = Tables(spark, tables_dir)
-    return audit.quarantine(t.feed, t.source)
+    passed, quarantined = audit.split_feed(t.feed, t.source)
+    work = work_dir or new_run_folder(spark, "validate_change_feed")
+    side = os.path.join(work, "quarantine")
+    quarantined.write.mode("overwrite").parquet(side)
+    feed_source.write_feed(passed, os.path.join(work, "checked_feed"), mode="overwrite")
+    return spark.read.parquet(side)
