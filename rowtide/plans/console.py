@@ -10,6 +10,8 @@ States at several versions come from one aggregate over the feed.
 
 from __future__ import annotations
 
+import os
+
 from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
@@ -36,6 +38,7 @@ from rowtide.operators.positions import (
 from rowtide.operators.ranges import tag_with_ranges
 from rowtide.operators.requests import requested_keys
 from rowtide.operators.sequence import number_within_keys
+from rowtide.session import new_run_folder
 from rowtide.sources.tables import PAYLOAD_COLUMNS, Tables
 
 LINES_PER_ORDER = 2
@@ -230,11 +233,14 @@ def batch_range_gaps(spark: SparkSession, tables_dir: str) -> DataFrame:
     )
 
 
-def consumer_run_log(spark: SparkSession, tables_dir: str) -> DataFrame:
+def consumer_run_log(spark: SparkSession, tables_dir: str, work_dir: str | None = None) -> DataFrame:
     """Per committed consumer batch: events read, upserts, deletes, highest version.
 
     The feed is reduced to one row per version first; versions are matched to
-    batch ranges with a binned equi-join.
+    batch ranges with a binned equi-join.  The log is written as a table
+    keyed by consumer and batch id, partitioned by consumer and replaced
+    partition by partition, so running it again (or replaying a batch)
+    overwrites rows instead of adding them.
     """
     t = Tables(spark, tables_dir)
     ct = F.col(CHANGE_TYPE)
@@ -259,7 +265,7 @@ def consumer_run_log(spark: SparkSession, tables_dir: str) -> DataFrame:
         F.max(COMMIT_VERSION).alias("highest_version"),
     )
     zero = F.lit(0).cast("bigint")
-    return batches.join(per, ["consumer", "batch_id"], "left").select(
+    log = batches.join(per, ["consumer", "batch_id"], "left").select(
         "consumer",
         "batch_id",
         F.coalesce(F.col("events"), zero).cast("bigint").alias("events"),
@@ -267,6 +273,17 @@ def consumer_run_log(spark: SparkSession, tables_dir: str) -> DataFrame:
         F.coalesce(F.col("deletes"), zero).cast("bigint").alias("deletes"),
         "highest_version",
     )
+    path = os.path.join(work_dir or new_run_folder(spark, "consumer_run_log"), "run_log")
+    (
+        log.repartition("consumer")
+        .write.mode("overwrite")
+        .option("partitionOverwriteMode", "dynamic")
+        .partitionBy("consumer")
+        .parquet(path)
+    )
+    return spark.read.parquet(path).select(
+        "consumer", "batch_id", "events", "upserts", "deletes", "highest_version"
+    )
 
 
 def _ledger_a(t: Tables) -> DataFrame:
