@@ -12,7 +12,9 @@ import os
 from decimal import Decimal
 
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 
+from rowtide.functions.changes import COMMIT_VERSION
 from rowtide.functions.times import utc_instant
 from rowtide.operators import audit, views
 from rowtide.session import new_run_folder
@@ -88,14 +90,29 @@ def dedupe_change_feed(spark: SparkSession, tables_dir: str) -> DataFrame:
 def validate_change_feed(spark: SparkSession, tables_dir: str, work_dir: str | None = None) -> DataFrame:
     """Quarantine list: feed rows a consumer must not apply or must treat with care.
 
-    The quarantined rows, with their reason, are written to a side table and
-    the remaining rows, unchanged and one copy per replayed event, to a
-    checked feed; both in a fresh work folder.  Returns the side table.
+    Both outputs are written in one pass, as one table partitioned by
+    ``reason``: the quarantined rows land in their reason's partition (the
+    side table) and the rows passed on, unchanged and one copy per replayed
+    event, in the NULL-reason partition (the checked feed).  Readers take
+    either side by partition pruning.  Returns the side table.
     """
     t = Tables(spark, tables_dir)
     passed, quarantined = audit.split_feed(t.feed, t.source)
+    checked = passed.withColumn("reason", F.lit(None).cast("string")).unionByName(quarantined)
     work = work_dir or new_run_folder(spark, "validate_change_feed")
-    side = os.path.join(work, "quarantine")
-    quarantined.write.mode("overwrite").parquet(side)
-    feed_source.write_feed(passed, os.path.join(work, "checked_feed"), mode="overwrite")
-    return spark.read.parquet(side)
+    path = os.path.join(work, "checked_feed")
+    # No shuffle by reason: nearly every row passes, and one partition value
+    # would put them all in one task.  Each task writes its own rows.
+    (
+        checked.sortWithinPartitions("reason", COMMIT_VERSION)
+        .write.mode("overwrite")
+        .partitionBy("reason")
+        .parquet(path)
+    )
+    side = spark.read.parquet(path).where(F.col("reason").isNotNull())
+    return side.select(*FEED_COLUMNS, "reason")
+
+
+def checked_feed(spark: SparkSession, path: str) -> DataFrame:
+    """The rows a validation run passed on, from its checked-feed table."""
+    return spark.read.parquet(path).where(F.col("reason").isNull()).select(*FEED_COLUMNS)
