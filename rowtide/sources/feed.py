@@ -70,13 +70,15 @@ def write_feed(events: DataFrame, path: str, mode: str = "append", files: int |
 
     Rows are range-partitioned and sorted on the version, so each file and
     row group covers a narrow version range and a version-bounded read skips
-    the rest by Parquet statistics.  The schema is the feed's; no partition
+    the rest by Parquet statistics.  The order key is the second range key,
+    so one very large commit (a snapshot, a bulk update) is split over many
+    tasks instead of landing in one.  The schema is the feed's; no partition
     column is added.
     """
     n = files or int(events.sparkSession.conf.get("spark.sql.shuffle.partitions"))
     (
-        events.repartitionByRange(n, F.col(COMMIT_VERSION))
-        .sortWithinPartitions(COMMIT_VERSION)
+        events.repartitionByRange(n, F.col(COMMIT_VERSION), F.col("order_id"))
+        .sortWithinPartitions(COMMIT_VERSION, "order_id")
         .write.mode(mode)
         .parquet(path)
     )
