@@ -126,7 +126,8 @@ CONSUMERS = {c.name: c for c in (ENRICHED_ORDERS, ORDER_LINES)}
 
 
 class Consumer:
-    """One consumer's folder: snapshot, ledger, checkpoints and versioned outputs."""
+    """One consumer's folder: staged snapshot, ledger, checkpoints, bucketed state,
+    run log and quarantine."""
 
     def __init__(
         self,
