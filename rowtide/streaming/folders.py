@@ -1,11 +1,12 @@
-"""Versioned folders: a table version is published by finishing its folder.
-
-Each micro-batch ``b`` writes its own folder ``NAME/batch=<b>``; Spark's
-Parquet writer creates ``_SUCCESS`` only after every task committed, so a
-reader takes the newest folder that has it.  A replayed batch rebuilds its
-folder from the newest complete folder below it and overwrites it with the
-same content, which makes the at-least-once ``foreachBatch`` safe without a
-transaction log.  One writer per consumer is assumed.
+"""Per-batch folders: small outputs published one folder per batch.
+
+A micro-batch ``b`` writes its run-log row, its quarantined rows or its
+running totals to its own folder ``NAME/batch=<b>``, and a rebuilt target
+gets the next folder id.  Spark's Parquet writer creates ``_SUCCESS`` only
+after every task committed, so a reader takes the folders that have it.  A
+replayed batch overwrites its own folder with the same content, which keeps
+the at-least-once ``foreachBatch`` safe without a transaction log.  One
+writer per consumer is assumed.
 """
 
 from __future__ import annotations
