@@ -43,11 +43,6 @@ APPLIED_CHANGE_TYPES = (INSERT, UPDATE_POSTIMAGE, DELETE)
 CHANGE_TYPE_ORDER = {INSERT: 0, UPDATE_PREIMAGE: 1, UPDATE_POSTIMAGE: 2, DELETE: 3}
 
 
-def is_known_change(change: Column | str = CHANGE_TYPE) -> Column:
-    """True for the four change types, compared exactly (case-sensitive)."""
-    return F.col(change).isin(*KNOWN_CHANGE_TYPES) if isinstance(change, str) else change.isin(*KNOWN_CHANGE_TYPES)
-
-
 def is_applicable(keys: Sequence[str], change: str = CHANGE_TYPE) -> Column:
     """Rows a target applies: non-NULL key and an insert, post-image or delete.
 

@@ -18,11 +18,6 @@ def utc_instant(text: str) -> Column:
     return F.timestamp_seconds(F.lit(int(moment.timestamp())))
 
 
-def utc_epoch_seconds(text: str) -> int:
-    """Epoch seconds of a UTC wall-clock time."""
-    return int(datetime.fromisoformat(text).replace(tzinfo=timezone.utc).timestamp())
-
-
 def utc_day(ts: Column | str) -> Column:
     """UTC calendar date of an instant."""
     ts = F.col(ts) if isinstance(ts, str) else ts

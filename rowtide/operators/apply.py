@@ -161,6 +161,7 @@ def merge_changes(
     keys: Sequence[str] = ORDER_KEY,
     sequence_by: str = COMMIT_VERSION,
     tie_break: Sequence[str] = ORDER_TIE_BREAK,
+    delete_when: Column | None = None,
 ) -> DataFrame:
     """Fold one batch of applicable events into tombstone state.
 
@@ -180,7 +181,7 @@ def merge_changes(
     untouched = state.join(touched, list(keys), "left_anti")
     old = state.join(touched, list(keys), "left_semi").drop("_live")
     reranked = latest_per_key(
-        old.unionByName(batch.select(*old.columns)), keys, sequence_by, tie_break
+        old.unionByName(batch.select(*old.columns)), keys, sequence_by, tie_break, delete_when
     )
     return untouched.unionByName(reranked.select(*untouched.columns))
 
