@@ -66,32 +66,48 @@ def split_feed(feed: DataFrame, source: DataFrame) -> tuple[DataFrame, DataFrame
     repeats = expand_counts(extra, "_copies").select(*cols, F.lit(REPEAT).alias("reason"))
     distinct = grouped.select(*cols)
 
+    # Each remaining check applies to one change type, so the distinct rows
+    # split by type; post-images and deletes are flagged by the joins their
+    # check needs, and the passed rows come out without another shuffle.
+    ct = F.col(CHANGE_TYPE)
+    others = distinct.where(~ct.isin(UPDATE_POSTIMAGE, DELETE))
+
     pre_keys = (
-        distinct.where(F.col(CHANGE_TYPE) == UPDATE_PREIMAGE)
+        distinct.where(ct == UPDATE_PREIMAGE)
         .select("order_id", COMMIT_VERSION)
         .distinct()
+        .withColumn("_has_pre", F.lit(True))
     )
-    posts = distinct.where(F.col(CHANGE_TYPE) == UPDATE_POSTIMAGE)
-    missing_pre = posts.join(pre_keys, ["order_id", COMMIT_VERSION], "left_anti").select(
-        *cols, F.lit(MISSING_PREIMAGE).alias("reason")
-    )
+    posts = distinct.where(ct == UPDATE_POSTIMAGE).join(pre_keys, ["order_id", COMMIT_VERSION], "left")
+    post_bad = F.col("_has_pre").isNull()
 
     first_set = (
-        distinct.where(F.col(CHANGE_TYPE).isin(INSERT, UPDATE_POSTIMAGE))
+        distinct.where(ct.isin(INSERT, UPDATE_POSTIMAGE))
         .groupBy("order_id")
         .agg(F.min(COMMIT_VERSION).alias("_first_set"))
     )
-    source_keys = source.where(F.col("order_id").isNotNull()).select("order_id").distinct()
-    deletes = distinct.where(F.col(CHANGE_TYPE) == DELETE)
-    unknown = (
-        deletes.join(source_keys, "order_id", "left_anti")
+    source_keys = (
+        source.where(F.col("order_id").isNotNull())
+        .select("order_id")
+        .distinct()
+        .withColumn("_in_source", F.lit(True))
+    )
+    deletes = (
+        distinct.where(ct == DELETE)
+        .join(source_keys, "order_id", "left")
         .join(first_set, "order_id", "left")
-        .where(F.col("_first_set").isNull() | (F.col("_first_set") >= F.col(COMMIT_VERSION)))
-        .select(*cols, F.lit(UNKNOWN_KEY_DELETE).alias("reason"))
     )
-    flagged = missing_pre.unionByName(unknown)
-    null_safe = [distinct[c].eqNullSafe(flagged[c]) for c in cols]
-    passed = distinct.join(flagged, null_safe, "left_anti")
+    delete_bad = F.col("_in_source").isNull() & (
+        F.col("_first_set").isNull() | (F.col("_first_set") >= F.col(COMMIT_VERSION))
+    )
+
+    passed = (
+        others.unionByName(posts.where(~post_bad).select(*cols))
+        .unionByName(deletes.where(~delete_bad).select(*cols))
+    )
+    flagged = posts.where(post_bad).select(*cols, F.lit(MISSING_PREIMAGE).alias("reason")).unionByName(
+        deletes.where(delete_bad).select(*cols, F.lit(UNKNOWN_KEY_DELETE).alias("reason"))
+    )
     return passed, early.unionByName(repeats).unionByName(flagged)
 
 
