@@ -33,6 +33,8 @@ from rowtide.functions.changes import (
 from rowtide.sources.tables import PAYLOAD_COLUMNS
 
 ORDER_KEY = ("order_id",)
+# Version marker for "the newest state", as opposed to None: "no state yet".
+LATEST = "latest"
 # Tie-break columns after version and the delete rule, greatest first.
 ORDER_TIE_BREAK = ("amount", "customer", "region", "order_date")
 
@@ -128,22 +130,26 @@ def orders_as_of(source: DataFrame, feed: DataFrame, through: int | Column | Non
 
 
 def orders_states_at(
-    source: DataFrame, feed: DataFrame, versions: dict[str, int | Column | None]
+    source: DataFrame, feed: DataFrame, versions: dict[str, int | Column | str | None]
 ) -> DataFrame:
     """Live-or-absent state of every order at several versions in one pass.
 
     For each ``name -> version`` the result has a struct column ``name`` with
     the winner at that version (NULL when the order had no event yet) and its
-    ``_live`` flag.  One aggregate computes all of them: one scan and one
-    shuffle of the feed however many versions are asked for.
+    ``_live`` flag.  ``LATEST`` asks for the newest state; ``None`` (a
+    consumer that has committed nothing) gives no state at all.  One
+    aggregate computes all of them: one scan and one shuffle of the feed
+    however many versions are asked for.
     """
     events = order_events(source, feed)
     carry = [c for c in events.columns if c != "order_id"]
     w = winner_struct(COMMIT_VERSION, ORDER_TIE_BREAK, carry)
     aggs = []
     for name, v in versions.items():
-        if v is None:
+        if isinstance(v, str) and v == LATEST:
             aggs.append(F.max(w).alias(name))
+        elif v is None:
+            aggs.append(F.max(F.when(F.lit(False), w)).alias(name))
         else:
             bound = v if isinstance(v, Column) else F.lit(v)
             aggs.append(F.max(F.when(F.col(COMMIT_VERSION) <= bound, w)).alias(name))

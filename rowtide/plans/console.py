@@ -26,7 +26,7 @@ from rowtide.functions.changes import (
 from rowtide.functions.money import split_amount
 from rowtide.functions.times import minus_days, utc_instant
 from rowtide.operators import observe
-from rowtide.operators.apply import is_live, orders_states_at
+from rowtide.operators.apply import LATEST, is_live, orders_states_at
 from rowtide.operators.positions import (
     ENRICHED_ORDERS,
     ORDER_LINES,
@@ -56,7 +56,7 @@ def table_counts(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Rows in the source and both targets, and events in both consumer ledgers."""
     t = Tables(spark, tables_dir)
     pa, pb = _positions(t)
-    st = orders_states_at(t.source, t.feed, {"s": None, "a": pa, "b": pb})
+    st = orders_states_at(t.source, t.feed, {"s": LATEST, "a": pa, "b": pb})
     rows = st.agg(
         F.count_if(is_live("s")).alias("source_rows"),
         F.count_if(is_live("a")).alias("a_rows"),
@@ -324,7 +324,7 @@ def _trace(t: Tables, keys: DataFrame) -> DataFrame:
     pa, pb = _positions(t)
     src = t.source.join(keys.select("order_id"), "order_id", "left_semi")
     feed = t.feed.join(keys.select("order_id"), "order_id", "left_semi")
-    st = orders_states_at(src, feed, {"s": None, "a": pa, "b": pb})
+    st = orders_states_at(src, feed, {"s": LATEST, "a": pa, "b": pb})
     s_live, a_live, b_live = is_live("s"), is_live("a"), is_live("b")
     j = keys.join(st, "order_id", "left")
 
@@ -393,7 +393,7 @@ def reconcile_target_with_source(spark: SparkSession, tables_dir: str) -> DataFr
     """Row-level differences between consumer A's target and the current source."""
     t = Tables(spark, tables_dir)
     pa = position_of(t.batches, ENRICHED_ORDERS)
-    st = orders_states_at(t.source, t.feed, {"s": None, "a": pa})
+    st = orders_states_at(t.source, t.feed, {"s": LATEST, "a": pa})
     s, a = is_live("s"), is_live("a")
     issue = (
         F.when(a & ~s, F.lit("orphan"))
@@ -416,7 +416,7 @@ def reconcile_lines_with_source(spark: SparkSession, tables_dir: str) -> DataFra
     """
     t = Tables(spark, tables_dir)
     pb = position_of(t.batches, ORDER_LINES)
-    st = orders_states_at(t.source, t.feed, {"s": None, "b": pb})
+    st = orders_states_at(t.source, t.feed, {"s": LATEST, "b": pb})
     s, b = is_live("s"), is_live("b")
     line_s = split_amount(F.col("s.amount"), LINES_PER_ORDER)
     line_b = split_amount(F.col("b.amount"), LINES_PER_ORDER)
@@ -448,7 +448,7 @@ def check_propagation(spark: SparkSession, tables_dir: str) -> DataFrame:
     """
     t = Tables(spark, tables_dir)
     pa, pb = _positions(t)
-    st = orders_states_at(t.source, t.feed, {"s": None, "a": pa, "b": pb})
+    st = orders_states_at(t.source, t.feed, {"s": LATEST, "a": pa, "b": pb})
     s, a, b = is_live("s"), is_live("a"), is_live("b")
     n = LINES_PER_ORDER
 
@@ -556,7 +556,7 @@ def delete_propagation(spark: SparkSession, tables_dir: str) -> DataFrame:
     """
     t = Tables(spark, tables_dir)
     deleted = (
-        orders_states_at(t.source, t.feed, {"s": None})
+        orders_states_at(t.source, t.feed, {"s": LATEST})
         .where(F.col("s").isNotNull() & ~is_live("s"))
         .select(F.col(f"s.{COMMIT_VERSION}").alias("deleted_version"))
     )

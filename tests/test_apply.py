@@ -141,3 +141,24 @@ def test_fold_equals_batch_equals_brute_force(spark, events, cuts, replay):
     got_fold = {k: (r["order_id"], r["customer"], r["region"], r["amount"], r["order_date"],
                     r["_change_type"], r["_commit_version"]) for k, r in fold(spark, batches).items()}
     assert {k: v[:5] + (v[6],) for k, v in got_fold.items()} == {k: v[:5] + (v[6],) for k, v in want.items()}
+
+
+def test_states_at_several_versions_in_one_pass(spark):
+    from rowtide.operators.apply import LATEST, is_live, orders_states_at
+
+    source = spark.createDataFrame(
+        [(1, "c", "r", Decimal("1.00"), DAY), (2, "c", "r", Decimal("2.00"), DAY)],
+        "order_id long, customer string, region string, amount decimal(12,2), order_date date",
+    )
+    feed = frame(spark, [ev(1, "delete", 5), ev(3, "insert", 7)])
+    st = orders_states_at(source, feed, {"now": LATEST, "at6": 6, "none": None})
+    got = {
+        r["order_id"]: (r["now_live"], r["at6_live"], r["none_live"])
+        for r in st.select(
+            "order_id",
+            is_live("now").alias("now_live"),
+            is_live("at6").alias("at6_live"),
+            is_live("none").alias("none_live"),
+        ).collect()
+    }
+    assert got == {1: (False, False, False), 2: (True, True, False), 3: (True, False, False)}
