@@ -48,6 +48,7 @@ from rowtide.functions.changes import (
     INSERT,
     KNOWN_CHANGE_TYPES,
     UPDATE_POSTIMAGE,
+    UPDATE_PREIMAGE,
 )
 from rowtide.functions.money import split_amount
 from rowtide.operators.apply import ORDER_TIE_BREAK, latest_per_key, merge_changes
@@ -215,30 +216,48 @@ class Consumer:
         # Not cached: the batch is a fixed set of immutable ledger files, and
         # re-reading them column by column is cheaper than caching a large batch.
         batch = batch.select(*FEED_COLUMNS)
-        known = F.coalesce(F.col(CHANGE_TYPE).isin(*KNOWN_CHANGE_TYPES), F.lit(False))
-        reason = F.when(F.col("order_id").isNull(), F.lit("null_key")).when(
-            ~known, F.lit("bad_change_type")
-        )
-        quarantined = batch.withColumn("reason", reason).where(F.col("reason").isNotNull())
-        folders.write_batch(quarantined, self.quarantine_root, batch_id)
-
-        valid = batch.where(F.col("order_id").isNotNull() & known)
-        events = spec.view(drop_preimages(valid)).withColumn(
-            BUCKET, bucket_of(spec.bucket_keys, self.buckets)
-        )
-        # At most ``buckets`` small integers: the partitions this batch rewrites.
-        touched = sorted(r[0] for r in events.select(BUCKET).distinct().collect())
-        if touched:
-            self._merge_buckets(events, touched)
-
         ct = F.col(CHANGE_TYPE)
-        log = batch.agg(
+        known = F.coalesce(ct.isin(*KNOWN_CHANGE_TYPES), F.lit(False))
+        valid = F.col("order_id").isNotNull() & known
+        applied = valid & (ct != UPDATE_PREIMAGE)
+        bucket = bucket_of(spec.bucket_keys, self.buckets)
+
+        # One pass gives the run-log counts, whether anything is quarantined,
+        # and the state buckets this batch touches (at most ``buckets`` ints).
+        summary = batch.agg(
             F.count_if(F.col(COMMIT_VERSION) > F.lit(self._snapshot_version)).alias("feed_events"),
             F.count("*").alias("events"),
             F.count_if(ct.isin(INSERT, UPDATE_POSTIMAGE)).alias("upserts"),
             F.count_if(ct == DELETE).alias("deletes"),
             F.max(COMMIT_VERSION).alias("highest_version"),
-        ).select(F.lit(batch_id).cast("bigint").alias("batch_id"), "*")
+            F.count_if(~valid).alias("quarantined"),
+            F.array_sort(F.collect_set(F.when(applied, bucket))).alias("touched"),
+        ).first()
+
+        if summary["quarantined"]:
+            reason = F.when(F.col("order_id").isNull(), F.lit("null_key")).when(
+                ~known, F.lit("bad_change_type")
+            )
+            folders.write_batch(
+                batch.where(~valid).withColumn("reason", reason), self.quarantine_root, batch_id
+            )
+        if summary["touched"]:
+            events = spec.view(drop_preimages(batch.where(valid))).withColumn(BUCKET, bucket)
+            self._merge_buckets(events, list(summary["touched"]))
+
+        log = self.spark.createDataFrame(
+            [
+                (
+                    int(batch_id),
+                    int(summary["feed_events"]),
+                    int(summary["events"]),
+                    int(summary["upserts"]),
+                    int(summary["deletes"]),
+                    summary["highest_version"],
+                )
+            ],
+            RUN_LOG_SCHEMA,
+        )
         folders.write_batch(log, self.runlog_root, batch_id)
 
     def _merge_buckets(self, events: DataFrame, touched: list[int]) -> None:
