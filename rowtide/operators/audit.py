@@ -19,6 +19,7 @@ from rowtide.functions.changes import (
     change_type_rank,
 )
 from rowtide.operators.sequence import number_within_keys
+from rowtide.session import shuffle_partitions
 from rowtide.sources.tables import FEED_COLUMNS
 
 NULL_KEY = "null_key"
@@ -128,7 +129,7 @@ def expand_counts(counted: DataFrame, count_col: str, chunk: int = EXPAND_CHUNK)
         "*",
         F.explode(F.sequence(F.lit(0), F.floor((n - 1) / chunk).cast("long"))).alias("_chunk"),
     ).withColumn("_size", F.least(F.lit(chunk).cast("long"), n - F.col("_chunk") * chunk))
-    spread = int(counted.sparkSession.conf.get("spark.sql.shuffle.partitions"))
+    spread = shuffle_partitions(counted.sparkSession)
     chunks = chunks.repartition(spread)
     return chunks.select(
         "*", F.explode(F.sequence(F.lit(1).cast("long"), F.col("_size"))).alias("_unit")

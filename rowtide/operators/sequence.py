@@ -25,6 +25,8 @@ from collections.abc import Sequence
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
+from rowtide.session import shuffle_partitions
+
 _PID = "_piece_partition"
 _LOCAL = "_piece_row"
 
@@ -41,7 +43,7 @@ def number_within_keys(
     ``order_by`` should break every tie for the numbers to be reproducible.
     """
     keys = list(keys)
-    n = partitions or int(df.sparkSession.conf.get("spark.sql.shuffle.partitions"))
+    n = partitions or shuffle_partitions(df.sparkSession)
     ranged = df.repartitionByRange(n, *[F.col(k) for k in keys], *order_by)
     tagged = ranged.withColumn(_PID, F.spark_partition_id())
     piece = Window.partitionBy(_PID, *keys).orderBy(*order_by)

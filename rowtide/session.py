@@ -34,6 +34,15 @@ def shared_root(spark: SparkSession) -> str:
     )
 
 
+def shuffle_partitions(spark: SparkSession, default: int = 200) -> int:
+    """The session's shuffle partition count, or ``default`` when it is not a number."""
+    value = spark.conf.get("spark.sql.shuffle.partitions", str(default))
+    try:
+        return max(1, int(value))
+    except ValueError:
+        return default
+
+
 def new_run_folder(spark: SparkSession, job: str) -> str:
     """A fresh folder under the shared root for one run of a job."""
     return os.path.join(shared_root(spark), "rowtide", job, uuid.uuid4().hex)

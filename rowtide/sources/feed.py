@@ -21,6 +21,7 @@ from rowtide.functions.changes import (
     INSERT,
 )
 from rowtide.functions.times import minus_days
+from rowtide.session import shuffle_partitions
 
 
 def snapshot_as_inserts(
@@ -75,7 +76,7 @@ def write_feed(events: DataFrame, path: str, mode: str = "append", files: int |
     tasks instead of landing in one.  The schema is the feed's; no partition
     column is added.
     """
-    n = files or int(events.sparkSession.conf.get("spark.sql.shuffle.partitions"))
+    n = files or shuffle_partitions(events.sparkSession)
     (
         events.repartitionByRange(n, F.col(COMMIT_VERSION), F.col("order_id"))
         .sortWithinPartitions(COMMIT_VERSION, "order_id")
