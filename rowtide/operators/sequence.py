@@ -40,7 +40,8 @@ def number_within_keys(
 ) -> DataFrame:
     """Adds ``name``: 1, 2, ... per key in ``order_by`` order.
 
-    ``order_by`` should break every tie for the numbers to be reproducible.
+    ``order_by`` should break every tie for the numbers to be reproducible,
+    and key values must not be NULL (offsets are joined on the keys).
     """
     keys = list(keys)
     n = partitions or shuffle_partitions(df.sparkSession)
