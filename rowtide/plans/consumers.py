@@ -31,7 +31,7 @@ from rowtide.operators.apply import (
 from rowtide.operators.positions import position_of
 from rowtide.operators.ranges import tag_with_ranges
 from rowtide.operators.views import drop_preimages, enrich_with_tax
-from rowtide.plans.mutations import publish_table, restore_rows, write_change_rows
+from rowtide.plans.mutations import current_table, publish_table, restore_rows, write_change_rows
 from rowtide.session import new_run_folder
 from rowtide.sources.feed import snapshot_as_inserts
 from rowtide.sources.tables import FEED_COLUMNS, FEED_SCHEMA, ORDER_COLUMNS, PAYLOAD_COLUMNS, Tables
@@ -240,8 +240,9 @@ def restore_and_catch_up(spark: SparkSession, tables_dir: str, root: str | None
     t = Tables(spark, tables_dir)
     work = _root(spark, "restore_and_catch_up", root)
     top = t.feed.agg(F.max(COMMIT_VERSION).alias("_top"))
+    live = current_table(spark, t, work)
     inserts = (
-        restore_rows(t)
+        restore_rows(t, live)
         .crossJoin(top)
         .select(
             *ORDER_COLUMNS,
@@ -251,7 +252,7 @@ def restore_and_catch_up(spark: SparkSession, tables_dir: str, root: str | None
     )
     feed_ext = write_change_rows(inserts, work)
     written = spark.read.schema(FEED_SCHEMA).parquet(feed_ext)
-    restored = orders_as_of(t.source, t.feed).unionByName(written.select(*ORDER_COLUMNS))
+    restored = live.unionByName(written.select(*ORDER_COLUMNS))
     table_path = publish_table(restored, work, "source_orders")
     version = written.agg(F.max(COMMIT_VERSION).alias("v")).first()["v"]
     baseline = spark.read.parquet(table_path).agg(F.count("*").alias("seed_rows")).select(
