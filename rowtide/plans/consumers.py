@@ -25,10 +25,12 @@ from rowtide.operators.apply import (
     ORDER_KEY,
     ORDER_TIE_BREAK,
     apply_changes,
+    is_live,
     orders_as_of,
+    orders_states_at,
     source_events,
 )
-from rowtide.operators.positions import position_of
+from rowtide.operators.positions import position_of, positions_of
 from rowtide.operators.ranges import tag_with_ranges
 from rowtide.operators.views import drop_preimages, enrich_with_tax
 from rowtide.plans.mutations import current_table, publish_table, restore_rows, write_change_rows
@@ -179,6 +181,37 @@ CATCH_UP_SCHEMA = T.StructType(
 )
 
 
+def _stage_at_positions(spark: SparkSession, t: Tables, root: str, consumers: dict[str, Consumer]) -> None:
+    """Stage each new consumer's snapshot at its committed position.
+
+    All positions' states come from one aggregate over the feed (one
+    conditional winner per consumer), written once and then split, instead
+    of one full aggregation per consumer.
+    """
+    fresh = [name for name, c in consumers.items() if not c.has_snapshot()]
+    if not fresh:
+        return
+    found = positions_of(t.batches, tuple(fresh))
+    starts = {name: found[name] or 0 for name in fresh}
+    states = orders_states_at(t.source, t.feed, dict(starts))
+    v = F.col(COMMIT_VERSION)
+    times = t.feed.agg(
+        *[F.max(F.when(v <= F.lit(p), F.col(COMMIT_TIMESTAMP))).alias(n) for n, p in starts.items()]
+    ).first()
+    path = os.path.join(root, "_states_at_positions")
+    states.write.mode("overwrite").parquet(path)
+    written = spark.read.parquet(path)
+    for name, start in starts.items():
+        snapshot = written.where(is_live(name)).select(
+            "order_id",
+            *[F.col(f"{name}.{c}").alias(c) for c in PAYLOAD_COLUMNS],
+            F.lit(INSERT).alias(CHANGE_TYPE),
+            F.lit(start).cast("bigint").alias(COMMIT_VERSION),
+            F.lit(times[name]).cast("timestamp").alias(COMMIT_TIMESTAMP),
+        )
+        consumers[name].stage_snapshot(snapshot, start)
+
+
 def catch_up(
     spark: SparkSession,
     t: Tables,
@@ -193,12 +226,11 @@ def catch_up(
     read.  Other consumers' folders are not touched.  The chosen consumers
     share nothing but the feed, so they run concurrently.
     """
+    chosen = {name: Consumer(spark, os.path.join(root, name), CONSUMERS[name]) for name in consumers}
+    _stage_at_positions(spark, t, root, chosen)
 
     def advance(name: str) -> tuple[str, int, int, int]:
-        consumer = Consumer(spark, os.path.join(root, name), CONSUMERS[name])
-        if not consumer.has_snapshot():
-            start = position_of(t.batches, name) or 0
-            consumer.stage_snapshot(_snapshot_at(t, start), start)
+        consumer = chosen[name]
         begin = consumer.snapshot_version()
         before = _position(consumer, begin)
         read = consumer.catch_up(feed_paths)
