@@ -189,3 +189,19 @@ def test_update_images_reach_the_ledger_and_the_post_image_wins(spark, work):
     assert read_ledger(spark, a.ledger_path).count() == 3
     row = a.target().first()
     assert row["amount"] == Decimal("50.00") and row["amount_with_tax"] == Decimal("55.00")
+
+
+def test_bucket_count_is_fixed_when_the_consumer_is_created(spark, work):
+    table = seed_orders(spark, 40)
+    feed_dir = os.path.join(work, "feed")
+    spark.createDataFrame([], FEED_SCHEMA).write.parquet(feed_dir)
+    root = os.path.join(work, "a")
+    Consumer(spark, root, ENRICHED_ORDERS, buckets=4).sync([feed_dir], _snapshot(table), 0)
+    keys = spark.createDataFrame([(7,)], "order_id long")
+    _, deletes = mutations.delete_by_keys(table, keys, 1)
+    _append(feed_dir, deletes.drop(COMMIT_VERSION), 1)
+    later = Consumer(spark, root, ENRICHED_ORDERS, buckets=32)
+    assert later.catch_up([feed_dir]) == 1
+    buckets = {r["_bucket"] for r in later.state().select("_bucket").distinct().collect()}
+    assert buckets <= set(range(4))
+    assert later.target().count() == 39
