@@ -2,8 +2,11 @@
 
 from __future__ import annotations
 
+import os
+
 from pyspark.sql import DataFrame, SparkSession
 
+from rowtide.llm import lengths, packing
 from rowtide.llm import near_duplicates as near
 from rowtide.sources.tables import table_path
 
@@ -15,3 +18,21 @@ def _read(spark: SparkSession, tables_dir: str, name: str) -> DataFrame:
 def near_duplicates(spark: SparkSession, tables_dir: str) -> DataFrame:
     """The group of near copies that each document belongs to, and the one document each group keeps."""
     return near.near_duplicates(_read(spark, tables_dir, "documents"))
+
+
+def _ranks(folder: str | None) -> str:
+    return os.path.join(folder or os.environ["TOKENIZER_DIR"], "byte_bpe_50k.tiktoken")
+
+
+def packed_sequences(spark: SparkSession, tables_dir: str, tokenizers: str | None = None) -> DataFrame:
+    """Which training sequence of 2,048 tokens holds each piece of each document, and where.
+
+    ``tokenizers`` is the folder of vocabulary files, by default ``$TOKENIZER_DIR``.
+    """
+    pieces = packing.pack_documents(_read(spark, tables_dir, "documents"), _ranks(tokenizers), keep_ids=False)
+    return pieces.drop("ids")
+
+
+def token_lengths(spark: SparkSession, tables_dir: str, tokenizers: str | None = None) -> DataFrame:
+    """Documents by number of tokens, with the tokens that each context limit keeps and cuts."""
+    return lengths.length_histogram(_read(spark, tables_dir, "documents"), _ranks(tokenizers))
