@@ -5,8 +5,9 @@ from __future__ import annotations
 import os
 
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 
-from rowtide.llm import lengths, packing
+from rowtide.llm import decontaminate, lengths, packing
 from rowtide.llm import near_duplicates as near
 from rowtide.sources.tables import table_path
 
@@ -36,3 +37,16 @@ def packed_sequences(spark: SparkSession, tables_dir: str, tokenizers: str | Non
 def token_lengths(spark: SparkSession, tables_dir: str, tokenizers: str | None = None) -> DataFrame:
     """Documents by number of tokens, with the tokens that each context limit keeps and cuts."""
     return lengths.length_histogram(_read(spark, tables_dir, "documents"), _ranks(tokenizers))
+
+
+def benchmark_overlap(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """How much of each document is text of benchmark items, and a digest of which items."""
+    found = decontaminate.contamination(*(_read(spark, tables_dir, t) for t in ("documents", "benchmark")))
+    return found.select(
+        "doc_id",
+        "n_words",
+        "n_hit",
+        F.size("items").cast("long").alias("n_items"),
+        F.sha2(F.array_join("items", ","), 256).alias("items_sha256"),
+        (F.col("n_hit") > 0).alias("contaminated"),
+    )
