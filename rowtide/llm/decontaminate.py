@@ -27,12 +27,11 @@ def _gram_size(window: int) -> int:
     return (window + 1) // 2
 
 
-def kept_grams(words: Words, window: int) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
-    """Hash, word position and text of the k-grams that winnowing keeps.
+def kept_grams(words: Words, window: int, k: int) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
+    """Hash, word position and text of the ``k``-grams that winnowing keeps.
 
-    Equal least hashes in one window are all kept.
+    Equal least hashes in one window of words are all kept.
     """
-    k = _gram_size(window)
     wide = window - k + 1
     grams, first = words.grams(k)
     if len(grams) < wide:
@@ -78,7 +77,7 @@ def _marks(window: int, short: list[int], wanted: np.ndarray | None):
                 words = Words(data, offsets, NOT_ALPHANUMERIC)
                 counts = np.diff(words.first)
                 found = [[] for _ in counts]
-                grams, at, text = kept_grams(words, window)
+                grams, at, text = kept_grams(words, window, k)
                 if wanted is None:
                     ok = counts[text] >= window
                 else:

@@ -171,9 +171,9 @@ def near_duplicates(docs: DataFrame, size: int = 5, percent: int = 85) -> DataFr
     ``docs`` needs ``doc_id`` and ``text``; other columns are ignored.  Two
     documents are linked if their sets of ``size``-word shingles share at least
     ``percent`` % of their union.  Returns ``doc_id``, ``n_shingles``,
-    ``component_id`` (the smallest ``doc_id`` reachable over links) and
-    ``kept`` (whether it is the document's own), one row for each row of
-    ``docs``.  A document without words is linked with nothing.  A NULL
+    ``component_id`` (the smallest ``doc_id`` reachable over links), ``kept``
+    (whether it is the document's own) and ``text_key`` (``xxhash64`` of the
+    text), one row for each row of ``docs``.  A document without words is linked with nothing.  A NULL
     ``doc_id`` is no candidate for ``component_id`` while the group has another.
 
     Equal sets count once.  The bands connect sets into candidate groups.  A
@@ -257,5 +257,5 @@ def near_duplicates(docs: DataFrame, size: int = 5, percent: int = 85) -> DataFr
     return (
         digest.join(named, mark, "left")
         .withColumn("component_id", F.when(F.col("n_shingles") > 0, F.col("component_id")).otherwise(F.col("doc_id")))
-        .select("doc_id", "n_shingles", "component_id", F.expr("doc_id <=> component_id").alias("kept"))
+        .select("doc_id", "n_shingles", "component_id", F.expr("doc_id <=> component_id").alias("kept"), "text_key")
     )

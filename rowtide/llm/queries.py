@@ -7,8 +7,10 @@ import os
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from rowtide.llm import decontaminate, lengths, packing
+from rowtide.llm import decontaminate, lengths, licenses, packing, pages, passages, quality, sharding
 from rowtide.llm import near_duplicates as near
+from rowtide.llm import toxicity
+from rowtide.llm.staging import stage
 from rowtide.sources.tables import table_path
 
 
@@ -50,3 +52,54 @@ def benchmark_overlap(spark: SparkSession, tables_dir: str) -> DataFrame:
         F.sha2(F.array_join("items", ","), 256).alias("items_sha256"),
         (F.col("n_hit") > 0).alias("contaminated"),
     )
+
+
+def document_shards(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Forty shards of near equal size over all documents, in order of ``doc_id``."""
+    text = F.coalesce("text", F.lit(""))
+    docs = _read(spark, tables_dir, "documents").select(
+        "doc_id", (F.octet_length(text) + 16).cast("long").alias("size"), F.crc32(text).alias("text_crc32")
+    )
+    return sharding.shard_by_size(docs, "doc_id", "size", 40).select(
+        "doc_id",
+        "size",
+        "text_crc32",
+        F.lit("bytes").alias("law"),
+        "shard",
+        "slot",
+        F.lit(None).cast("int").alias("grown_shard"),
+    )
+
+
+def document_quality(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Text counts of every document, and whether it is like enough to its language and source to be kept."""
+    return quality.judge(_read(spark, tables_dir, "documents"))
+
+
+def document_licenses(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """The licences that documents name or quote, with the sentences that say so."""
+    return licenses.license_spans(_read(spark, tables_dir, "documents"))
+
+
+def toxicity_scores(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """A toxicity score for every document, learnt from the labelled ones."""
+    return toxicity.toxicity(*(_read(spark, tables_dir, t) for t in ("documents", "labels")))
+
+
+def page_texts(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """The article of every web page, and its length in characters."""
+    return pages.main_text(_read(spark, tables_dir, "pages")).withColumn("n_chars", F.char_length("text").cast("long"))
+
+
+def repeated_passages(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Passages that documents share, each with the document that has it first.
+
+    That document has rows of its own, with itself as ``first_id``.
+    """
+    shared = passages.shared_passages(_read(spark, tables_dir, "documents")).drop("text_key", "first_key")
+    shared = stage(shared, "passages")
+    first = shared.groupBy("first_id", "first_start", "first_stop").agg(F.max("shared").alias("shared"))
+    own = first.selectExpr(
+        "first_id AS doc_id", "first_start AS start", "first_stop AS stop", "first_id", "first_start", "first_stop", "shared"
+    )
+    return shared.union(own)

@@ -3,6 +3,7 @@
 from __future__ import annotations
 
 from pyspark.sql import DataFrame
+from pyspark.sql import functions as F
 
 from rowtide.session import new_run_folder
 
@@ -20,3 +21,9 @@ def stage(df: DataFrame, job: str) -> DataFrame:
     where = jvm.org.apache.hadoop.fs.Path(path)
     where.getFileSystem(sc.hadoopConfiguration()).deleteOnExit(where)
     return spark.read.schema(df.schema).parquet(path)
+
+
+def chosen(docs: DataFrame, keys: DataFrame) -> DataFrame:
+    """The rows of ``docs`` whose ``doc_id`` and text are in ``keys`` (``doc_id``, ``text_key``)."""
+    on = F.expr("xxhash64(string(d.text)) = k.text_key AND d.doc_id <=> k.doc_id")
+    return docs.alias("d").join(keys.alias("k"), on, "left_semi")
