@@ -130,7 +130,7 @@ def common(sets: list[np.ndarray]) -> np.ndarray:
 
 
 def _linked(size: int, percent: int):
-    """Links of one block of texts that join it into as many components as all links do."""
+    """Every text of a block with the first one that links lead to."""
 
     def linked(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for group in runs(batches, "block"):
@@ -146,12 +146,12 @@ def _linked(size: int, percent: int):
             left, found = np.ones(len(nodes), bool), []
             while left.any():
                 reached = [int(np.argmax(left))]
-                left[reached[0]] = False
+                root, left[reached[0]] = nodes[reached[0]], False
                 while reached:
                     new = np.flatnonzero(near[at := reached.pop()] & left)
                     left[new] = False
                     reached += new.tolist()
-                    found += [(nodes[x], nodes[at]) for x in new]
+                    found += [(nodes[x], root) for x in new]
             yield pa.RecordBatch.from_arrays(
                 [pa.array([x[i] for x in found], pa.int64()) for i in (0, 1)], names=["a", "b"]
             )
@@ -223,9 +223,10 @@ def near_duplicates(docs: DataFrame, size: int = 5, percent: int = 85) -> DataFr
     )
     links = _links_within(texts.select("node", "text", block("part")).union(hubs.select("node", "text", block("part"))), size, percent)
 
+    joined = components(links)
     large = texts.where("n_blocks > 1").select("node", "component", "part", "n_blocks")
     if not large.isEmpty():
-        parts = large.join(components(links).withColumnRenamed("component", "joined"), "node", "left")
+        parts = large.join(joined.withColumnRenamed("component", "joined"), "node", "left")
         parts = parts.withColumn("joined", F.coalesce("joined", "node"))
         counts = parts.groupBy("component", "joined").count()
         largest = counts.groupBy("component").agg(F.max_by("joined", F.struct("count", "joined")).alias("main"))
@@ -243,9 +244,8 @@ def near_duplicates(docs: DataFrame, size: int = 5, percent: int = 85) -> DataFr
             .withColumn("chunk", F.explode(F.expr("sequence(0, n_chunks - 1)")))
             .select("node", "text", pair)
         )
-        links = links.union(_links_within(rest.union(against), size, percent))
+        joined = components(joined.union(_links_within(rest.union(against), size, percent)).toDF("a", "b"))
 
-    joined = components(links)
     least = (
         joined.join(sets.select("node", "least_id"), "node")
         .groupBy("component")
