@@ -87,7 +87,7 @@ def thresholds(counts: DataFrame) -> DataFrame:
 
     merged = [F.sum("n").alias("n"), *(F.kll_merge_agg_double(m).alias(m) for m in MEASURES)]
     langs = fences(sketches.groupBy("lang").agg(*merged), "lang").selectExpr("lang AS l", "n AS n_l", "fences AS by_lang")
-    corpus = fences(sketches.groupBy().agg(*merged)).selectExpr("fences AS by_corpus")
+    corpus = fences(sketches.groupBy(F.lit("corpus")).agg(*merged)).selectExpr("fences AS by_corpus")
     found = fences(sketches, "lang", "source").join(langs, F.expr("lang <=> l"), "left").crossJoin(F.broadcast(corpus))
     which = F.when(F.col("n") >= ENOUGH, F.col("fences")).when(F.col("n_l") >= ENOUGH, F.col("by_lang"))
     return found.select("lang", "source", which.otherwise(F.col("by_corpus")).alias("fences"))
