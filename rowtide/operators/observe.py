@@ -71,17 +71,17 @@ def recent_groups(ledger: DataFrame, n: int = 12) -> DataFrame:
 def smallest_keys(keys: DataFrame, n: int = SAMPLE_KEYS) -> DataFrame:
     """The ``n`` smallest distinct non-NULL ``order_id`` values.
 
-    ``dense_rank() <= n`` is limited on every map task before the single
-    final ranking, so only a bounded number of rows ever meet in one task.
+    Repeats go first, and ``row_number() <= n`` is limited on every map task
+    before the single final ranking, so at most ``n`` rows of each task meet.
     """
     w = Window.orderBy(F.col("order_id").asc())
     return (
         keys.where(F.col("order_id").isNotNull())
         .select("order_id")
-        .withColumn("_r", F.dense_rank().over(w))
+        .distinct()
+        .withColumn("_r", F.row_number().over(w))
         .where(F.col("_r") <= n)
         .select("order_id")
-        .distinct()
     )
 
 

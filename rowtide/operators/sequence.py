@@ -6,7 +6,9 @@ and may not fit in it.  ``number_within_keys`` gives the same numbers without
 that bottleneck:
 
 1. range-partition the rows on ``keys + order`` so a hot key is spread over
-   many partitions, each holding a contiguous run of its rows;
+   many partitions, each holding a contiguous run of its rows, and write them
+   once with their partition: range bounds are sampled, so a second evaluation
+   could split the rows elsewhere;
 2. number rows inside each (partition, key) piece with a window partitioned
    by both, whose pieces are no larger than one range partition;
 3. count each piece and, for the few keys that span several partitions (at
@@ -25,7 +27,7 @@ from collections.abc import Sequence
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
-from rowtide.session import shuffle_partitions
+from rowtide.session import shuffle_partitions, written_once
 
 _PID = "_piece_partition"
 _LOCAL = "_piece_row"
@@ -46,7 +48,7 @@ def number_within_keys(
     keys = list(keys)
     n = partitions or shuffle_partitions(df.sparkSession)
     ranged = df.repartitionByRange(n, *[F.col(k) for k in keys], *order_by)
-    tagged = ranged.withColumn(_PID, F.spark_partition_id())
+    tagged = written_once(ranged.withColumn(_PID, F.spark_partition_id()), "numbered_rows")
     piece = Window.partitionBy(_PID, *keys).orderBy(*order_by)
     local = tagged.withColumn(_LOCAL, F.row_number().over(piece))
 

@@ -192,7 +192,9 @@ def consumer_freshness(spark: SparkSession, tables_dir: str) -> DataFrame:
         "position",
         "committed_at",
         "data_time",
-        F.greatest(F.lit(0), F.col("_vmax") - F.col("position")).cast("bigint").alias("versions_behind"),
+        F.when(F.col("position").isNotNull(), F.greatest(F.lit(0), F.col("_vmax") - F.col("position")))
+        .cast("bigint")
+        .alias("versions_behind"),
         F.floor(
             (F.unix_micros(F.col("_tmax")) - F.unix_micros(F.col("data_time"))) / F.lit(1_000_000)
         ).cast("bigint").alias("seconds_behind"),
@@ -275,13 +277,13 @@ def consumer_run_log(spark: SparkSession, tables_dir: str, work_dir: str | None
     )
     path = os.path.join(work_dir or new_run_folder(spark, "consumer_run_log"), "run_log")
     (
-        log.repartition("consumer")
+        log.repartitionByRange("consumer", "batch_id")
         .write.mode("overwrite")
         .option("partitionOverwriteMode", "dynamic")
         .partitionBy("consumer")
         .parquet(path)
     )
-    return spark.read.parquet(path).select(
+    return spark.read.schema(log.schema).parquet(path).select(
         "consumer", "batch_id", "events", "upserts", "deletes", "highest_version"
     )
 
@@ -302,8 +304,11 @@ def recent_commits(spark: SparkSession, tables_dir: str, n: int = RECENT_GROUPS)
     top-``n``); their keys become literal predicates, so the version filter
     reaches the Parquet scan and only those groups' rows are summarised.
     """
-    t = Tables(spark, tables_dir)
-    ledger = _ledger_a(t)
+    return _newest_groups(_ledger_a(Tables(spark, tables_dir)), n)
+
+
+def _newest_groups(ledger: DataFrame, n: int) -> DataFrame:
+    """Summaries of a ledger's newest ``n`` (version, change) groups."""
     top = observe.recent_groups(ledger, n).collect()
     group = F.lit(False)
     for r in top:
@@ -493,15 +498,15 @@ def state_report(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Console state in one result: ``(section, payload)`` rows with JSON payloads.
 
     Sections: ``metrics`` (table counts and round events), ``records`` (one
-    per inspected key), ``ledger_a`` and ``ledger_b`` (ledger summaries of
-    both consumers).  ``unpack_section`` decodes a section again.
+    per inspected key), ``ledger_a`` and ``ledger_b`` (the newest ledger
+    groups of both consumers).  ``unpack_section`` decodes a section again.
     """
     t = Tables(spark, tables_dir)
     metrics = table_counts(spark, tables_dir).crossJoin(round_events(spark, tables_dir).drop("baseline_version"))
     records = trace_keys(spark, tables_dir)
     pa, pb = _positions(t)
-    ledger_a = observe.ledger_summary(observe.ledger_rows(t.source, t.feed, pa))
-    ledger_b = observe.ledger_summary(observe.ledger_rows(t.source, t.feed, pb))
+    ledger_a = _newest_groups(observe.ledger_rows(t.source, t.feed, pa), RECENT_GROUPS)
+    ledger_b = _newest_groups(observe.ledger_rows(t.source, t.feed, pb), RECENT_GROUPS)
 
     def pack(name: str, df: DataFrame) -> DataFrame:
         return df.select(
@@ -538,7 +543,7 @@ def pending_changes_by_type(spark: SparkSession, tables_dir: str) -> DataFrame:
     )
     pos = positions(t.batches)
     return (
-        counts.join(F.broadcast(pos), F.col(COMMIT_VERSION) > F.col("position"))
+        counts.join(F.broadcast(pos), F.col("position").isNull() | (F.col(COMMIT_VERSION) > F.col("position")))
         .groupBy("consumer", "change")
         .agg(
             F.sum("n").cast("bigint").alias("pending_events"),

@@ -286,7 +286,8 @@ def restore_and_catch_up(spark: SparkSession, tables_dir: str, root: str | None
     written = spark.read.schema(FEED_SCHEMA).parquet(feed_ext)
     restored = live.unionByName(written.select(*ORDER_COLUMNS))
     table_path = publish_table(restored, work, "source_orders")
-    version = written.agg(F.max(COMMIT_VERSION).alias("v")).first()["v"]
+    # With nothing to restore, the baseline is the newest version there is.
+    version = written.select(COMMIT_VERSION).union(top).agg(F.max(COMMIT_VERSION).alias("v")).first()["v"]
     baseline = spark.read.parquet(table_path).agg(F.count("*").alias("seed_rows")).select(
         F.lit(version).cast("bigint").alias("baseline_version"),
         "seed_rows",

@@ -109,7 +109,7 @@ def validate_change_feed(spark: SparkSession, tables_dir: str, work_dir: str | N
         .partitionBy("reason")
         .parquet(path)
     )
-    side = spark.read.parquet(path).where(F.col("reason").isNotNull())
+    side = spark.read.schema(checked.schema).parquet(path).where(F.col("reason").isNotNull())
     return side.select(*FEED_COLUMNS, "reason")
 
 

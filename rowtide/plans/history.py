@@ -169,34 +169,39 @@ def round_history(spark: SparkSession, tables_dir: str) -> DataFrame:
 def version_as_of_time(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Per reset marker: the newest commit version at or before its reset time.
 
-    An as-of lookup done with day buckets instead of pairing every commit
-    with every marker: commits are reduced to one row per version, then to
-    the newest commit per UTC day.  A marker takes the best of (a) the newest
-    commit of any earlier day, a join of markers with per-day rows, and (b)
-    commits of its own day up to its reset time, an equi-join on the day.
+    An as-of lookup by day: the newest version of every earlier day comes from
+    a running maximum over days, in which the markers' own days take part; that
+    of the marker's day comes from its rows up to the reset time.
     """
     t = Tables(spark, tables_dir)
-    commits = (
-        t.feed.groupBy(COMMIT_VERSION)
-        .agg(F.max(COMMIT_TIMESTAMP).alias("_ts"))
-        .withColumn("_day", utc_day("_ts"))
-    )
     markers = t.markers.select("marker_id", "reset_at", "baseline_version").distinct()
-    probes = markers.select("marker_id", "reset_at", utc_day("reset_at").alias("_mday"))
-
-    per_day = commits.groupBy("_day").agg(F.max(F.struct(COMMIT_VERSION, "_ts")).alias("_c"))
-    earlier = probes.join(per_day, F.col("_day") < F.col("_mday")).select("marker_id", "_c")
-    same_day = commits.join(F.broadcast(probes), F.col("_day") == F.col("_mday")).where(
-        F.col("_ts") <= F.col("reset_at")
-    ).select("marker_id", F.struct(COMMIT_VERSION, "_ts").alias("_c"))
-    newest = earlier.unionByName(same_day).groupBy("marker_id").agg(F.max("_c").alias("_c"))
-
-    return markers.join(newest, "marker_id", "left").select(
-        "marker_id",
-        "reset_at",
-        "baseline_version",
-        F.col(f"_c.{COMMIT_VERSION}").alias("version"),
-        F.col("_c._ts").alias("commit_timestamp"),
+    probes = markers.select("marker_id", "reset_at", utc_day("reset_at").alias("_day"))
+    rows = t.feed.select(COMMIT_VERSION, COMMIT_TIMESTAMP, utc_day(COMMIT_TIMESTAMP).alias("_day"))
+
+    days = rows.groupBy("_day").agg(F.max(COMMIT_VERSION).alias("_v"))
+    days = days.union(probes.select("_day", F.lit(None).cast("bigint"))).groupBy("_day").agg(F.max("_v").alias("_v"))
+    before = Window.orderBy("_day").rowsBetween(Window.unboundedPreceding, -1)  # one row for each day
+    days = days.select("_day", F.max("_v").over(before).alias("_before"))
+    same_day = (
+        rows.join(probes, "_day")
+        .where(F.col(COMMIT_TIMESTAMP) <= F.col("reset_at"))
+        .groupBy("marker_id", "reset_at")
+        .agg(F.max(COMMIT_VERSION).alias("_same"))
+    )
+    newest = (
+        probes.join(days, "_day")
+        .join(same_day, ["marker_id", "reset_at"], "left")
+        .select("marker_id", "reset_at", F.greatest("_before", "_same").alias("version"))
+    )
+    times = (
+        t.feed.join(newest.select(F.col("version").alias(COMMIT_VERSION)).distinct(), COMMIT_VERSION, "left_semi")
+        .groupBy(F.col(COMMIT_VERSION).alias("version"))
+        .agg(F.max(COMMIT_TIMESTAMP).alias("commit_timestamp"))
+    )
+    return (
+        markers.join(newest, ["marker_id", "reset_at"], "left")
+        .join(times, "version", "left")
+        .select("marker_id", "reset_at", "baseline_version", "version", "commit_timestamp")
     )
 
 

@@ -6,7 +6,7 @@ import os
 import tempfile
 import uuid
 
-from pyspark.sql import SparkSession
+from pyspark.sql import DataFrame, SparkSession
 
 
 def shared_root(spark: SparkSession) -> str:
@@ -48,6 +48,13 @@ def new_run_folder(spark: SparkSession, job: str) -> str:
     return os.path.join(shared_root(spark), "rowtide", job, uuid.uuid4().hex)
 
 
+def written_once(df: DataFrame, job: str) -> DataFrame:
+    """``df`` written to the shared folder and read back, so that every use sees the same rows."""
+    path = os.path.join(new_run_folder(df.sparkSession, job), "rows")
+    df.write.parquet(path)
+    return df.sparkSession.read.schema(df.schema).parquet(path)
+
+
 def local_session(app: str = "rowtide", cores: str = "*", shuffle_partitions: int = 8) -> SparkSession:
     """A local-mode session configured like the cluster: AQE on, UI off."""
     return (
