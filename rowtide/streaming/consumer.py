@@ -13,17 +13,19 @@ A consumer has its own folder and runs two chained ``availableNow`` queries:
    and a tombstone per key) and writes the state, the target, the quarantined
    rows and a run-log row.
 
-The state is one Parquet table partitioned by a hash bucket of the parent
-key, holding every key's winning row and a live flag (tombstones included).
-A micro-batch reads only the buckets its keys fall in and replaces only those
-(Spark's dynamic partition overwrite), so the write cost follows the change,
-not the table.  Every touched bucket keeps at least the touched keys'
-tombstones, so a bucket whose keys were all deleted is still replaced.  The
-target table is the state's live rows in the target's columns: tombstones
-are filtered by a predicate that reaches the Parquet scan.  A replayed
-micro-batch (``foreachBatch`` is at-least-once) merges the same events
-again, which changes nothing because the merge is idempotent; a reader sees
-each key either before or after a batch.
+The state is kept in hash buckets of the parent key and holds every key's
+winning row and a live flag (tombstones included).  A micro-batch reads only
+the buckets its keys fall in and writes new copies of those to a folder of its
+own, so the write cost follows the change, not the table, and a stop at any
+moment leaves the earlier copies whole.  Readers take each bucket's newest
+complete copy; a replayed micro-batch (``foreachBatch`` is at-least-once) reads
+only the copies of earlier batches and writes its own folder again.  A folder
+whose buckets all have newer copies may be removed.  The target table is the
+state's live rows in the target's columns: tombstones are filtered by a
+predicate that reaches the Parquet scan.
+
+If state is lost, ``rebuild_state`` derives it from the ledger alone, and the
+consumer goes on from its checkpoint.
 
 Each query keeps its own checkpoint, so a consumer resumes where it stopped,
 a rerun with no new events changes nothing, and consumers never affect each
@@ -56,7 +58,7 @@ from rowtide.operators.views import drop_preimages, enrich_with_tax, fan_out_cha
 from rowtide.sources.feed import path_exists
 from rowtide.sources.tables import FEED_COLUMNS, FEED_SCHEMA
 from rowtide.streaming import folders
-from rowtide.streaming.feed_stream import append_ledger, read_change_stream, read_ledger_stream
+from rowtide.streaming.feed_stream import append_ledger, read_change_stream, read_ledger, read_ledger_stream
 
 RUN_LOG_SCHEMA = T.StructType(
     [
@@ -74,9 +76,9 @@ SNAPSHOT_META_SCHEMA = T.StructType(
 QUARANTINE_SCHEMA = T.StructType(FEED_SCHEMA.fields + [T.StructField("reason", T.StringType())])
 
 
-# Hash buckets of consumer state; a micro-batch rewrites only the buckets it
-# touches.  Size it so a bucket holds on the order of 1 GB of state: 64 suits
-# a few GB, a table of billions of keys wants thousands.
+# Hash buckets of consumer state: one for so many rows of the first snapshot,
+# and a least number for tables that start small.
+ROWS_PER_BUCKET = 4_000_000
 STATE_BUCKETS = 64
 BUCKET = "_bucket"
 
@@ -102,6 +104,15 @@ def bucket_of(keys: Sequence[str], buckets: int) -> F.Column:
     return F.pmod(F.xxhash64(*[F.col(k) for k in keys]), F.lit(buckets)).cast("int")
 
 
+def _known() -> F.Column:
+    return F.coalesce(F.col(CHANGE_TYPE).isin(*KNOWN_CHANGE_TYPES), F.lit(False))
+
+
+def _valid() -> F.Column:
+    """Whether a ledger row can be applied: it has a key and a known change type."""
+    return F.col("order_id").isNotNull() & _known()
+
+
 def _enriched_view(events: DataFrame) -> DataFrame:
     return enrich_with_tax(events)
 
@@ -135,7 +146,7 @@ class Consumer:
         spark: SparkSession,
         root: str,
         spec: ConsumerSpec,
-        buckets: int = STATE_BUCKETS,
+        buckets: int | None = None,
         max_files_per_trigger: int | None = None,
     ):
         self.spark = spark
@@ -143,6 +154,7 @@ class Consumer:
         self.spec = spec
         self.buckets = buckets
         self.max_files_per_trigger = max_files_per_trigger
+        self._feed_events = 0
 
     # Layout -------------------------------------------------------------
     def _p(self, *parts: str) -> str:
@@ -154,7 +166,10 @@ class Consumer:
 
     @property
     def state_root(self) -> str:
-        return self._p("state")
+        return self._state_folder(folders.newest_generation(self.spark, self.root, "state"))
+
+    def _state_folder(self, generation: int) -> str:
+        return self._p(f"state-{generation:06d}")
 
     @property
     def runlog_root(self) -> str:
@@ -176,7 +191,9 @@ class Consumer:
         if self.has_snapshot():
             return self.snapshot_version()
         snapshot.select(*FEED_COLUMNS).write.mode("overwrite").parquet(self._p("snapshot"))
-        self.spark.createDataFrame([(int(version), int(self.buckets))], SNAPSHOT_META_SCHEMA).write.mode(
+        rows = self.spark.read.schema(FEED_SCHEMA).parquet(self._p("snapshot")).count()
+        buckets = self.buckets or max(STATE_BUCKETS, rows // ROWS_PER_BUCKET)
+        self.spark.createDataFrame([(int(version), int(buckets))], SNAPSHOT_META_SCHEMA).write.mode(
             "overwrite"
         ).parquet(meta)
         return int(version)
@@ -212,15 +229,13 @@ class Consumer:
     # Apply ----------------------------------------------------------------
     def apply_batch(self, batch: DataFrame, batch_id: int) -> None:
         """Fold one ledger micro-batch into the consumer's state and target."""
-        spec = self.spec
         # Not cached: the batch is a fixed set of immutable ledger files, and
         # re-reading them column by column is cheaper than caching a large batch.
         batch = batch.select(*FEED_COLUMNS)
         ct = F.col(CHANGE_TYPE)
-        known = F.coalesce(ct.isin(*KNOWN_CHANGE_TYPES), F.lit(False))
-        valid = F.col("order_id").isNotNull() & known
+        known, valid = _known(), _valid()
         applied = valid & (ct != UPDATE_PREIMAGE)
-        bucket = bucket_of(spec.bucket_keys, self.buckets)
+        bucket = bucket_of(self.spec.bucket_keys, self.buckets)
 
         # One pass gives the run-log counts, whether anything is quarantined,
         # and the state buckets this batch touches (at most ``buckets`` ints).
@@ -242,8 +257,7 @@ class Consumer:
                 batch.where(~valid).withColumn("reason", reason), self.quarantine_root, batch_id
             )
         if summary["touched"]:
-            events = spec.view(drop_preimages(batch.where(valid))).withColumn(BUCKET, bucket)
-            self._merge_buckets(events, list(summary["touched"]))
+            self._merge_buckets(self._events(batch), list(summary["touched"]), batch_id)
 
         log = self.spark.createDataFrame(
             [
@@ -259,32 +273,53 @@ class Consumer:
             RUN_LOG_SCHEMA,
         )
         folders.write_batch(log, self.runlog_root, batch_id)
+        self._feed_events += int(summary["feed_events"])
+
+    def _events(self, ledger: DataFrame) -> DataFrame:
+        """The change view of valid ledger rows, with the state bucket of each."""
+        view = self.spec.view(drop_preimages(ledger.where(_valid())))
+        return view.withColumn(BUCKET, bucket_of(self.spec.bucket_keys, self.buckets))
 
-    def _merge_buckets(self, events: DataFrame, touched: list[int]) -> None:
-        spec = self.spec
+    def _merge_buckets(self, events: DataFrame, touched: list[int], batch_id: int) -> None:
+        spec, root = self.spec, self.state_root
         keys = (BUCKET, *spec.keys)
         schema = latest_per_key(events, keys, COMMIT_VERSION, spec.tie_break).schema
         batch = events.select(*[c for c in schema.names if c != "_live"])
-        if path_exists(self.spark, self.state_root):
-            prev = (
-                self.spark.read.schema(schema)
-                .parquet(self.state_root)
-                .where(F.col(BUCKET).isin(touched))
-            )
+        copies = folders.newest_buckets(self.spark, root, BUCKET, below=batch_id)
+        paths = [copies[b] for b in touched if b in copies]
+        if paths:
+            prev = self.spark.read.schema(schema).option("basePath", root).parquet(*paths).select(*schema.names)
             merged = merge_changes(prev, batch, keys, COMMIT_VERSION, spec.tie_break)
         else:
             merged = latest_per_key(batch, keys, COMMIT_VERSION, spec.tie_break).select(*schema.names)
-        _replace_buckets(merged, self.state_root)
+        folders.write_buckets(merged, root, batch_id, BUCKET, len(touched))
+
+    def rebuild_state(self) -> None:
+        """Derive lost or damaged state from the ledger, tombstones included.
+
+        The new state gets a folder of its own, which later batches build on.
+        Ledger rows that are not applied yet may be in it already; applying
+        them again changes nothing.
+        """
+        self._load_meta()
+        events = self._events(read_ledger(self.spark, self.ledger_path).select(*FEED_COLUMNS))
+        state = latest_per_key(events, (BUCKET, *self.spec.keys), COMMIT_VERSION, self.spec.tie_break)
+        n = events.select(BUCKET).distinct().count()
+        if n:
+            root = self._state_folder(folders.newest_generation(self.spark, self.root, "state") + 1)
+            folders.write_buckets(state, root, 0, BUCKET, n)
+
+    def _load_meta(self) -> None:
+        meta = self._meta()
+        self._snapshot_version = int(meta["snapshot_version"])
+        # The bucket count is fixed when the consumer is created.
+        self.buckets = int(meta["state_buckets"] or self.buckets or STATE_BUCKETS)
 
     def apply(self) -> None:
         """Stream the ledger through ``apply_batch`` until it is drained."""
         if not path_exists(self.spark, self.ledger_path):
             return
-        meta = self._meta()
-        self._snapshot_version = int(meta["snapshot_version"])
-        # The bucket count is fixed when the consumer is created.
-        if meta["state_buckets"] is not None:
-            self.buckets = int(meta["state_buckets"])
+        self._load_meta()
         q = (
             read_ledger_stream(self.spark, self.ledger_path, max_files_per_trigger=self.max_files_per_trigger)
             .writeStream.foreachBatch(self.apply_batch)
@@ -305,29 +340,30 @@ class Consumer:
         return self.catch_up(feed_paths)
 
     def catch_up(self, feed_paths: Sequence[str]) -> int:
-        """Ingest and apply unread events; the number of feed rows this run applied."""
-        done = set(folders.complete_batches(self.spark, self.runlog_root))
+        """Ingest and apply unread events; the number of feed rows this run applied.
+
+        A batch that an earlier run began but did not commit is applied, and
+        counted, by this one.
+        """
+        self._feed_events = 0
         self.ingest(feed_paths)
         self.apply()
-        new = [b for b in folders.complete_batches(self.spark, self.runlog_root) if b not in done]
-        if not new:
-            return 0
-        logs = self.run_log().where(F.col("batch_id").isin(new))
-        return int(logs.agg(F.coalesce(F.sum("feed_events"), F.lit(0))).first()[0])
+        return self._feed_events
 
     def target(self) -> DataFrame:
         """The consumer's target: live rows of its state (empty before the first batch)."""
-        schema = self._target_schema()
-        if not path_exists(self.spark, self.state_root):
+        schema, state = self._target_schema(), self.state()
+        if state is None:
             return self.spark.createDataFrame([], schema)
-        state = self.spark.read.parquet(self.state_root)
         return state.where(F.col("_live")).select(*schema.names)
 
     def state(self) -> DataFrame | None:
         """The consumer's state with last version and tombstone per key, if any."""
-        if not path_exists(self.spark, self.state_root):
+        root = self.state_root
+        copies = folders.newest_buckets(self.spark, root, BUCKET)
+        if not copies:
             return None
-        return self.spark.read.parquet(self.state_root)
+        return self.spark.read.option("basePath", root).parquet(*copies.values()).drop("batch")
 
     def run_log(self) -> DataFrame:
         """One row per applied micro-batch: events, upserts, deletes, highest version."""
@@ -358,18 +394,3 @@ class Consumer:
             "line_amount": money,
         }
         return T.StructType([T.StructField(c, types[c]) for c in self.spec.target_columns])
-
-
-def _replace_buckets(df: DataFrame, path: str) -> None:
-    """Replace exactly the buckets present in ``df`` (dynamic partition overwrite).
-
-    Rows are clustered by bucket first, so each bucket is written by one
-    task as one file.
-    """
-    (
-        df.repartition(F.col(BUCKET))
-        .write.mode("overwrite")
-        .option("partitionOverwriteMode", "dynamic")
-        .partitionBy(BUCKET)
-        .parquet(path)
-    )

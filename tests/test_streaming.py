@@ -6,9 +6,12 @@ Orders come from the deterministic seed; all rows are built by the tests.
 
 from __future__ import annotations
 
+import glob
 import os
+import shutil
 from decimal import Decimal
 
+import pytest
 from pyspark.sql import functions as F
 
 from rowtide.functions.changes import COMMIT_TIMESTAMP, COMMIT_VERSION
@@ -150,8 +153,8 @@ def test_restart_after_failure_inside_batch(spark, work):
         failed = True
     assert failed
     again = Consumer(spark, root, ORDER_LINES)
-    again.catch_up([feed_dir])
-    again.catch_up([feed_dir])
+    assert again.catch_up([feed_dir]) == 5
+    assert again.catch_up([feed_dir]) == 0
 
     feed = spark.read.schema(FEED_SCHEMA).parquet(feed_dir)
     live = apply_changes(order_events(table, feed)).collect()
@@ -205,3 +208,60 @@ def test_bucket_count_is_fixed_when_the_consumer_is_created(spark, work):
     buckets = {r["_bucket"] for r in later.state().select("_bucket").distinct().collect()}
     assert buckets <= set(range(4))
     assert later.target().count() == 39
+
+
+class _Stopped(Consumer):
+    """A consumer that stops ``when`` a batch's state is being written."""
+
+    when = ""
+
+    def _merge_buckets(self, events, touched, batch_id):
+        if self.when == "before":
+            raise RuntimeError("stopped before the write")
+        super()._merge_buckets(events, touched, batch_id)
+        if self.when == "during":  # some buckets are in place, and the batch is not marked complete
+            for done in glob.glob(os.path.join(self.state_root, f"batch={batch_id:012d}_of_*", "*SUCCESS*")):
+                os.remove(done)
+        raise RuntimeError("stopped after the write")
+
+
+@pytest.mark.parametrize("when", ["before", "during", "after"])
+def test_state_survives_a_stop_during_its_write(spark, work, when):
+    table = seed_orders(spark, 20)
+    feed_dir, root = os.path.join(work, "feed"), os.path.join(work, "a")
+    spark.createDataFrame([], FEED_SCHEMA).write.parquet(feed_dir)
+    Consumer(spark, root, ENRICHED_ORDERS, buckets=3).sync([feed_dir], _snapshot(table), 0)
+    _append(feed_dir, _dirty_changes(spark, 4), 4)
+    stopped = _Stopped(spark, root, ENRICHED_ORDERS)
+    stopped.when = when
+    with pytest.raises(Exception):
+        stopped.catch_up([feed_dir])
+    if when != "after":
+        assert Consumer(spark, root, ENRICHED_ORDERS).target().count() == 20
+    again = Consumer(spark, root, ENRICHED_ORDERS)
+    assert again.catch_up([feed_dir]) == 5
+    assert sorted(tuple(r) for r in again.target().collect()) == _expected_enriched(spark, table, feed_dir)
+
+
+def test_lost_state_is_noticed_and_rebuilt_from_the_ledger(spark, work):
+    table = seed_orders(spark, 20)
+    feed_dir, root = os.path.join(work, "feed"), os.path.join(work, "a")
+    spark.createDataFrame([], FEED_SCHEMA).write.parquet(feed_dir)
+    a = Consumer(spark, root, ENRICHED_ORDERS, buckets=3)
+    a.sync([feed_dir], _snapshot(table), 0)
+    _append(feed_dir, _dirty_changes(spark, 4), 4)
+    a.catch_up([feed_dir])
+    lost = glob.glob(os.path.join(a.state_root, "batch=*", "_bucket=1"))[0]
+    shutil.rmtree(lost)
+    with pytest.raises(FileNotFoundError):
+        a.target()
+
+    a.rebuild_state()
+    assert sorted(tuple(r) for r in a.target().collect()) == _expected_enriched(spark, table, feed_dir)
+    # Order 14 is deleted at version 4; an insert of version 3 that arrives late doesn't revive it.
+    late = table.where("order_id = 14").withColumn("_change_type", F.lit("insert"))
+    _append(feed_dir, late, 3)
+    _append(feed_dir, _dirty_changes(spark, 6), 6)
+    assert Consumer(spark, root, ENRICHED_ORDERS).catch_up([feed_dir]) == 6
+    assert a.target().where("order_id = 14").count() == 0
+    assert sorted(tuple(r) for r in a.target().collect()) == _expected_enriched(spark, table, feed_dir)
