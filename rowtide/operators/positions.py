@@ -13,9 +13,13 @@ predicate.
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame
+from collections.abc import Callable, Sequence
+
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
+from rowtide.functions.changes import COMMIT_VERSION
+
 ENRICHED_ORDERS = "enriched_orders"
 ORDER_LINES = "order_lines"
 
@@ -25,6 +29,37 @@ def positions(batches: DataFrame) -> DataFrame:
     return batches.groupBy("consumer").agg(F.max("end_version").alias("position"))
 
 
+#: Stands for the position of a consumer that has committed nothing: every version is above it.
+NOTHING_READ = -1
+
+
+def measured_at(
+    events: DataFrame,
+    at: Sequence[int],
+    read: bool,
+    measures: dict[str, tuple[Column, Callable[[str], Column]]],
+    by: Sequence[str] = (),
+    version: str = COMMIT_VERSION,
+) -> DataFrame:
+    """Measures of the events up to each position (``read``), or of those above it.
+
+    ``measures`` gives each name an aggregate and the function that combines
+    its parts.  Events are summarised between neighbouring positions first, in
+    one pass; only those few rows then go to every position that they concern.
+    A position without such events has no row.
+    """
+    found = F.array(*(F.lit(p) for p in sorted(set(at)))).cast("array<bigint>")
+    v = F.col(version)
+    edge = F.array_min(F.filter(found, lambda p: p >= v)) if read else F.array_max(F.filter(found, lambda p: p < v))
+    between = events.groupBy(edge.alias("_edge"), *by).agg(*(m.alias(n) for n, (m, _) in measures.items()))
+    concerned = F.filter(found, lambda p: p >= F.col("_edge") if read else p <= F.col("_edge"))
+    return (
+        between.select(F.explode(concerned).alias("position"), *by, *measures)
+        .groupBy("position", *by)
+        .agg(*(combine(n).alias(n) for n, (_, combine) in measures.items()))
+    )
+
+
 def position_of(batches: DataFrame, consumer: str) -> int | None:
     """A consumer's committed position as a scalar (None when it has none)."""
     row = (

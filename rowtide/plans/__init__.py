@@ -13,7 +13,7 @@ from collections.abc import Callable
 
 from pyspark.sql import DataFrame, SparkSession
 
-from rowtide.plans import console, consumers, feed, history, mutations, state
+from rowtide.plans import console, consumers, feed, history, mutations, state, targets
 
 Job = Callable[[SparkSession, str], DataFrame]
 
@@ -31,6 +31,7 @@ JOBS: dict[str, Job] = {
     "snapshot_as_inserts": feed.snapshot_as_inserts,
     "ensure_table": feed.ensure_table,
     "dedupe_change_feed": feed.dedupe_change_feed,
+    "cluster_feed_by_version": feed.cluster_feed_by_version,
     "validate_change_feed": feed.validate_change_feed,
     # Keyed state.
     "apply_changes": state.current_orders,
@@ -75,6 +76,9 @@ JOBS: dict[str, Job] = {
     "pending_changes_by_type": console.pending_changes_by_type,
     "delete_propagation": console.delete_propagation,
     "batch_commit_latency": console.batch_commit_latency,
+    "orphan_lines": targets.orphan_lines,
+    "repair_line_target": targets.repair_line_target,
+    "target_history": targets.target_history,
     # Requests and mutations.
     "normalize_key_lists": mutations.normalize_key_lists,
     "delete_request_audit": mutations.delete_request_audit,

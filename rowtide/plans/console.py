@@ -29,8 +29,10 @@ from rowtide.operators import observe
 from rowtide.operators.apply import LATEST, is_live, orders_states_at
 from rowtide.operators.positions import (
     ENRICHED_ORDERS,
+    NOTHING_READ,
     ORDER_LINES,
     baseline_version_of,
+    measured_at,
     position_of,
     positions,
     positions_of,
@@ -52,6 +54,11 @@ def _positions(t: Tables) -> tuple[int | None, int | None]:
     return found[ENRICHED_ORDERS], found[ORDER_LINES]
 
 
+def _committed(pos: DataFrame) -> list[int]:
+    """Distinct positions of a table with one row per consumer."""
+    return [r.position for r in pos.where("position IS NOT NULL").select("position").distinct().collect()]
+
+
 def table_counts(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Rows in the source and both targets, and events in both consumer ledgers."""
     t = Tables(spark, tables_dir)
@@ -109,15 +116,11 @@ def consumer_lag(spark: SparkSession, tables_dir: str) -> DataFrame:
     """
     t = Tables(spark, tables_dir)
     base = baseline_version_of(t.markers)
-    counts = observe.per_version(t.feed.where(F.col(COMMIT_VERSION) > F.lit(base)), n=F.count("*"))
-    total = counts.agg(F.coalesce(F.sum("n"), F.lit(0)).alias("_source"))
+    current = t.feed.where(F.col(COMMIT_VERSION) > F.lit(base))
+    total = current.agg(F.count("*").alias("_source"))
     pos = positions(t.batches)
-    per = (
-        counts.join(F.broadcast(pos), F.col(COMMIT_VERSION) <= F.col("position"))
-        .groupBy("consumer")
-        .agg(F.sum("n").alias("_read"))
-    )
-    read = pos.join(per, "consumer", "left").select(
+    per = measured_at(current, _committed(pos), True, {"_read": (F.count("*"), F.sum)})
+    read = pos.join(per, "position", "left").select(
         "consumer",
         "position",
         F.coalesce(F.col("_read"), F.lit(0)).cast("bigint").alias("round_events"),
@@ -141,19 +144,14 @@ def consumer_expiry_risk(
     """Per consumer: unread events, and how many of them retention would expire."""
     t = Tables(spark, tables_dir)
     cutoff = minus_days(utc_instant(as_of), days)
-    counts = observe.per_version(
-        t.feed,
-        n=F.count("*"),
-        old=F.count_if(F.col(COMMIT_TIMESTAMP) < cutoff),
-    )
     pos = positions(t.batches)
-    unread = F.col(COMMIT_VERSION) > F.col("position")
-    per = (
-        counts.join(F.broadcast(pos), unread)
-        .groupBy("consumer")
-        .agg(F.sum("n").alias("_n"), F.sum("old").alias("_old"))
+    per = measured_at(
+        t.feed,
+        _committed(pos),
+        False,
+        {"_n": (F.count("*"), F.sum), "_old": (F.count_if(F.col(COMMIT_TIMESTAMP) < cutoff), F.sum)},
     )
-    out = pos.join(per, "consumer", "left").select(
+    out = pos.join(per, "position", "left").select(
         "consumer",
         "position",
         F.coalesce(F.col("_n"), F.lit(0)).cast("bigint").alias("unread_events"),
@@ -165,8 +163,7 @@ def consumer_expiry_risk(
 def consumer_freshness(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Per consumer: versions and seconds behind the feed, commit time, running flag."""
     t = Tables(spark, tables_dir)
-    commits = observe.per_version(t.feed, ts=F.max(COMMIT_TIMESTAMP))
-    top = commits.agg(F.max(COMMIT_VERSION).alias("_vmax"), F.max("ts").alias("_tmax"))
+    top = t.feed.agg(F.max(COMMIT_VERSION).alias("_vmax"), F.max(COMMIT_TIMESTAMP).alias("_tmax"))
     b = t.batches
     per_consumer = b.groupBy("consumer").agg(
         F.max("end_version").alias("position"),
@@ -178,15 +175,10 @@ def consumer_freshness(spark: SparkSession, tables_dir: str) -> DataFrame:
         .groupBy("consumer")
         .agg(F.max("committed_at").alias("committed_at"))
     )
-    data_time = (
-        commits.join(
-            F.broadcast(per_consumer.select("consumer", "position")),
-            F.col(COMMIT_VERSION) <= F.col("position"),
-        )
-        .groupBy("consumer")
-        .agg(F.max("ts").alias("data_time"))
+    data_time = measured_at(
+        t.feed, _committed(per_consumer), True, {"data_time": (F.max(COMMIT_TIMESTAMP), F.max)}
     )
-    out = per_consumer.join(committed, "consumer", "left").join(data_time, "consumer", "left").crossJoin(top)
+    out = per_consumer.join(committed, "consumer", "left").join(data_time, "position", "left").crossJoin(top)
     return out.select(
         "consumer",
         "position",
@@ -534,21 +526,19 @@ def pending_changes_by_type(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Per consumer and change type: feed events above its position, and the oldest one.
 
     Shows what kind of work a consumer still has to do, deletes in
-    particular.  Feed rows are reduced to one row per version and type before
-    they meet the per-consumer positions.
+    particular.  Everything is pending for a consumer that has committed nothing.
     """
     t = Tables(spark, tables_dir)
-    counts = t.feed.groupBy(COMMIT_VERSION, F.col(CHANGE_TYPE).alias("change")).agg(
-        F.count("*").alias("n")
+    pos = positions(t.batches).withColumn("position", F.coalesce("position", F.lit(NOTHING_READ).cast("bigint")))
+    pending = measured_at(
+        t.feed.withColumnRenamed(CHANGE_TYPE, "change"),
+        _committed(pos),
+        False,
+        {"pending_events": (F.count("*"), F.sum), "oldest_pending_version": (F.min(COMMIT_VERSION), F.min)},
+        ["change"],
     )
-    pos = positions(t.batches)
-    return (
-        counts.join(F.broadcast(pos), F.col("position").isNull() | (F.col(COMMIT_VERSION) > F.col("position")))
-        .groupBy("consumer", "change")
-        .agg(
-            F.sum("n").cast("bigint").alias("pending_events"),
-            F.min(COMMIT_VERSION).alias("oldest_pending_version"),
-        )
+    return pos.join(pending, "position").select(
+        "consumer", "change", F.col("pending_events").cast("bigint").alias("pending_events"), "oldest_pending_version"
     )
 
 
@@ -565,20 +555,15 @@ def delete_propagation(spark: SparkSession, tables_dir: str) -> DataFrame:
         .where(F.col("s").isNotNull() & ~is_live("s"))
         .select(F.col(f"s.{COMMIT_VERSION}").alias("deleted_version"))
     )
-    per_version = deleted.groupBy("deleted_version").agg(F.count("*").alias("n"))
-    pos = positions(t.batches)
-    applied = F.col("deleted_version") <= F.col("position")
-    per = (
-        per_version.join(F.broadcast(pos), F.lit(True))
-        .groupBy("consumer")
-        .agg(
-            F.sum(F.when(applied, F.col("n")).otherwise(0)).alias("_done"),
-            F.sum(F.when(~applied | F.col("position").isNull(), F.col("n")).otherwise(0)).alias("_todo"),
-            F.min(F.when(~applied | F.col("position").isNull(), F.col("deleted_version"))).alias("_oldest"),
-        )
+    pos = positions(t.batches).withColumn("position", F.coalesce("position", F.lit(NOTHING_READ).cast("bigint")))
+    at = _committed(pos)
+    done = measured_at(deleted, at, True, {"_done": (F.count("*"), F.sum)}, version="deleted_version")
+    oldest = (F.min("deleted_version"), F.min)
+    todo = measured_at(
+        deleted, at, False, {"_todo": (F.count("*"), F.sum), "_oldest": oldest}, version="deleted_version"
     )
     zero = F.lit(0).cast("bigint")
-    return pos.join(per, "consumer", "left").select(
+    return pos.join(done, "position", "left").join(todo, "position", "left").select(
         "consumer",
         (F.coalesce(F.col("_done"), zero) + F.coalesce(F.col("_todo"), zero)).cast("bigint").alias("deleted_orders"),
         F.coalesce(F.col("_done"), zero).cast("bigint").alias("propagated"),

@@ -33,10 +33,10 @@ from rowtide.operators.apply import (
 from rowtide.operators.positions import position_of, positions_of
 from rowtide.operators.ranges import tag_with_ranges
 from rowtide.operators.views import drop_preimages, enrich_with_tax
-from rowtide.plans.mutations import current_table, publish_table, restore_rows, write_change_rows
+from rowtide.plans.mutations import current_table, living_feed, publish_table, restore_rows, write_change_rows
 from rowtide.session import new_run_folder
 from rowtide.sources.feed import snapshot_as_inserts
-from rowtide.sources.tables import FEED_COLUMNS, FEED_SCHEMA, ORDER_COLUMNS, PAYLOAD_COLUMNS, Tables
+from rowtide.sources.tables import FEED_COLUMNS, ORDER_COLUMNS, PAYLOAD_COLUMNS, Tables
 from rowtide.streaming import folders
 from rowtide.streaming.consumer import CONSUMERS, ENRICHED_ORDERS, ORDER_LINES, Consumer
 from rowtide.streaming.feed_stream import (
@@ -267,11 +267,12 @@ def restore_and_catch_up(spark: SparkSession, tables_dir: str, root: str | None
     Archived orders that are not live are re-inserted at the next version;
     the insert events are appended to the feed before the restored table is
     published; the single baseline row is replaced; then both consumers catch
-    up over the extended feed.  Ledgers, history and checkpoints survive.
+    up over the extended feed.  Ledgers, history and checkpoints survive.  Run
+    again with the same ``root``, the job goes on from what it left there.
     """
     t = Tables(spark, tables_dir)
     work = _root(spark, "restore_and_catch_up", root)
-    top = t.feed.agg(F.max(COMMIT_VERSION).alias("_top"))
+    top = living_feed(t, work).agg(F.max(COMMIT_VERSION).alias("_top"))
     live = current_table(spark, t, work)
     inserts = (
         restore_rows(t, live)
@@ -282,8 +283,8 @@ def restore_and_catch_up(spark: SparkSession, tables_dir: str, root: str | None
             (F.coalesce(F.col("_top"), F.lit(0)) + 1).cast("bigint").alias(COMMIT_VERSION),
         )
     )
-    feed_ext = write_change_rows(inserts, work)
-    written = spark.read.schema(FEED_SCHEMA).parquet(feed_ext)
+    written = spark.read.parquet(publish_table(inserts, work, "commits"))
+    feed_ext = write_change_rows(written, work)
     restored = live.unionByName(written.select(*ORDER_COLUMNS))
     table_path = publish_table(restored, work, "source_orders")
     # With nothing to restore, the baseline is the newest version there is.

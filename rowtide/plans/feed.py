@@ -13,13 +13,14 @@ from decimal import Decimal
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
+from pyspark.sql import types as T
 
 from rowtide.functions.changes import COMMIT_VERSION
 from rowtide.functions.times import utc_instant
 from rowtide.operators import audit, views
 from rowtide.session import new_run_folder
 from rowtide.sources import feed as feed_source
-from rowtide.sources.tables import FEED_COLUMNS, ORDERS_SCHEMA, Tables, table_path
+from rowtide.sources.tables import FEED_COLUMNS, FEED_SCHEMA, ORDERS_SCHEMA, Tables, table_path
 
 SINCE_VERSION = 30000000
 RETENTION_AS_OF = "2026-12-31 00:00:00"
@@ -116,3 +117,35 @@ def validate_change_feed(spark: SparkSession, tables_dir: str, work_dir: str | N
 def checked_feed(spark: SparkSession, path: str) -> DataFrame:
     """The rows a validation run passed on, from its checked-feed table."""
     return spark.read.parquet(path).where(F.col("reason").isNull()).select(*FEED_COLUMNS)
+
+
+#: Versions whose feed rows are stored together.
+VERSION_GROUP = 1 << 20
+
+
+def cluster_feed_by_version(spark: SparkSession, tables_dir: str, work_dir: str | None = None) -> DataFrame:
+    """Rewrite the feed in groups of versions; rows and version range of each group.
+
+    Late rows go to the group of their version, and no file holds two groups, so
+    ``clustered_changes_since`` opens only those that can have newer versions.
+    """
+    path = os.path.join(work_dir or new_run_folder(spark, "cluster_feed_by_version"), "order_changes")
+    group = F.floor(F.col(COMMIT_VERSION) / VERSION_GROUP)
+    grouped = Tables(spark, tables_dir).feed.withColumn("version_group", group)
+    grouped.hint("rebalance", "version_group").write.mode("overwrite").partitionBy("version_group").parquet(path)
+    return (
+        clustered_changes_since(spark, path)
+        .groupBy(F.col("version_group").cast("bigint").alias("version_group"))
+        .agg(
+            F.count("*").alias("events"),
+            F.min(COMMIT_VERSION).alias("first_version"),
+            F.max(COMMIT_VERSION).alias("last_version"),
+        )
+    )
+
+
+def clustered_changes_since(spark: SparkSession, path: str, version: int = -1) -> DataFrame:
+    """Events above ``version`` of a feed that ``cluster_feed_by_version`` wrote."""
+    schema = T.StructType([*FEED_SCHEMA.fields, T.StructField("version_group", T.LongType())])
+    rows = spark.read.schema(schema).parquet(path)
+    return rows.where((F.col("version_group") >= version // VERSION_GROUP) & (F.col(COMMIT_VERSION) > version))

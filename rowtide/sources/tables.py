@@ -88,6 +88,16 @@ BASELINE_SCHEMA = T.StructType(
     ]
 )
 
+LINES_TARGET_SCHEMA = T.StructType(
+    [
+        T.StructField("order_id", T.LongType()),
+        T.StructField("line_number", T.LongType()),
+        T.StructField("customer", T.StringType()),
+        T.StructField("region", T.StringType()),
+        T.StructField("line_amount", MONEY_TYPE),
+    ]
+)
+
 SCHEMAS = {
     "order_changes": FEED_SCHEMA,
     "source_orders": ORDERS_SCHEMA,
@@ -96,6 +106,7 @@ SCHEMAS = {
     "key_requests": KEY_REQUESTS_SCHEMA,
     "consumer_batches": CONSUMER_BATCHES_SCHEMA,
     "round_markers": ROUND_MARKERS_SCHEMA,
+    "order_lines_target": LINES_TARGET_SCHEMA,
 }
 
 
@@ -149,3 +160,7 @@ class Tables:
     @property
     def markers(self) -> DataFrame:
         return self.read("round_markers")
+
+    @property
+    def lines_target(self) -> DataFrame:
+        return self.read("order_lines_target")

@@ -23,6 +23,7 @@ TABLES = (
     "key_requests",
     "consumer_batches",
     "round_markers",
+    "order_lines_target",
 )
 
 

@@ -4,6 +4,8 @@ from __future__ import annotations
 
 import os
 
+import pytest
+
 from rowtide.plans import JOBS
 from tests.conftest import data_dir
 
@@ -40,10 +42,11 @@ def test_no_python_in_the_hot_path(spark):
         assert "EvalPython" not in plan and "FlatMapGroupsInPandas" not in plan
 
 
-def test_feed_is_never_nested_loop_joined(spark):
-    for name in ("consumer_run_log", "round_history", "consumer_lag", "round_changed_keys"):
-        plan = _plan(spark, name)
-        for line in plan.splitlines():
-            if "BroadcastNestedLoopJoin" in line:
-                # Only one-row or per-consumer sides are nested-loop joined.
-                assert "BuildRight" in line or "BuildLeft" in line
+@pytest.mark.parametrize(
+    "name", ["consumer_lag", "consumer_expiry_risk", "consumer_freshness", "pending_changes_by_type", "delete_propagation"]
+)
+def test_feed_never_meets_consumers_in_a_nested_loop(spark, name):
+    # Only totals of one row are joined without a key; a nested loop over versions has a condition.
+    loops = [line for line in _plan(spark, name).splitlines() if "BroadcastNestedLoopJoin" in line]
+    assert all(line.rstrip().endswith("Cross") for line in loops)
+    assert len(loops) <= 1

@@ -3,12 +3,14 @@
 from __future__ import annotations
 
 import datetime as dt
+import os
+from decimal import Decimal
 
 import pytest
 from pyspark.sql import functions as F
 
 from rowtide.operators.sequence import number_within_keys
-from rowtide.plans import console, consumers, feed, history
+from rowtide.plans import console, consumers, feed, history, mutations, targets
 from rowtide.sources.tables import SCHEMAS, table_path
 
 
@@ -92,3 +94,56 @@ def test_version_is_found_by_the_time_of_its_rows(spark, tables):
     got = {r.marker_id: (r.version, r.commit_timestamp) for r in history.version_as_of_time(spark, folder).collect()}
     assert {k: v[0] for k, v in got.items()} == {1: 5, 2: 4, 3: None}
     assert got[1][1] == at(3, 12)
+
+
+def test_restore_runs_again_on_its_own_output(spark, tables, tmp_path):
+    archived = (1, "Ann", "EU", None, None, at(1))
+    folder = tables(
+        order_changes=[event(1, "insert", 6, at(1)), event(1, "delete", 7, at(1))], order_archive=[archived]
+    )
+    work = str(tmp_path / "work")
+    first = consumers.restore_and_catch_up(spark, folder, work).collect()
+    assert [(r.order_id, r._change_type, r._commit_version) for r in first] == [(1, "insert", 8)]
+    assert consumers.restore_and_catch_up(spark, folder, work).count() == 0
+    baseline = mutations.folders.read_newest(spark, os.path.join(work, "demo_baseline"), mutations.BASELINE_SCHEMA)
+    assert [(r.baseline_version, r.seed_rows) for r in baseline.collect()] == [(8, 1)]
+
+
+def test_deletes_and_restores_follow_each_other_on_one_table(spark, tables, tmp_path):
+    order = (1, "Ann", "EU", None, None)
+    folder = tables(
+        source_orders=[order], order_archive=[(*order, at(1))], key_requests=[(1, "delete", "1", at(1), "ops")]
+    )
+    work = str(tmp_path / "work")
+    assert mutations.insert_missing(spark, folder, 1, work).count() == 0
+    assert mutations.delete_by_keys(spark, folder, 2, work).count() == 1
+    assert mutations.delete_by_keys(spark, folder, 3, work).count() == 0
+    assert mutations.insert_missing(spark, folder, 4, work).count() == 1
+    assert mutations.insert_missing(spark, folder, 5, work).count() == 0
+
+
+def test_damaged_line_target_is_repaired(spark, tables, tmp_path):
+    def line(order_id: int, number: int, amount: str, region: str | None = "EU") -> tuple:
+        return (order_id, number, "Ann", region, Decimal(amount))
+
+    folder = tables(
+        source_orders=[(i, "Ann", None if i == 4 else "EU", Decimal("3.01"), None) for i in (1, 2, 3, 4)],
+        order_changes=[event(3, "delete", 5, at(1)), event(2, "delete", 9, at(2))],
+        consumer_batches=[("order_lines", 0, 0, 8, at(1))],
+        order_lines_target=[
+            line(1, 1, "1.51"), line(1, 1, "1.51"), line(1, 2, "9.99"),  # stored twice; another amount
+            line(2, 1, "1.51"),  # the second line is lost; the delete at 9 is still pending
+            line(3, 2, "1.51"), line(4, 1, "1.51", None), line(4, 2, "1.51", None),
+        ],
+    )
+    work = str(tmp_path / "work")
+    issues = {(r.order_id, r.line_number): r.issue for r in targets.repair_line_target(spark, folder, work).collect()}
+    assert issues == {(1, 1): "repeated", (1, 2): "altered", (2, 2): "missing", (3, 2): "extra"}
+    orphans = targets.orphan_lines(spark, folder).collect()
+    assert [tuple(sorted(r.asDict().items())) for r in orphans] == [
+        (("deleted_version", 5), ("line_number", 2), ("order_id", 3), ("stored_rows", 1))
+    ]
+    repaired = spark.read.parquet(os.path.join(work, "order_lines_target.parquet"))
+    again = targets.line_issues(repaired, spark.createDataFrame(repaired.collect(), repaired.schema))
+    assert repaired.count() == 6 and again.where("issue IS NOT NULL").count() == 0
+    assert {r.line_amount for r in repaired.collect()} == {Decimal("1.51")}
