@@ -5,8 +5,9 @@ versions.  Tagging every feed row with the ranges that contain it is a range
 join, which Spark would run as a nested loop.  Here it is an equi-join on a
 version bin: each range is exploded into the bins of width ``bin_width`` it
 overlaps, each version falls in exactly one bin, and the exact bounds are
-checked after the join.  The exploded ranges are the small side; they are
-broadcast only after their row count is checked against a bound.
+checked after the join.  A second key deals the rows of a busy bin over several
+tasks; each of them gets the bin's ranges.  Adaptive execution broadcasts the
+ranges where it measures them to be small.
 """
 
 from __future__ import annotations
@@ -17,10 +18,11 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 DEFAULT_BIN_WIDTH = 1 << 16
-# Largest exploded range table that is broadcast to every task.
-BROADCAST_ROW_LIMIT = 2_000_000
+# Tasks that share the rows of one bin.
+BIN_PARTS = 8
 
 _BIN = "_version_bin"
+_PART = "_bin_part"
 
 
 def tag_with_ranges(
@@ -54,12 +56,13 @@ def tag_with_ranges(
             "_hi",
             F.explode(F.sequence(lo_bin, hi_bin)).alias(_BIN),
         )
+        .withColumn(_PART, F.explode(F.sequence(F.lit(0), F.lit(BIN_PARTS - 1)).cast("array<bigint>")))
+    )
+    tagged = points.withColumn(_BIN, F.floor(F.col(version_col) / bin_width)).withColumn(
+        _PART, F.pmod(F.xxhash64(*points.columns), F.lit(BIN_PARTS).cast("bigint"))
     )
-    size = exploded.count()
-    side = F.broadcast(exploded) if size <= BROADCAST_ROW_LIMIT else exploded
-    tagged = points.withColumn(_BIN, F.floor(F.col(version_col) / bin_width))
     return (
-        tagged.join(side, _BIN)
+        tagged.join(exploded, [_BIN, _PART])
         .where((F.col(version_col) > F.col("_lo")) & (F.col(version_col) <= F.col("_hi")))
-        .drop(_BIN, "_lo", "_hi")
+        .drop(_BIN, _PART, "_lo", "_hi")
     )
