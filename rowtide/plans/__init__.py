@@ -13,7 +13,7 @@ from collections.abc import Callable
 
 from pyspark.sql import DataFrame, SparkSession
 
-from rowtide.plans import console, consumers, feed, history, mutations, state, targets
+from rowtide.plans import console, consumers, drill, erasure, feed, history, mutations, state, targets
 
 Job = Callable[[SparkSession, str], DataFrame]
 
@@ -79,6 +79,7 @@ JOBS: dict[str, Job] = {
     "orphan_lines": targets.orphan_lines,
     "repair_line_target": targets.repair_line_target,
     "target_history": targets.target_history,
+    "relay_target_changes": targets.relay_target_changes,
     # Requests and mutations.
     "normalize_key_lists": mutations.normalize_key_lists,
     "delete_request_audit": mutations.delete_request_audit,
@@ -87,12 +88,16 @@ JOBS: dict[str, Job] = {
     "update_rows": mutations.update_rows,
     "upsert_baseline": mutations.upsert_baseline,
     "delete_orders_by_request": mutations.delete_orders_by_request,
+    "erase_deleted_orders": erasure.erase_deleted_orders,
+    "deletion_drill": drill.deletion_drill,
     # Streaming consumers.
     "read_change_stream": consumers.read_change_stream,
     "append_ledger": consumers.append_ledger,
     "stream_change_counts": consumers.stream_change_counts,
     "sync_orders_enriched": consumers.sync_orders_enriched,
     "sync_order_lines": consumers.sync_order_lines,
+    "sync_order_history": consumers.sync_order_history,
+    "sync_region_totals": consumers.sync_region_totals,
     "backfill_new_consumer": consumers.backfill_new_consumer,
     "catch_up_consumers": consumers.catch_up_consumers,
     "restore_and_catch_up": consumers.restore_and_catch_up,

@@ -30,6 +30,7 @@ from rowtide.operators.apply import (
     orders_states_at,
     source_events,
 )
+from rowtide.operators.periods import valid_periods
 from rowtide.operators.positions import position_of, positions_of
 from rowtide.operators.ranges import tag_with_ranges
 from rowtide.operators.views import drop_preimages, enrich_with_tax
@@ -38,13 +39,14 @@ from rowtide.session import new_run_folder
 from rowtide.sources.feed import snapshot_as_inserts
 from rowtide.sources.tables import FEED_COLUMNS, ORDER_COLUMNS, PAYLOAD_COLUMNS, Tables
 from rowtide.streaming import folders
-from rowtide.streaming.consumer import CONSUMERS, ENRICHED_ORDERS, ORDER_LINES, Consumer
+from rowtide.streaming.consumer import CONSUMERS, ENRICHED_ORDERS, ORDER_HISTORY, ORDER_LINES, Consumer
 from rowtide.streaming.feed_stream import (
     append_ledger as start_ledger,
     read_change_stream as change_stream,
     read_ledger,
     read_ledger_stream,
 )
+from rowtide.streaming.region_totals import RegionTotals
 
 SNAPSHOT_TIME = "2026-01-01 00:00:00"
 STREAM_AFTER_VERSION = 16777216
@@ -57,14 +59,15 @@ def _root(spark: SparkSession, job: str, root: str | None) -> str:
     return root or new_run_folder(spark, job)
 
 
-def _first_snapshot(t: Tables) -> DataFrame:
-    return snapshot_as_inserts(t.source, 0, utc_instant(SNAPSHOT_TIME)).select(*FEED_COLUMNS)
+def first_snapshot(source: DataFrame) -> DataFrame:
+    """What a consumer reads first: the version-0 table as inserts."""
+    return snapshot_as_inserts(source, 0, utc_instant(SNAPSHOT_TIME)).select(*FEED_COLUMNS)
 
 
 def _sync(spark: SparkSession, tables_dir: str, spec, root: str | None, job: str) -> DataFrame:
     t = Tables(spark, tables_dir)
     consumer = Consumer(spark, _root(spark, job, root), spec)
-    consumer.sync([t.path("order_changes")], _first_snapshot(t), 0)
+    consumer.sync([t.path("order_changes")], first_snapshot(t.source), 0)
     return consumer.target()
 
 
@@ -78,6 +81,30 @@ def sync_order_lines(spark: SparkSession, tables_dir: str, root: str | None = No
     return _sync(spark, tables_dir, ORDER_LINES, root, "sync_order_lines")
 
 
+def sync_order_history(spark: SparkSession, tables_dir: str, root: str | None = None) -> DataFrame:
+    """Every state that an order has had, with the versions between which it held.
+
+    The consumer keeps one row per order and version, so a late event only adds
+    a row; the periods are then drawn anew from the orders' versions.
+    """
+    t = Tables(spark, tables_dir)
+    work = _root(spark, "sync_order_history", root)
+    consumer = Consumer(spark, work, ORDER_HISTORY)
+    consumer.sync([t.path("order_changes")], first_snapshot(t.source), 0)
+    states = consumer.state()
+    if states is None:
+        states = consumer.target().withColumn("_live", F.lit(True))
+    return spark.read.parquet(publish_table(valid_periods(states), work, "order_history"))
+
+
+def sync_region_totals(spark: SparkSession, tables_dir: str, root: str | None = None) -> DataFrame:
+    """Live orders and their amount per region, corrected by each batch's changed orders."""
+    t = Tables(spark, tables_dir)
+    consumer = RegionTotals(spark, _root(spark, "sync_region_totals", root))
+    consumer.sync([t.path("order_changes")], first_snapshot(t.source), 0)
+    return consumer.totals()
+
+
 def read_change_stream(
     spark: SparkSession, tables_dir: str, after_version: int = STREAM_AFTER_VERSION, root: str | None = None
 ) -> DataFrame:
@@ -261,17 +288,13 @@ def catch_up_consumers(
 RESTORE_COLUMNS = (*ORDER_COLUMNS, CHANGE_TYPE, COMMIT_VERSION)
 
 
-def restore_and_catch_up(spark: SparkSession, tables_dir: str, root: str | None = None) -> DataFrame:
-    """Reset without a full refresh: restore missing orders, mark a baseline, catch up.
+def restore(spark: SparkSession, t: Tables, work: str) -> tuple[DataFrame, str]:
+    """Re-insert archived orders that are not live, and mark a baseline.
 
-    Archived orders that are not live are re-inserted at the next version;
-    the insert events are appended to the feed before the restored table is
-    published; the single baseline row is replaced; then both consumers catch
-    up over the extended feed.  Ledgers, history and checkpoints survive.  Run
-    again with the same ``root``, the job goes on from what it left there.
+    The insert events, at the next version, are appended to the feed before the
+    restored table is published; then the single baseline row is replaced.
+    Returns the inserts and the folder that extends the feed.
     """
-    t = Tables(spark, tables_dir)
-    work = _root(spark, "restore_and_catch_up", root)
     top = living_feed(t, work).agg(F.max(COMMIT_VERSION).alias("_top"))
     live = current_table(spark, t, work)
     inserts = (
@@ -295,6 +318,19 @@ def restore_and_catch_up(spark: SparkSession, tables_dir: str, root: str | None
         F.current_timestamp().alias("reset_at"),
     )
     publish_table(baseline, work, "demo_baseline")
+    return written, feed_ext
+
+
+def restore_and_catch_up(spark: SparkSession, tables_dir: str, root: str | None = None) -> DataFrame:
+    """Reset without a full refresh: restore missing orders, mark a baseline, catch up.
+
+    Both consumers catch up over the extended feed.  Ledgers, history and
+    checkpoints survive.  Run again with the same ``root``, the job goes on from
+    what it left there.
+    """
+    t = Tables(spark, tables_dir)
+    work = _root(spark, "restore_and_catch_up", root)
+    written, feed_ext = restore(spark, t, work)
     catch_up(spark, t, os.path.join(work, "consumers"), CATCH_UP_CONSUMERS, [t.path("order_changes"), feed_ext])
     return written.select(*RESTORE_COLUMNS)
 
@@ -370,7 +406,7 @@ def rebuild_target_from_ledger(spark: SparkSession, tables_dir: str, root: str |
     t = Tables(spark, tables_dir)
     work = _root(spark, "rebuild_target_from_ledger", root)
     pa = position_of(t.batches, ENRICHED_ORDERS.name)
-    ledger = _first_snapshot(t).unionByName(
+    ledger = first_snapshot(t.source).unionByName(
         t.feed.where(F.col(COMMIT_VERSION) <= F.lit(pa)).select(*FEED_COLUMNS)
     )
     return rebuild_target(spark, ledger, os.path.join(work, "target"))

@@ -13,10 +13,13 @@ from pyspark.sql import functions as F
 
 from rowtide.functions.changes import CHANGE_TYPE, COMMIT_VERSION, DELETE
 from rowtide.functions.money import split_amount
-from rowtide.operators.apply import order_events, orders_state
-from rowtide.operators.positions import ORDER_LINES, position_of
+from rowtide.operators.apply import latest_per_key, order_events, orders_state
+from rowtide.operators.positions import ENRICHED_ORDERS, ORDER_LINES, position_of
+from rowtide.operators.ranges import tag_with_ranges
+from rowtide.operators.views import enrich_with_tax
 from rowtide.session import new_run_folder
-from rowtide.sources.tables import LINES_TARGET_SCHEMA, Tables
+from rowtide.sources.tables import LINES_TARGET_SCHEMA, PAYLOAD_COLUMNS, Tables
+from rowtide.streaming import folders
 
 LINES_PER_ORDER = 2
 LINE_KEY = ("order_id", "line_number")
@@ -86,6 +89,49 @@ def repair_line_target(spark: SparkSession, tables_dir: str, work_dir: str | Non
     return lines.where("issue IS NOT NULL")
 
 
+def target_changes(events: DataFrame, batches: DataFrame) -> DataFrame:
+    """What each committed batch changed in a one-row-per-order target.
+
+    ``events`` are applicable order events; ``batches`` has ``consumer``,
+    ``batch_id`` and ``end_version`` of one consumer.  A batch that ends below an
+    earlier one reads nothing new.  Each order has at most one row per batch, so
+    a hot order stays small by the time its rows meet.
+    """
+    earlier = Window.partitionBy("consumer").orderBy("batch_id").rowsBetween(Window.unboundedPreceding, -1)
+    ranges = batches.groupBy("consumer", "batch_id").agg(F.max("end_version").alias("end_version"))
+    ranges = ranges.withColumn("after", F.coalesce(F.max("end_version").over(earlier), F.lit(-1).cast("bigint")))
+    read = tag_with_ranges(events, ranges, COMMIT_VERSION, "after", "end_version", ["batch_id"])
+    row = F.struct(*PAYLOAD_COLUMNS)
+    states = latest_per_key(read, ("order_id", "batch_id")).select("order_id", "batch_id", "_live", row.alias("new"))
+    previous = Window.partitionBy("order_id").orderBy("batch_id")
+    states = states.withColumn("old", F.lag(F.when(F.col("_live"), F.col("new"))).over(previous))
+    change = (
+        F.when(F.col("_live") & F.col("old").isNull(), "insert")
+        .when(~F.col("_live") & F.col("old").isNotNull(), "delete")
+        .when(F.col("_live") & ~F.col("new").eqNullSafe(F.col("old")), "update")
+    )
+    changed = states.withColumn("change", change).where("change IS NOT NULL")
+    value = F.when(F.col("change") == "delete", F.col("old")).otherwise(F.col("new"))
+    return enrich_with_tax(changed.withColumn("row", value).select("batch_id", "order_id", "change", "row.*"))
+
+
+def relay_target_changes(spark: SparkSession, tables_dir: str, work_dir: str | None = None) -> DataFrame:
+    """The target of ``enriched_orders`` as a change feed of its own, batch by batch.
+
+    Run again with the same ``work_dir``, only batches that are not relayed yet
+    are appended.
+    """
+    t = Tables(spark, tables_dir)
+    relayed = os.path.join(work_dir or new_run_folder(spark, "relay_target_changes"), "relayed_changes")
+    batches = t.batches.where((F.col("consumer") == ENRICHED_ORDERS) & F.col("end_version").isNotNull())
+    changes = target_changes(order_events(t.source, t.feed), batches)
+    last, done = batches.agg(F.max("batch_id")).first()[0], folders.newest_below(spark, relayed)
+    if last is not None and (done is None or last > done):
+        folders.write_batch(changes if done is None else changes.where(F.col("batch_id") > done), relayed, last)
+    written = [folders.batch_folder(relayed, b) for b in folders.complete_batches(spark, relayed)]
+    return spark.read.schema(changes.schema).parquet(*written) if written else changes.limit(0)
+
+
 def live_order_steps(events: DataFrame) -> DataFrame:
     """How much the number of live orders changes at each version of applicable ``events``.
 

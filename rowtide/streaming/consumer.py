@@ -136,6 +136,14 @@ ORDER_LINES = ConsumerSpec(
 )
 CONSUMERS = {c.name: c for c in (ENRICHED_ORDERS, ORDER_LINES)}
 
+# Keeps every version of an order, not only the newest.
+ORDER_HISTORY = ConsumerSpec(
+    name="order_history",
+    keys=("order_id", "valid_from"),
+    view=lambda events: events.withColumn("valid_from", F.col(COMMIT_VERSION)),
+    target_columns=("order_id", "customer", "region", "amount", "order_date", "valid_from"),
+)
+
 
 class Consumer:
     """One consumer's folder: staged snapshot, ledger, checkpoints, bucketed state,
@@ -357,13 +365,17 @@ class Consumer:
             return self.spark.createDataFrame([], schema)
         return state.where(F.col("_live")).select(*schema.names)
 
-    def state(self) -> DataFrame | None:
-        """The consumer's state with last version and tombstone per key, if any."""
+    def state(self, below: int | None = None, buckets: Sequence[int] | None = None) -> DataFrame | None:
+        """The consumer's state with last version and tombstone per key, if any.
+
+        ``below`` gives the state before a micro-batch, ``buckets`` only some buckets.
+        """
         root = self.state_root
-        copies = folders.newest_buckets(self.spark, root, BUCKET)
-        if not copies:
+        copies = folders.newest_buckets(self.spark, root, BUCKET, below)
+        paths = [path for bucket, path in copies.items() if buckets is None or bucket in buckets]
+        if not paths:
             return None
-        return self.spark.read.option("basePath", root).parquet(*copies.values()).drop("batch")
+        return self.spark.read.option("basePath", root).parquet(*paths).drop("batch")
 
     def run_log(self) -> DataFrame:
         """One row per applied micro-batch: events, upserts, deletes, highest version."""
@@ -392,5 +404,6 @@ class Consumer:
             "order_date": T.DateType(),
             "amount_with_tax": money,
             "line_amount": money,
+            "valid_from": T.LongType(),
         }
         return T.StructType([T.StructField(c, types[c]) for c in self.spec.target_columns])
