@@ -34,6 +34,11 @@ def quarantine(feed: DataFrame, source: DataFrame) -> DataFrame:
     return split_feed(feed, source)[1]
 
 
+def count_copies(feed: DataFrame) -> DataFrame:
+    """Each distinct feed row once, with its number of copies in ``_copies``."""
+    return feed.groupBy(*FEED_COLUMNS).agg(F.count("*").alias("_copies"))
+
+
 def split_feed(feed: DataFrame, source: DataFrame) -> tuple[DataFrame, DataFrame]:
     """Split a feed into ``(passed, quarantined)``.
 
@@ -46,31 +51,29 @@ def split_feed(feed: DataFrame, source: DataFrame) -> tuple[DataFrame, DataFrame
     (a post-image with no pre-image at its key and version);
     ``unknown_key_delete`` (a delete for a key absent from the keyed table and
     never inserted or updated at a lower version).
-
-    Identical rows are grouped once on the whole row, so repeats cost one
-    aggregate; the two key checks are joins on the order key against
-    per-key aggregates, not against the feed itself.
     """
+    return split_counted(count_copies(feed), source)
+
+
+def split_counted(counted: DataFrame, source: DataFrame) -> tuple[DataFrame, DataFrame]:
+    """``split_feed`` of a feed given as ``count_copies``, which is read several times."""
     cols = list(FEED_COLUMNS)
-    flagged = feed.withColumn(
-        "reason",
-        F.when(F.col("order_id").isNull(), F.lit(NULL_KEY)).when(
-            ~F.coalesce(F.col(CHANGE_TYPE).isin(*KNOWN_CHANGE_TYPES), F.lit(False)),
-            F.lit(BAD_CHANGE_TYPE),
-        ),
+    ct = F.col(CHANGE_TYPE)
+    unusable = F.when(F.col("order_id").isNull(), F.lit(NULL_KEY)).when(
+        ~F.coalesce(ct.isin(*KNOWN_CHANGE_TYPES), F.lit(False)), F.lit(BAD_CHANGE_TYPE)
     )
-    early = flagged.where(F.col("reason").isNotNull())
-
-    rest = flagged.where(F.col("reason").isNull()).drop("reason")
-    grouped = rest.groupBy(*cols).agg(F.count("*").alias("_copies"))
-    extra = grouped.where(F.col("_copies") > 1).withColumn("_copies", F.col("_copies") - 1)
-    repeats = expand_counts(extra, "_copies").select(*cols, F.lit(REPEAT).alias("reason"))
-    distinct = grouped.select(*cols)
+    # Every copy of an unusable row is an offender, and all but one of another.
+    extra = counted.select(
+        *cols,
+        F.coalesce(unusable, F.lit(REPEAT)).alias("reason"),
+        (F.col("_copies") - F.when(unusable.isNull(), 1).otherwise(0)).alias("_copies"),
+    )
+    extra = expand_counts(extra.where(F.col("_copies") > 0), "_copies").select(*cols, "reason")
+    distinct = counted.where(unusable.isNull()).select(*cols)
 
     # Each remaining check applies to one change type, so the distinct rows
     # split by type; post-images and deletes are flagged by the joins their
     # check needs, and the passed rows come out without another shuffle.
-    ct = F.col(CHANGE_TYPE)
     others = distinct.where(~ct.isin(UPDATE_POSTIMAGE, DELETE))
 
     pre_keys = (
@@ -82,25 +85,18 @@ def split_feed(feed: DataFrame, source: DataFrame) -> tuple[DataFrame, DataFrame
     posts = distinct.where(ct == UPDATE_POSTIMAGE).join(pre_keys, ["order_id", COMMIT_VERSION], "left")
     post_bad = F.col("_has_pre").isNull()
 
-    first_set = (
-        distinct.where(ct.isin(INSERT, UPDATE_POSTIMAGE))
-        .groupBy("order_id")
-        .agg(F.min(COMMIT_VERSION).alias("_first_set"))
-    )
-    source_keys = (
-        source.where(F.col("order_id").isNotNull())
-        .select("order_id")
-        .distinct()
-        .withColumn("_in_source", F.lit(True))
-    )
-    deletes = (
-        distinct.where(ct == DELETE)
-        .join(source_keys, "order_id", "left")
-        .join(first_set, "order_id", "left")
-    )
-    delete_bad = F.col("_in_source").isNull() & (
-        F.col("_first_set").isNull() | (F.col("_first_set") >= F.col(COMMIT_VERSION))
+    # Orders are reduced to one row each, and to the few with a delete before
+    # they were first set, so a hot order's deletes meet only those.
+    version = F.col(COMMIT_VERSION)
+    unknown = (
+        distinct.groupBy("order_id")
+        .agg(F.min(F.when(ct == DELETE, version)).alias("_deleted"), F.min(F.when(ct.isin(INSERT, UPDATE_POSTIMAGE), version)).alias("_set"))
+        .where("_deleted <= coalesce(_set, _deleted)")
+        .join(source.select("order_id"), "order_id", "left_anti")
+        .select("order_id", "_set", F.lit(True).alias("_unknown"))
     )
+    deletes = distinct.where(ct == DELETE).join(unknown, "order_id", "left")
+    delete_bad = F.col("_unknown").isNotNull() & (version <= F.coalesce("_set", version))
 
     passed = (
         others.unionByName(posts.where(~post_bad).select(*cols))
@@ -109,7 +105,7 @@ def split_feed(feed: DataFrame, source: DataFrame) -> tuple[DataFrame, DataFrame
     flagged = posts.where(post_bad).select(*cols, F.lit(MISSING_PREIMAGE).alias("reason")).unionByName(
         deletes.where(delete_bad).select(*cols, F.lit(UNKNOWN_KEY_DELETE).alias("reason"))
     )
-    return passed, early.unionByName(repeats).unionByName(flagged)
+    return passed, extra.unionByName(flagged)
 
 
 # Largest number of copies one task expands from a single counted row.

@@ -91,16 +91,20 @@ def dedupe_change_feed(spark: SparkSession, tables_dir: str) -> DataFrame:
 def validate_change_feed(spark: SparkSession, tables_dir: str, work_dir: str | None = None) -> DataFrame:
     """Quarantine list: feed rows a consumer must not apply or must treat with care.
 
-    Both outputs are written in one pass, as one table partitioned by
+    The feed is read once: its distinct rows are written with their number of
+    copies, and the checks read those.  Both outputs are then written as one table partitioned by
     ``reason``: the quarantined rows land in their reason's partition (the
     side table) and the rows passed on, unchanged and one copy per replayed
     event, in the NULL-reason partition (the checked feed).  Readers take
     either side by partition pruning.  Returns the side table.
     """
     t = Tables(spark, tables_dir)
-    passed, quarantined = audit.split_feed(t.feed, t.source)
-    checked = passed.withColumn("reason", F.lit(None).cast("string")).unionByName(quarantined)
     work = work_dir or new_run_folder(spark, "validate_change_feed")
+    counted = audit.count_copies(t.feed)
+    counted.write.mode("overwrite").parquet(os.path.join(work, "distinct_rows"))
+    counted = spark.read.schema(counted.schema).parquet(os.path.join(work, "distinct_rows"))
+    passed, quarantined = audit.split_counted(counted, t.source)
+    checked = passed.withColumn("reason", F.lit(None).cast("string")).unionByName(quarantined)
     path = os.path.join(work, "checked_feed")
     # No shuffle by reason: nearly every row passes, and one partition value
     # would put them all in one task.  Each task writes its own rows.
