@@ -34,12 +34,16 @@ def _word_sets(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
             yield pa.RecordBatch.from_arrays([sets], names=["words"])
 
 
-def _sample(texts: DataFrame, most: int) -> list[np.ndarray]:
-    """The word sets of about ``most`` texts, spread evenly and never more."""
-    n = texts.count()
+def _draw(rows: DataFrame, most: int) -> DataFrame:
+    """About ``most`` of the rows, or all if there are fewer, spread evenly by ``doc_id``."""
+    n = rows.count()
     draw = F.pmod(F.xxhash64("doc_id", F.lit("sample")), F.lit(1 << 30))
-    texts = texts.where(draw * n < 0.95 * most * (1 << 30)).select("text")
-    table = texts.mapInArrow(_word_sets, "words array<long>").limit(most).toArrow()
+    return rows.where(draw * n < 0.95 * most * (1 << 30))
+
+
+def _sets_of(texts: DataFrame, most: int) -> list[np.ndarray]:
+    """The word sets of the texts, never more than ``most``."""
+    table = texts.select("text").mapInArrow(_word_sets, "words array<long>").limit(most).toArrow()
     return [x.values.to_numpy().view(np.uint64) for x in table["words"]]
 
 
@@ -135,8 +139,10 @@ def toxicity(docs: DataFrame, labels: DataFrame, threshold: float = 0.7) -> Data
     known = labels.where("toxic IS NOT NULL AND doc_id IS NOT NULL").select(F.col("doc_id").cast("long").alias("doc_id"), "toxic")
     known = known.where(~held_out).groupBy("doc_id").agg(F.max("toxic").alias("toxic"))
     prior = known.agg(F.avg("toxic")).first()[0] or 0.0
-    positive = _sample(docs.join(known.where("toxic = 1"), "doc_id", "left_semi"), POSITIVE)
-    model = fit(positive, _sample(docs.where(~held_out), UNLABELLED), prior)
+    # The ids are drawn before they meet the texts, so no text is shuffled.
+    toxic_ids = F.broadcast(_draw(known.where("toxic = 1").select("doc_id"), POSITIVE).limit(POSITIVE))
+    positive = _sets_of(docs.join(toxic_ids, "doc_id", "left_semi"), POSITIVE)
+    model = fit(positive, _sets_of(_draw(docs.where(~held_out), UNLABELLED), UNLABELLED), prior)
     return docs.mapInArrow(_scores(*model), "doc_id long, score double").select(
         "doc_id", held_out.alias("held_out"), "score", (F.col("score") >= threshold).cast("int").alias("predicted")
     )
