@@ -9,6 +9,7 @@ from pyspark.sql import functions as F
 
 from rowtide.llm import decontaminate, lengths, licenses, packing, pages, passages, quality, sharding
 from rowtide.llm import near_duplicates as near
+from rowtide.llm import personal_data as pii
 from rowtide.llm import toxicity
 from rowtide.llm.staging import stage
 from rowtide.sources.tables import table_path
@@ -103,3 +104,25 @@ def repeated_passages(spark: SparkSession, tables_dir: str) -> DataFrame:
         "first_id AS doc_id", "first_start AS start", "first_stop AS stop", "first_id", "first_start", "first_stop", "shared"
     )
     return shared.union(own)
+
+
+BASE_KINDS = ("email", "ip", "card", "phone")
+
+
+def personal_data(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Personal data and secrets in every document: counts of four common kinds, and where all spans lie.
+
+    ``base_sha256`` is a digest of the spans of those four kinds.
+    """
+    found = pii.personal_data(_read(spark, tables_dir, "documents"))
+
+    def joined(spans: F.Column) -> F.Column:
+        return F.array_join(F.transform(spans, lambda s: F.concat_ws(":", s.kind, s.start, s.end)), ",")
+
+    base = F.filter("spans", lambda s: s.kind.isin(*BASE_KINDS))
+    return found.select(
+        "doc_id",
+        *(F.expr(f"bigint(size(filter(spans, s -> s.kind = '{k}')))").alias(f"n_{k}") for k in BASE_KINDS),
+        F.sha2(joined(base), 256).alias("base_sha256"),
+        joined(F.col("spans")).alias("spans"),
+    )
