@@ -188,7 +188,7 @@ def diagnose(turns: DataFrame) -> DataFrame:
     """
     text = F.rtrim("text", F.lit(WHITE_SPACE))
     rows = turns.select("conv_id", "place", "turn", F.left("role", F.lit(1)).alias("initial"), F.right(text, F.lit(1)).alias("last"),
-                        F.md5(F.concat_ws("\0", "role", "text")).alias("line"))
+                        F.md5(F.concat_ws("\0", "role", "text")).alias("line"))
     firsts = rows.groupBy("conv_id", "line").agg(F.min("place").alias("place")).select("place", F.lit(True).alias("first"))
     fault = F.when(F.col("last") == "", "blank").when(F.col("first").isNull(), "duplicate")
     fault = fault.when(~F.col("last").isin(".", "!", "?"), "truncated")

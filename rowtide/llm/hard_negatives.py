@@ -165,7 +165,7 @@ def hard_negatives(
             F.lit(False).alias("anchor"),
             "vec_id", "label", "vector",
             F.lit(None).cast("array<struct<id: bigint, score: bigint>>").alias("positives"),
-        )
+        )
         sent = anchors.select(every.alias("block"), F.lit(True).alias("anchor"), "vec_id", "label", "vector", "positives")
         names = [c.split()[0] for c in schema.split(", ")]
         return (

@@ -45,7 +45,7 @@ def plain_spans(text: str) -> list[tuple[str, int, int]]:
 def made_up_texts() -> list[str]:
     r = random.Random(5)
     pieces = ["a@b.c", "@", ".", "_x", "1.2.3.4", "256.1.1.1", "0001.2.3.4", "+1 (212) 555-0100", "+", "-", " ", "é",
-              "4111 1111 1111 1111", "4111111111111112", "7", "...", "x@y", "@z.w", "12.", "\n", "٣"]
+              "4111 1111 1111 1111", "4111111111111112", "7", "...", "x@y", "@z.w", "12.", "\n", "٣"]
     return ["".join(r.choice(pieces) for _ in range(r.randrange(1, 25))) for _ in range(3000)]
 
 
