@@ -1,45 +1,43 @@
 """Incremental, restartable consumers of a change feed.
 
-A consumer has its own folder and runs two chained ``availableNow`` queries:
+A consumer has its own folder and runs three ``availableNow`` queries:
 
 1. **ingest** - streams the events it has not read into its append-only
    ledger, unchanged (pre-images, deletes and dirty rows included).  On the
    first run the keyed table's snapshot, staged in the consumer's folder with
    its version ``V``, is streamed in as inserts, followed only by feed events
    above ``V``;
-2. **apply** - streams the ledger into ``foreachBatch``, which quarantines
-   rows with a NULL key or unknown change type, applies the consumer's change
-   view, folds the events into keyed state (``merge_changes``: last version
-   and a tombstone per key) and writes the state, the target, the quarantined
-   rows and a run-log row.
-
-The state is kept in hash buckets of the parent key and holds every key's
-winning row and a live flag (tombstones included).  A micro-batch reads only
-the buckets its keys fall in and writes new copies of those to a folder of its
-own, so the write cost follows the change, not the table, and a stop at any
-moment leaves the earlier copies whole.  Readers take each bucket's newest
-complete copy; a replayed micro-batch (``foreachBatch`` is at-least-once) reads
-only the copies of earlier batches and writes its own folder again.  A folder
-whose buckets all have newer copies may be removed.  The target table is the
-state's live rows in the target's columns: tombstones are filtered by a
-predicate that reaches the Parquet scan.
-
-If state is lost, ``rebuild_state`` derives it from the ledger alone, and the
-consumer goes on from its checkpoint.
+2. **apply** - streams the ledger through the consumer's change view into a
+   stateful aggregate that holds every key's winning event, tombstones included.
+   Spark keeps it in RocksDB on the executors and writes only changed keys to the
+   checkpoint.  The same keys, and no others, are written to the target;
+3. **audit** - streams the ledger once more to set aside rows with a NULL key or
+   unknown change type, and counts events in the same pass for the run log.
+
+So a small batch costs as much as its changes, however large the table is.  The
+target is a table of runs (see ``runs``): the state's live rows in the target's
+columns.  It shows exactly the batches that the checkpoint has committed.  Events
+that are not applied fall under a NULL key of the state, which therefore also
+knows the newest version read.
+
+If target or state is lost, ``rebuild_state`` streams the ledger anew, and the
+consumer goes on from there.
 
 Each query keeps its own checkpoint, so a consumer resumes where it stopped,
 a rerun with no new events changes nothing, and consumers never affect each
-other.  The batch function runs on the driver but only builds plans; rows
-stay on the executors.
+other.  The batch functions run on the driver but only build plans; rows stay on
+the executors.
 """
 
 from __future__ import annotations
 
 import os
-from collections.abc import Callable, Sequence
+from collections.abc import Callable, Iterator, Sequence
+from contextlib import contextmanager
 from dataclasses import dataclass
+from threading import Lock
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import DataFrame, Observation, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
@@ -53,12 +51,15 @@ from rowtide.functions.changes import (
     UPDATE_PREIMAGE,
 )
 from rowtide.functions.money import split_amount
-from rowtide.operators.apply import ORDER_TIE_BREAK, latest_per_key, merge_changes
-from rowtide.operators.views import drop_preimages, enrich_with_tax, fan_out_changes
+from rowtide.functions.changes import winner_struct
+from rowtide.operators.apply import ORDER_TIE_BREAK
+from rowtide.operators.views import enrich_with_tax, fan_out_changes
+from rowtide.session import shuffle_partitions
 from rowtide.sources.feed import path_exists
 from rowtide.sources.tables import FEED_COLUMNS, FEED_SCHEMA
 from rowtide.streaming import folders
-from rowtide.streaming.feed_stream import append_ledger, read_change_stream, read_ledger, read_ledger_stream
+from rowtide.streaming.runs import Runs
+from rowtide.streaming.feed_stream import append_ledger, read_change_stream, read_ledger_stream
 
 RUN_LOG_SCHEMA = T.StructType(
     [
@@ -71,37 +72,49 @@ RUN_LOG_SCHEMA = T.StructType(
     ]
 )
 SNAPSHOT_META_SCHEMA = T.StructType(
-    [T.StructField("snapshot_version", T.LongType()), T.StructField("state_buckets", T.IntegerType())]
+    [T.StructField("snapshot_version", T.LongType()), T.StructField("state_partitions", T.IntegerType())]
 )
 QUARANTINE_SCHEMA = T.StructType(FEED_SCHEMA.fields + [T.StructField("reason", T.StringType())])
 
 
-# Hash buckets of consumer state: one for so many rows of the first snapshot,
-# and a least number for tables that start small.
-ROWS_PER_BUCKET = 4_000_000
-STATE_BUCKETS = 64
-BUCKET = "_bucket"
+# Partitions of a consumer's state: at least the session's, and one for so many
+# rows of the first snapshot.  Spark fixes their number in the checkpoint.
+ROWS_PER_PARTITION = 2_000_000
+
+#: Change type of ledger rows that are read but not applied.
+IGNORED = "ignored"
+
+STATE_STORE = {
+    "spark.sql.streaming.stateStore.providerClass": "org.apache.spark.sql.execution.streaming.state.RocksDBStateStoreProvider",
+    "spark.sql.streaming.stateStore.rocksdb.changelogCheckpointing.enabled": "true",
+    "spark.sql.streaming.stateStore.rocksdb.boundedMemoryUsage": "true",
+}
+_settings = Lock()
+
+
+@contextmanager
+def stream_settings(spark: SparkSession, settings: dict[str, str]) -> Iterator[None]:
+    """Session settings for the streaming queries started inside; a query keeps those it started with."""
+    with _settings:
+        before = {name: spark.conf.get(name, None) for name in settings}
+        try:
+            for name, value in settings.items():
+                spark.conf.set(name, value)
+            yield
+        finally:
+            for name, value in before.items():
+                spark.conf.unset(name) if value is None else spark.conf.set(name, value)
 
 
 @dataclass(frozen=True)
 class ConsumerSpec:
-    """What a consumer keeps: its key, its change view and its target columns.
-
-    ``bucket_keys`` choose the state bucket; derived rows of one parent key
-    (the lines of an order) share a bucket.
-    """
+    """What a consumer keeps: its key, its change view and its target columns."""
 
     name: str
     keys: tuple[str, ...]
     view: Callable[[DataFrame], DataFrame]
     target_columns: tuple[str, ...]
     tie_break: tuple[str, ...] = ORDER_TIE_BREAK
-    bucket_keys: tuple[str, ...] = ("order_id",)
-
-
-def bucket_of(keys: Sequence[str], buckets: int) -> F.Column:
-    """State bucket of a key: ``pmod(xxhash64(keys), buckets)``."""
-    return F.pmod(F.xxhash64(*[F.col(k) for k in keys]), F.lit(buckets)).cast("int")
 
 
 def _known() -> F.Column:
@@ -146,21 +159,20 @@ ORDER_HISTORY = ConsumerSpec(
 
 
 class Consumer:
-    """One consumer's folder: staged snapshot, ledger, checkpoints, bucketed state,
-    run log and quarantine."""
+    """One consumer's folder: staged snapshot, ledger, checkpoints, target, run log and quarantine."""
 
     def __init__(
         self,
         spark: SparkSession,
         root: str,
         spec: ConsumerSpec,
-        buckets: int | None = None,
+        partitions: int | None = None,
         max_files_per_trigger: int | None = None,
     ):
         self.spark = spark
         self.root = root
         self.spec = spec
-        self.buckets = buckets
+        self.partitions = partitions
         self.max_files_per_trigger = max_files_per_trigger
         self._feed_events = 0
 
@@ -174,7 +186,9 @@ class Consumer:
 
     @property
     def state_root(self) -> str:
-        return self._state_folder(folders.newest_generation(self.spark, self.root, "state"))
+        """Folder of the state in use: its checkpoint and the target written with it."""
+        n = folders.newest_below(self.spark, self._p("rebuilt"))
+        return self._state_folder(n or 0)
 
     def _state_folder(self, generation: int) -> str:
         return self._p(f"state-{generation:06d}")
@@ -200,8 +214,8 @@ class Consumer:
             return self.snapshot_version()
         snapshot.select(*FEED_COLUMNS).write.mode("overwrite").parquet(self._p("snapshot"))
         rows = self.spark.read.schema(FEED_SCHEMA).parquet(self._p("snapshot")).count()
-        buckets = self.buckets or max(STATE_BUCKETS, rows // ROWS_PER_BUCKET)
-        self.spark.createDataFrame([(int(version), int(buckets))], SNAPSHOT_META_SCHEMA).write.mode(
+        partitions = self.partitions or max(shuffle_partitions(self.spark), rows // ROWS_PER_PARTITION)
+        self.spark.createDataFrame([(int(version), int(partitions))], SNAPSHOT_META_SCHEMA).write.mode(
             "overwrite"
         ).parquet(meta)
         return int(version)
@@ -235,107 +249,84 @@ class Consumer:
         q.awaitTermination()
 
     # Apply ----------------------------------------------------------------
-    def apply_batch(self, batch: DataFrame, batch_id: int) -> None:
-        """Fold one ledger micro-batch into the consumer's state and target."""
-        # Not cached: the batch is a fixed set of immutable ledger files, and
-        # re-reading them column by column is cheaper than caching a large batch.
-        batch = batch.select(*FEED_COLUMNS)
-        ct = F.col(CHANGE_TYPE)
-        known, valid = _known(), _valid()
-        applied = valid & (ct != UPDATE_PREIMAGE)
-        bucket = bucket_of(self.spec.bucket_keys, self.buckets)
-
-        # One pass gives the run-log counts, whether anything is quarantined,
-        # and the state buckets this batch touches (at most ``buckets`` ints).
-        summary = batch.agg(
-            F.count_if(F.col(COMMIT_VERSION) > F.lit(self._snapshot_version)).alias("feed_events"),
-            F.count("*").alias("events"),
-            F.count_if(ct.isin(INSERT, UPDATE_POSTIMAGE)).alias("upserts"),
-            F.count_if(ct == DELETE).alias("deletes"),
-            F.max(COMMIT_VERSION).alias("highest_version"),
-            F.count_if(~valid).alias("quarantined"),
-            F.array_sort(F.collect_set(F.when(applied, bucket))).alias("touched"),
-        ).first()
+    def _winners(self, ledger: DataFrame) -> DataFrame:
+        """The winning event of every key, as a stateful aggregate over the ledger stream."""
+        applied = _valid() & (F.col(CHANGE_TYPE) != UPDATE_PREIMAGE)
+        marked = ledger.select(*FEED_COLUMNS).withColumns(
+            {"order_id": F.when(applied, F.col("order_id")), CHANGE_TYPE: F.when(applied, F.col(CHANGE_TYPE)).otherwise(IGNORED)}
+        )
+        events = self.spec.view(marked)
+        carry = [c for c in events.columns if c not in self.spec.keys]
+        return events.groupBy(*self.spec.keys).agg(
+            F.max(winner_struct(COMMIT_VERSION, self.spec.tie_break, carry)).alias("winner")
+        )
 
-        if summary["quarantined"]:
-            reason = F.when(F.col("order_id").isNull(), F.lit("null_key")).when(
-                ~known, F.lit("bad_change_type")
-            )
-            folders.write_batch(
-                batch.where(~valid).withColumn("reason", reason), self.quarantine_root, batch_id
+    def _runs(self, root: str) -> Runs:
+        return Runs(self.spark, os.path.join(root, "target"), self.spec.keys, self.spec.tie_break)
+
+    def apply_batch(self, changed: DataFrame, batch_id: int) -> None:
+        """Write the newest state of the keys that one micro-batch touched."""
+        self._target.write(changed.where("order_id IS NOT NULL").select(*self.spec.keys, "winner.*"), batch_id)
+
+    def apply(self, root: str | None = None) -> None:
+        """Stream the ledger through the state until it is drained."""
+        if not path_exists(self.spark, self.ledger_path):
+            return
+        root = root or self.state_root
+        self._target = self._runs(root)
+        partitions = int(self._meta()["state_partitions"])
+        with stream_settings(self.spark, STATE_STORE | {"spark.sql.shuffle.partitions": str(partitions)}):
+            query = (
+                self._winners(read_ledger_stream(self.spark, self.ledger_path, max_files_per_trigger=self.max_files_per_trigger))
+                .writeStream.outputMode("update")
+                .foreachBatch(self.apply_batch)
+                .option("checkpointLocation", os.path.join(root, "checkpoint"))
+                .trigger(availableNow=True)
+                .start()
             )
-        if summary["touched"]:
-            self._merge_buckets(self._events(batch), list(summary["touched"]), batch_id)
-
-        log = self.spark.createDataFrame(
-            [
-                (
-                    int(batch_id),
-                    int(summary["feed_events"]),
-                    int(summary["events"]),
-                    int(summary["upserts"]),
-                    int(summary["deletes"]),
-                    summary["highest_version"],
-                )
-            ],
-            RUN_LOG_SCHEMA,
-        )
-        folders.write_batch(log, self.runlog_root, batch_id)
-        self._feed_events += int(summary["feed_events"])
-
-    def _events(self, ledger: DataFrame) -> DataFrame:
-        """The change view of valid ledger rows, with the state bucket of each."""
-        view = self.spec.view(drop_preimages(ledger.where(_valid())))
-        return view.withColumn(BUCKET, bucket_of(self.spec.bucket_keys, self.buckets))
-
-    def _merge_buckets(self, events: DataFrame, touched: list[int], batch_id: int) -> None:
-        spec, root = self.spec, self.state_root
-        keys = (BUCKET, *spec.keys)
-        schema = latest_per_key(events, keys, COMMIT_VERSION, spec.tie_break).schema
-        batch = events.select(*[c for c in schema.names if c != "_live"])
-        copies = folders.newest_buckets(self.spark, root, BUCKET, below=batch_id)
-        paths = [copies[b] for b in touched if b in copies]
-        if paths:
-            prev = self.spark.read.schema(schema).option("basePath", root).parquet(*paths).select(*schema.names)
-            merged = merge_changes(prev, batch, keys, COMMIT_VERSION, spec.tie_break)
-        else:
-            merged = latest_per_key(batch, keys, COMMIT_VERSION, spec.tie_break).select(*schema.names)
-        folders.write_buckets(merged, root, batch_id, BUCKET, len(touched))
+        query.awaitTermination()
 
     def rebuild_state(self) -> None:
-        """Derive lost or damaged state from the ledger, tombstones included.
+        """Derive lost or damaged state and target from the ledger, tombstones included.
 
-        The new state gets a folder of its own, which later batches build on.
-        Ledger rows that are not applied yet may be in it already; applying
-        them again changes nothing.
+        They get a folder of their own, which is used once it is complete.  A
+        rebuild that was stopped goes on where it was.
         """
-        self._load_meta()
-        events = self._events(read_ledger(self.spark, self.ledger_path).select(*FEED_COLUMNS))
-        state = latest_per_key(events, (BUCKET, *self.spec.keys), COMMIT_VERSION, self.spec.tie_break)
-        n = events.select(BUCKET).distinct().count()
-        if n:
-            root = self._state_folder(folders.newest_generation(self.spark, self.root, "state") + 1)
-            folders.write_buckets(state, root, 0, BUCKET, n)
-
-    def _load_meta(self) -> None:
-        meta = self._meta()
-        self._snapshot_version = int(meta["snapshot_version"])
-        # The bucket count is fixed when the consumer is created.
-        self.buckets = int(meta["state_buckets"] or self.buckets or STATE_BUCKETS)
-
-    def apply(self) -> None:
-        """Stream the ledger through ``apply_batch`` until it is drained."""
+        generation = (folders.newest_below(self.spark, self._p("rebuilt")) or 0) + 1
+        self.apply(self._state_folder(generation))
+        folders.write_batch(self.spark.range(1), self._p("rebuilt"), generation)
+
+    # Audit ----------------------------------------------------------------
+    def audit_batch(self, batch: DataFrame, batch_id: int) -> None:
+        """Set aside what can't be applied, and count the ledger rows of a micro-batch in the same pass."""
+        ct, seen = F.col(CHANGE_TYPE), Observation()
+        counted = batch.select(*FEED_COLUMNS).observe(
+            seen,
+            F.count_if(F.col(COMMIT_VERSION) > F.lit(self.snapshot_version())).alias("feed_events"),
+            F.count("*").alias("events"),
+            F.count_if(ct.isin(INSERT, UPDATE_POSTIMAGE)).alias("upserts"),
+            F.count_if(ct == DELETE).alias("deletes"),
+            F.max(COMMIT_VERSION).alias("highest_version"),
+        )
+        reason = F.when(F.col("order_id").isNull(), "null_key").when(~_known(), "bad_change_type")
+        folders.write_batch(counted.withColumn("reason", reason).where("reason IS NOT NULL"), self.quarantine_root, batch_id)
+        counts = seen.get
+        row = (int(batch_id), *(counts[f.name] for f in RUN_LOG_SCHEMA.fields[1:]))
+        folders.write_batch(self.spark.createDataFrame([row], RUN_LOG_SCHEMA).coalesce(1), self.runlog_root, batch_id)
+        self._feed_events += counts["feed_events"]
+
+    def audit(self) -> None:
+        """Stream the ledger into quarantine and run log until it is drained."""
         if not path_exists(self.spark, self.ledger_path):
             return
-        self._load_meta()
-        q = (
+        query = (
             read_ledger_stream(self.spark, self.ledger_path, max_files_per_trigger=self.max_files_per_trigger)
-            .writeStream.foreachBatch(self.apply_batch)
-            .option("checkpointLocation", self._p("_checkpoints", "apply"))
+            .writeStream.foreachBatch(self.audit_batch)
+            .option("checkpointLocation", self._p("_checkpoints", "audit"))
             .trigger(availableNow=True)
             .start()
         )
-        q.awaitTermination()
+        query.awaitTermination()
 
     # End to end -----------------------------------------------------------
     def sync(self, feed_paths: Sequence[str], snapshot: DataFrame, snapshot_version: int) -> int:
@@ -356,6 +347,7 @@ class Consumer:
         self._feed_events = 0
         self.ingest(feed_paths)
         self.apply()
+        self.audit()
         return self._feed_events
 
     def target(self) -> DataFrame:
@@ -365,17 +357,32 @@ class Consumer:
             return self.spark.createDataFrame([], schema)
         return state.where(F.col("_live")).select(*schema.names)
 
-    def state(self, below: int | None = None, buckets: Sequence[int] | None = None) -> DataFrame | None:
-        """The consumer's state with last version and tombstone per key, if any.
+    def _checkpoint(self) -> str | None:
+        """The checkpoint that holds the state, if there is one yet."""
+        path = os.path.join(self.state_root, "checkpoint")
+        return path if path_exists(self.spark, os.path.join(path, "state")) else None
+
+    def committed(self) -> int:
+        """The newest micro-batch whose state is committed, or -1."""
+        path = self._checkpoint()
+        return -1 if path is None else self.spark.read.format("state-metadata").load(path).first()["maxBatchId"]
+
+    def state(self, batch_id: int | None = None) -> DataFrame | None:
+        """Newest row of every key with its version, tombstones included (None before the first batch).
+
+        It is read from the target's files, by default as of the newest committed batch.
+        """
+        return self._runs(self.state_root).read(self.committed() if batch_id is None else batch_id)
+
+    def stored_state(self) -> DataFrame | None:
+        """The same rows as Spark keeps them in the checkpoint, and one with NULL keys for events not applied.
 
-        ``below`` gives the state before a micro-batch, ``buckets`` only some buckets.
+        The largest version in it is the consumer's position.
         """
-        root = self.state_root
-        copies = folders.newest_buckets(self.spark, root, BUCKET, below)
-        paths = [path for bucket, path in copies.items() if buckets is None or bucket in buckets]
-        if not paths:
+        path = self._checkpoint()
+        if path is None:
             return None
-        return self.spark.read.option("basePath", root).parquet(*paths).drop("batch")
+        return self.spark.read.format("statestore").load(path).select("key.*", "value.max.*")
 
     def run_log(self) -> DataFrame:
         """One row per applied micro-batch: events, upserts, deletes, highest version."""

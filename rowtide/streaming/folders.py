@@ -2,13 +2,11 @@
 
 A micro-batch ``b`` writes its run-log row, its quarantined rows or its
 running totals to its own folder ``NAME/batch=<b>``, and a rebuilt target
-gets the next folder id.  Keyed state is kept in hash buckets: a micro-batch
-writes the buckets that it changes to ``NAME/batch=<b>_of_<n>/<bucket>``, where
-``n`` is their number, and the newest copy of every bucket is the state.  Spark's Parquet writer creates ``_SUCCESS`` only
-after every task committed, so a reader takes the folders that have it.  A
-replayed batch overwrites its own folder with the same content, which keeps
-the at-least-once ``foreachBatch`` safe without a transaction log.  One
-writer per consumer is assumed.
+gets the next folder id.  Spark's Parquet writer creates ``_SUCCESS`` only after
+every task committed, so a reader takes the folders that have it.  A replayed
+batch overwrites its own folder with the same content, which keeps the
+at-least-once ``foreachBatch`` safe without a transaction log.  One writer per
+consumer is assumed.
 """
 
 from __future__ import annotations
@@ -70,50 +68,7 @@ def write_batch(df: DataFrame, root: str, batch_id: int) -> str:
     return path
 
 
-def write_buckets(df: DataFrame, root: str, batch_id: int, column: str, buckets: int) -> None:
-    """Write one batch's copies of the ``buckets`` state buckets that ``df`` holds.
-
-    Rebalancing gives a large bucket several tasks and files, and a small one
-    shares its task with others.
-    """
-    (
-        df.hint("rebalance", column)
-        .write.mode("overwrite")
-        .option("partitionOverwriteMode", "static")
-        .partitionBy(column)
-        .parquet(f"{batch_folder(root, batch_id)}_of_{buckets}")
-    )
-
-
-def newest_buckets(spark: SparkSession, root: str, column: str, below: int | None = None) -> dict[int, str]:
-    """Folder of every bucket's newest complete copy, from batches below ``below`` (any, when None).
-
-    A batch that lacks one of the buckets it wrote is damaged and raises.
-    """
-    fs, hroot = _fs(spark, root)
-
-    def found(pattern: str) -> list:
-        return [st.getPath() for st in fs.globStatus(spark._jvm.org.apache.hadoop.fs.Path(hroot, pattern)) or []]
-
-    written: dict[tuple[int, int], dict[int, str]] = {}
-    for path in found(f"{PREFIX}*/_SUCCESS"):
-        batch, n = path.getParent().getName()[len(PREFIX):].split("_of_")
-        if below is None or int(batch) < below:
-            written[int(batch), int(n)] = {}
-    for path in found(f"{PREFIX}*/{column}=*"):
-        batch, n = path.getParent().getName()[len(PREFIX):].split("_of_")
-        if (int(batch), int(n)) in written:
-            written[int(batch), int(n)][int(path.getName()[len(column) + 1:])] = path.toString()
-    newest: dict[int, str] = {}
-    for (batch, n), copies in sorted(written.items()):
-        if len(copies) != n:
-            raise FileNotFoundError(f"{root}: batch {batch} has {len(copies)} of its {n} state buckets")
-        newest |= copies
-    return newest
-
-
-def newest_generation(spark: SparkSession, root: str, name: str) -> int:
-    """Number of the newest ``NAME-<number>`` folder that holds a complete batch, or 0."""
-    fs, hroot = _fs(spark, root)
-    done = fs.globStatus(spark._jvm.org.apache.hadoop.fs.Path(hroot, f"{name}-*/{PREFIX}*/_SUCCESS")) or []
-    return max((int(st.getPath().getParent().getParent().getName()[len(name) + 1:]) for st in done), default=0)
+def remove(spark: SparkSession, path: str) -> None:
+    """Remove a folder that the caller wrote itself."""
+    fs, hpath = _fs(spark, path)
+    fs.delete(hpath, True)

@@ -3,7 +3,6 @@
 from __future__ import annotations
 
 import os
-from collections.abc import Sequence
 from functools import reduce
 
 from pyspark.sql import DataFrame, SparkSession
@@ -35,26 +34,28 @@ class RegionTotals(Consumer):
     """Keeps the newest state of every order, and totals over the live ones.
 
     A micro-batch takes its orders' earlier states off the totals and adds their
-    new ones.  It starts from the totals of the batches before it and writes its
-    own, so a replay counts once.  Where there are none, as after
-    ``rebuild_state``, they are counted from the state.
+    new ones.  It starts from the totals of the batch before it and writes its
+    own, so a replay counts once.
     """
 
     def __init__(self, spark: SparkSession, root: str, **options):
         super().__init__(spark, root, REGION_ORDERS, **options)
 
-    @property
-    def totals_root(self) -> str:
-        return self._p("region_totals", os.path.basename(self.state_root))
+    def _stored(self, root: str, batch_id: int) -> DataFrame | None:
+        """Totals after a batch; None before the first one."""
+        if batch_id < 0:
+            return None
+        return self.spark.read.schema(TOTALS).parquet(folders.batch_folder(os.path.join(root, "totals"), batch_id))
 
-    def _merge_buckets(self, events: DataFrame, touched: Sequence[int], batch_id: int) -> None:
-        super()._merge_buckets(events, touched, batch_id)
-        changed = events.select("order_id").distinct()
-        parts = [_totals(self.state(batch_id + 1, touched).join(changed, "order_id", "left_semi"))]
-        before = self.state(batch_id, touched)
+    def apply_batch(self, changed: DataFrame, batch_id: int) -> None:
+        super().apply_batch(changed, batch_id)
+        new = self._target.written(batch_id)
+        parts = [_totals(new)]
+        before = self._target.read(batch_id - 1)
         if before is not None:
-            parts.append(_totals(before.join(changed, "order_id", "left_semi"), -1))
-        earlier = self._stored(batch_id)
+            parts.append(_totals(before.join(new.select("order_id"), "order_id", "left_semi"), -1))
+        root = os.path.dirname(self._target.root)
+        earlier = self._stored(root, batch_id - 1)
         if earlier is not None:
             parts.append(earlier)
         sums = reduce(DataFrame.unionByName, parts).groupBy("region").agg(
@@ -62,18 +63,11 @@ class RegionTotals(Consumer):
             F.sum("amounts").alias("amounts"),
             F.sum("total").cast("decimal(22,2)").alias("total"),
         )
-        folders.write_batch(sums.where("orders > 0"), self.totals_root, batch_id)
-
-    def _stored(self, below: int | None = None) -> DataFrame | None:
-        """Totals after the newest batch (below ``below``), if there was any."""
-        stored = folders.read_newest(self.spark, self.totals_root, TOTALS, below)
-        if stored is None and (state := self.state(below)) is not None:
-            return _totals(state)
-        return stored
+        folders.write_batch(sums.where("orders > 0"), os.path.join(root, "totals"), batch_id)
 
     def totals(self) -> DataFrame:
         """``region``, ``orders`` and ``total_amount`` of every region with a live order."""
-        stored = self._stored()
+        stored = self._stored(self.state_root, self.committed())
         if stored is None:
             stored = self.spark.createDataFrame([], TOTALS)
         return stored.selectExpr("region", "orders", "if(amounts > 0, total, NULL) AS total_amount")

@@ -31,7 +31,7 @@ def _changes(spark, *rows):
 def test_region_totals_follow_moves_deletes_and_replays(spark, work):
     feed = os.path.join(work, "feed")
     source = _orders(spark, (1, "north", "10"), (2, "north", "5"), (3, None, "7"))
-    consumer = RegionTotals(spark, os.path.join(work, "totals"), buckets=2)
+    consumer = RegionTotals(spark, os.path.join(work, "totals"), partitions=2)
 
     def totals():
         consumer.sync([feed], first_snapshot(source), 0)
@@ -43,10 +43,11 @@ def test_region_totals_follow_moves_deletes_and_replays(spark, work):
     late.write.mode("append").parquet(feed)
     expected = {("south", 2, Decimal(12)), (None, 1, Decimal(7))}
     assert totals() == expected
-    again = consumer._events(late)
-    last = int(consumer.run_log().agg(F.max("batch_id")).first()[0])
-    touched = [r[0] for r in again.select("_bucket").distinct().collect()]
-    consumer._merge_buckets(again, touched, last)  # the last batch once more
+    last = consumer.committed()
+    changed = consumer._target.written(last)
+    winner = F.struct(*(c for c in changed.columns if c != "order_id")).alias("winner")
+    again = changed.select("order_id", winner).collect()  # as the batch's own files are written anew
+    consumer.apply_batch(spark.createDataFrame(again, changed.select("order_id", winner).schema), last)  # the last batch once more
     assert {tuple(r) for r in consumer.totals().collect()} == expected
     consumer.rebuild_state()
     assert {tuple(r) for r in consumer.totals().collect()} == expected
@@ -55,7 +56,7 @@ def test_region_totals_follow_moves_deletes_and_replays(spark, work):
 def test_late_event_splits_the_period_it_falls_in(spark, work):
     feed = os.path.join(work, "feed")
     source = _orders(spark, (1, "north", "10"))
-    consumer = Consumer(spark, os.path.join(work, "history"), ORDER_HISTORY, buckets=2)
+    consumer = Consumer(spark, os.path.join(work, "history"), ORDER_HISTORY, partitions=2)
 
     def periods():
         consumer.sync([feed], first_snapshot(source), 0)

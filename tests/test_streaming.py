@@ -12,6 +12,7 @@ import shutil
 from decimal import Decimal
 
 import pytest
+from pyspark.errors import AnalysisException
 from pyspark.sql import functions as F
 
 from rowtide.functions.changes import COMMIT_TIMESTAMP, COMMIT_VERSION
@@ -29,7 +30,7 @@ from rowtide.streaming.feed_stream import read_ledger
 def _append(feed_dir, events, version):
     ts = F.timestamp_seconds(F.lit(1767225600 + version * 864000))
     out = events.withColumn(COMMIT_VERSION, F.lit(version).cast("bigint")).withColumn(COMMIT_TIMESTAMP, ts)
-    out.select(*FEED_COLUMNS).write.mode("append").parquet(feed_dir)
+    out.select(*FEED_COLUMNS).coalesce(1).write.mode("append").parquet(feed_dir)
 
 
 def _snapshot(table):
@@ -194,34 +195,76 @@ def test_update_images_reach_the_ledger_and_the_post_image_wins(spark, work):
     assert row["amount"] == Decimal("50.00") and row["amount_with_tax"] == Decimal("55.00")
 
 
-def test_bucket_count_is_fixed_when_the_consumer_is_created(spark, work):
+def test_partition_count_is_fixed_when_the_consumer_is_created(spark, work):
     table = seed_orders(spark, 40)
     feed_dir = os.path.join(work, "feed")
     spark.createDataFrame([], FEED_SCHEMA).write.parquet(feed_dir)
     root = os.path.join(work, "a")
-    Consumer(spark, root, ENRICHED_ORDERS, buckets=4).sync([feed_dir], _snapshot(table), 0)
+    Consumer(spark, root, ENRICHED_ORDERS, partitions=3).sync([feed_dir], _snapshot(table), 0)
     keys = spark.createDataFrame([(7,)], "order_id long")
     _, deletes = mutations.delete_by_keys(table, keys, 1)
     _append(feed_dir, deletes.drop(COMMIT_VERSION), 1)
-    later = Consumer(spark, root, ENRICHED_ORDERS, buckets=32)
+    before = spark.conf.get("spark.sql.shuffle.partitions")
+    later = Consumer(spark, root, ENRICHED_ORDERS, partitions=5)
     assert later.catch_up([feed_dir]) == 1
-    buckets = {r["_bucket"] for r in later.state().select("_bucket").distinct().collect()}
-    assert buckets <= set(range(4))
+    state = spark.read.format("state-metadata").load(os.path.join(later.state_root, "checkpoint")).first()
+    assert state["numPartitions"] == 3
+    assert spark.conf.get("spark.sql.shuffle.partitions") == before
     assert later.target().count() == 39
 
 
+def _bytes_by_file(root):
+    paths = (os.path.join(folder, name) for folder, _, names in os.walk(root) for name in names)
+    return {path: os.path.getsize(path) for path in paths}
+
+
+def test_a_small_batch_writes_as_much_on_a_large_table(spark, work):
+    written, files = {}, {}
+    for rows in (1_000, 100_000):
+        feed_dir, root = os.path.join(work, f"feed{rows}"), os.path.join(work, f"a{rows}")
+        spark.createDataFrame([], FEED_SCHEMA).write.parquet(feed_dir)
+        table = seed_orders(spark, rows)
+        a = Consumer(spark, root, ENRICHED_ORDERS, partitions=4)
+        a.sync([feed_dir], _snapshot(table), 0)
+        before = _bytes_by_file(root)
+        spread = table.where(F.col("order_id") % (rows // 100) == 0).withColumn("_change_type", F.lit("delete"))
+        _append(feed_dir, spread, 5)
+        assert a.catch_up([feed_dir]) == 100
+        new = {path: size for path, size in _bytes_by_file(root).items() if path not in before}
+        written[rows], files[rows] = sum(new.values()), sum(before.values())
+        assert a.target().count() == rows - 100
+    assert files[100_000] > 20 * files[1_000] or files[100_000] > 2_000_000
+    assert written[100_000] < 1.5 * written[1_000]
+
+
+def test_runs_stay_few_and_old_ones_go(spark, work):
+    feed_dir, root = os.path.join(work, "feed"), os.path.join(work, "a")
+    table = seed_orders(spark, 64)
+    spark.createDataFrame([], FEED_SCHEMA).write.parquet(feed_dir)
+    for version in range(1, 9):
+        changed = table.where(F.col("order_id") % 8 == version % 8).withColumn("_change_type", F.lit("update_postimage"))
+        _append(feed_dir, changed.withColumn("amount", F.lit(version).cast("decimal(12,2)")), version)
+    a = Consumer(spark, root, ENRICHED_ORDERS, partitions=2, max_files_per_trigger=1)
+    a.sync([feed_dir], _snapshot(table), 0)
+    assert a.committed() > 7
+    live = a._target.live(a.committed())
+    assert len(live) <= 4 and all(older > newer for (_, older), (_, newer) in zip(live, live[1:]))
+    runs = [name for name in os.listdir(a._target.root) if name != "lists"]
+    assert len(runs) <= len(live) + 4
+    assert sorted(tuple(r) for r in a.target().collect()) == _expected_enriched(spark, table, feed_dir)
+
+
 class _Stopped(Consumer):
     """A consumer that stops ``when`` a batch's state is being written."""
 
     when = ""
 
-    def _merge_buckets(self, events, touched, batch_id):
+    def apply_batch(self, changed, batch_id):
         if self.when == "before":
             raise RuntimeError("stopped before the write")
-        super()._merge_buckets(events, touched, batch_id)
-        if self.when == "during":  # some buckets are in place, and the batch is not marked complete
-            for done in glob.glob(os.path.join(self.state_root, f"batch={batch_id:012d}_of_*", "*SUCCESS*")):
-                os.remove(done)
+        super().apply_batch(changed, batch_id)
+        if self.when == "during":  # the run is in place, and the list that names it is not
+            shutil.rmtree(os.path.join(self.state_root, "target", "lists", f"batch={batch_id:012d}"))
         raise RuntimeError("stopped after the write")
 
 
@@ -230,14 +273,13 @@ def test_state_survives_a_stop_during_its_write(spark, work, when):
     table = seed_orders(spark, 20)
     feed_dir, root = os.path.join(work, "feed"), os.path.join(work, "a")
     spark.createDataFrame([], FEED_SCHEMA).write.parquet(feed_dir)
-    Consumer(spark, root, ENRICHED_ORDERS, buckets=3).sync([feed_dir], _snapshot(table), 0)
+    Consumer(spark, root, ENRICHED_ORDERS, partitions=3).sync([feed_dir], _snapshot(table), 0)
     _append(feed_dir, _dirty_changes(spark, 4), 4)
     stopped = _Stopped(spark, root, ENRICHED_ORDERS)
     stopped.when = when
     with pytest.raises(Exception):
         stopped.catch_up([feed_dir])
-    if when != "after":
-        assert Consumer(spark, root, ENRICHED_ORDERS).target().count() == 20
+    assert Consumer(spark, root, ENRICHED_ORDERS).target().count() == 20
     again = Consumer(spark, root, ENRICHED_ORDERS)
     assert again.catch_up([feed_dir]) == 5
     assert sorted(tuple(r) for r in again.target().collect()) == _expected_enriched(spark, table, feed_dir)
@@ -247,13 +289,13 @@ def test_lost_state_is_noticed_and_rebuilt_from_the_ledger(spark, work):
     table = seed_orders(spark, 20)
     feed_dir, root = os.path.join(work, "feed"), os.path.join(work, "a")
     spark.createDataFrame([], FEED_SCHEMA).write.parquet(feed_dir)
-    a = Consumer(spark, root, ENRICHED_ORDERS, buckets=3)
+    a = Consumer(spark, root, ENRICHED_ORDERS, partitions=3)
     a.sync([feed_dir], _snapshot(table), 0)
     _append(feed_dir, _dirty_changes(spark, 4), 4)
     a.catch_up([feed_dir])
-    lost = glob.glob(os.path.join(a.state_root, "batch=*", "_bucket=1"))[0]
+    lost = glob.glob(os.path.join(a.state_root, "target", "0*"))[0]
     shutil.rmtree(lost)
-    with pytest.raises(FileNotFoundError):
+    with pytest.raises(AnalysisException, match="PATH_NOT_FOUND"):
         a.target()
 
     a.rebuild_state()
