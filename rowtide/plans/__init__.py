@@ -13,7 +13,7 @@ from collections.abc import Callable
 
 from pyspark.sql import DataFrame, SparkSession
 
-from rowtide.plans import console, consumers, drill, erasure, feed, history, mutations, state, targets
+from rowtide.plans import console, consumers, drill, erasure, feed, history, mutations, retention, state, targets
 
 Job = Callable[[SparkSession, str], DataFrame]
 
@@ -28,6 +28,8 @@ JOBS: dict[str, Job] = {
     "changes_since": feed.changes_since,
     "latest_version": feed.latest_version,
     "expire_changes": feed.expire_changes,
+    "compact_change_feed": retention.compact_change_feed,
+    "recover_expired_consumers": retention.recover_expired_consumers,
     "snapshot_as_inserts": feed.snapshot_as_inserts,
     "ensure_table": feed.ensure_table,
     "dedupe_change_feed": feed.dedupe_change_feed,
@@ -52,6 +54,7 @@ JOBS: dict[str, Job] = {
     "most_changed_orders": history.most_changed_orders,
     "round_changed_keys": history.round_changed_keys,
     "round_history": history.round_history,
+    "changed_orders_by_round_span": history.changed_orders_by_round_span,
     "version_as_of_time": history.version_as_of_time,
     "adjustment_totals": history.adjustment_totals,
     # Console.
@@ -78,6 +81,7 @@ JOBS: dict[str, Job] = {
     "batch_commit_latency": console.batch_commit_latency,
     "orphan_lines": targets.orphan_lines,
     "repair_line_target": targets.repair_line_target,
+    "find_line_damage": targets.find_line_damage,
     "target_history": targets.target_history,
     "relay_target_changes": targets.relay_target_changes,
     # Requests and mutations.
@@ -98,6 +102,8 @@ JOBS: dict[str, Job] = {
     "sync_order_lines": consumers.sync_order_lines,
     "sync_order_history": consumers.sync_order_history,
     "sync_region_totals": consumers.sync_region_totals,
+    "sync_varying_lines": consumers.sync_varying_lines,
+    "inspect_consumer_state": consumers.inspect_consumer_state,
     "backfill_new_consumer": consumers.backfill_new_consumer,
     "catch_up_consumers": consumers.catch_up_consumers,
     "restore_and_catch_up": consumers.restore_and_catch_up,

@@ -39,7 +39,7 @@ from rowtide.session import new_run_folder
 from rowtide.sources.feed import snapshot_as_inserts
 from rowtide.sources.tables import FEED_COLUMNS, ORDER_COLUMNS, PAYLOAD_COLUMNS, Tables
 from rowtide.streaming import folders
-from rowtide.streaming.consumer import CONSUMERS, ENRICHED_ORDERS, ORDER_HISTORY, ORDER_LINES, Consumer
+from rowtide.streaming.consumer import CONSUMERS, ENRICHED_ORDERS, ORDER_HISTORY, ORDER_LINES, VARYING_LINES, Consumer
 from rowtide.streaming.feed_stream import (
     append_ledger as start_ledger,
     read_change_stream as change_stream,
@@ -81,6 +81,54 @@ def sync_order_lines(spark: SparkSession, tables_dir: str, root: str | None = No
     return _sync(spark, tables_dir, ORDER_LINES, root, "sync_order_lines")
 
 
+def sync_varying_lines(spark: SparkSession, tables_dir: str, root: str | None = None) -> DataFrame:
+    """One to three lines for every live order, by its amount; lines that an order loses are gone."""
+    orders = _sync(spark, tables_dir, VARYING_LINES, root, "sync_varying_lines")
+    return orders.select("order_id", F.explode("lines").alias("line"), "customer", "region").select(
+        "order_id", "line.line_number", "customer", "region", "line.line_amount"
+    )
+
+
+def inspect_consumer_state(spark: SparkSession, tables_dir: str, root: str | None = None) -> DataFrame:
+    """What the two consumers have really stored, read from their checkpoints and files.
+
+    Both first read all there is.  A key differs if it is live on one side only,
+    or has another value there, in the state of the checkpoint and in the target.
+    """
+    t = Tables(spark, tables_dir)
+    work = _root(spark, "inspect_consumer_state", root)
+    reports = []
+    for name, spec in CONSUMERS.items():
+        consumer = Consumer(spark, os.path.join(work, name), spec)
+        consumer.sync([t.path("order_changes")], first_snapshot(t.source), 0)
+        reports.append((name, *consumer_report(consumer)))
+    return spark.createDataFrame(reports, REPORT_SCHEMA)
+
+
+REPORT_SCHEMA = (
+    "consumer string, position bigint, live_keys bigint, deleted_keys bigint, ledger_events bigint, "
+    "quarantined_events bigint, target_rows bigint, differing_keys bigint"
+)
+
+
+def consumer_report(consumer: Consumer) -> tuple[int | None, ...]:
+    """Position, live and deleted keys, events, quarantined events, target rows and differing keys."""
+    target, state, keys = consumer.target(), consumer.stored_state(), list(consumer.spec.keys)
+    ledger, bad = read_ledger(consumer.spark, consumer.ledger_path).count(), consumer.quarantine().count()
+    if state is None:
+        return None, 0, 0, ledger, bad, target.count(), target.select(*keys).distinct().count()
+    known = F.col("order_id").isNotNull()
+    position, live, deleted = state.agg(
+        F.max(COMMIT_VERSION), F.count_if(known & F.col("_live")), F.count_if(known & ~F.col("_live"))
+    ).first()
+    sides = [
+        rows.select(*keys, F.struct(*target.columns).alias(name))
+        for name, rows in (("state", state.where(known & F.col("_live"))), ("target", target))
+    ]
+    wrong = sides[0].join(sides[1], keys, "full").where("NOT state <=> target").select(*keys).distinct().count()
+    return position, live, deleted, ledger, bad, target.count(), wrong
+
+
 def sync_order_history(spark: SparkSession, tables_dir: str, root: str | None = None) -> DataFrame:
     """Every state that an order has had, with the versions between which it held.
 

@@ -7,6 +7,8 @@ lazy DataFrame.
 
 from __future__ import annotations
 
+import os
+
 from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
@@ -25,6 +27,7 @@ from rowtide.operators.apply import orders_state
 from rowtide.operators.positions import baseline_version_of
 from rowtide.operators.ranges import tag_with_ranges
 from rowtide.operators.requests import requested_keys
+from rowtide.session import new_run_folder
 from rowtide.sources.tables import Tables
 
 TOP_CHANGED = 20
@@ -166,6 +169,54 @@ def round_history(spark: SparkSession, tables_dir: str) -> DataFrame:
     )
 
 
+def changed_orders_by_round_span(spark: SparkSession, tables_dir: str, work_dir: str | None = None) -> DataFrame:
+    """Distinct orders changed over every run of consecutive rounds.
+
+    The orders that each round changed are stored once, in ``changed_orders`` of
+    the work folder, each with the round that changed it before.  An order counts
+    in a span at the first of the span's rounds that changed it: where the round
+    before lies outside.  So a few numbers for each pair of rounds answer every
+    span, and the feed is read once.
+    """
+    t = Tables(spark, tables_dir)
+    work = work_dir or new_run_folder(spark, "changed_orders_by_round_span")
+    in_order = Window.orderBy("baseline_version", "marker_id")
+    rounds = t.markers.distinct().select(
+        "marker_id",
+        "baseline_version",
+        F.lead("baseline_version").over(in_order).alias("_next"),
+        F.row_number().over(in_order).alias("round"),
+    )
+    rows = t.feed.where("order_id IS NOT NULL").select("order_id", COMMIT_VERSION)
+    changed = tag_with_ranges(rows, rounds, COMMIT_VERSION, "baseline_version", "_next", ["round"])
+    earlier = Window.partitionBy("order_id").orderBy("round")
+    path = os.path.join(work, "changed_orders")
+    (
+        changed.select("round", "order_id")
+        .distinct()
+        .withColumn("previous", F.coalesce(F.lag("round").over(earlier), F.lit(0)))
+        .write.mode("overwrite")
+        .parquet(path)
+    )
+    pairs = spark.read.parquet(path).groupBy("previous", "round").agg(F.count("*").alias("orders"))
+    firsts = (
+        pairs.withColumn("first", F.explode(F.expr("sequence(previous + 1, round)")))
+        .groupBy("first", F.col("round").alias("last"))
+        .agg(F.sum("orders").alias("orders"))
+    )
+    last = rounds.agg(F.max("round")).first()[0] or 0
+    spans = rounds.select(F.col("round").alias("first"), F.explode(F.expr(f"sequence(round, {max(last, 1)})")).alias("last"))
+    ids = {side: rounds.select(F.col("round").alias(side), F.col("marker_id").alias(f"{side}_marker_id")) for side in ("first", "last")}
+    so_far = Window.partitionBy("first").orderBy("last")
+    return (
+        spans.join(firsts, ["first", "last"], "left")
+        .withColumn("changed_orders", F.coalesce(F.sum("orders").over(so_far), F.lit(0)))
+        .join(ids["first"], "first")
+        .join(ids["last"], "last")
+        .select("first_marker_id", "last_marker_id", "changed_orders")
+    )
+
+
 def version_as_of_time(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Per reset marker: the newest commit version at or before its reset time.
 

@@ -17,6 +17,7 @@ from rowtide.operators.apply import latest_per_key, order_events, orders_state
 from rowtide.operators.positions import ENRICHED_ORDERS, ORDER_LINES, position_of
 from rowtide.operators.ranges import tag_with_ranges
 from rowtide.operators.views import enrich_with_tax
+from rowtide.operators.sketch import WIDTH, differences, sketch
 from rowtide.session import new_run_folder
 from rowtide.sources.tables import LINES_TARGET_SCHEMA, PAYLOAD_COLUMNS, Tables
 from rowtide.streaming import folders
@@ -28,10 +29,28 @@ LINE_VALUES = ("customer", "region", "line_amount")
 VERSIONS_AT_A_TIME = 1 << 16
 
 
-def _state_of_lines(t: Tables) -> DataFrame:
-    """Winner of every order at the position of ``order_lines``, deletes included."""
+def _state_of_lines(t: Tables, orders: DataFrame | None = None) -> DataFrame:
+    """Winner of every order (or of some ``orders``) at the position of ``order_lines``, deletes included."""
     position = F.lit(position_of(t.batches, ORDER_LINES)).cast("bigint")
-    return orders_state(t.source, t.feed, position)
+    source, feed = t.source, t.feed
+    if orders is not None:
+        source, feed = (table.join(orders, "order_id", "left_semi") for table in (source, feed))
+    return orders_state(source, feed, position)
+
+
+def _implied_lines(t: Tables, orders: DataFrame | None = None) -> DataFrame:
+    """The lines that the position of ``order_lines`` implies."""
+    return (
+        _state_of_lines(t, orders)
+        .where("_live")
+        .select(
+            "order_id",
+            F.explode(F.sequence(F.lit(1), F.lit(LINES_PER_ORDER)).cast("array<bigint>")).alias("line_number"),
+            "customer",
+            "region",
+            split_amount("amount", LINES_PER_ORDER).alias("line_amount"),
+        )
+    )
 
 
 def orphan_lines(spark: SparkSession, tables_dir: str) -> DataFrame:
@@ -70,25 +89,31 @@ def repair_line_target(spark: SparkSession, tables_dir: str, work_dir: str | Non
     """
     t = Tables(spark, tables_dir)
     work = work_dir or new_run_folder(spark, "repair_line_target")
-    expected = (
-        _state_of_lines(t)
-        .where("_live")
-        .select(
-            "order_id",
-            F.explode(F.sequence(F.lit(1), F.lit(LINES_PER_ORDER)).cast("array<bigint>")).alias("line_number"),
-            "customer",
-            "region",
-            split_amount("amount", LINES_PER_ORDER).alias("line_amount"),
-        )
-    )
     checked = os.path.join(work, "checked_lines")
-    line_issues(t.lines_target, expected).write.mode("overwrite").parquet(checked)
+    line_issues(t.lines_target, _implied_lines(t)).write.mode("overwrite").parquet(checked)
     lines = spark.read.parquet(checked)
     repaired = lines.where("issue IS NULL OR issue <> 'extra'").select(*LINES_TARGET_SCHEMA.names)
     repaired.write.mode("overwrite").parquet(os.path.join(work, "order_lines_target.parquet"))
     return lines.where("issue IS NOT NULL")
 
 
+def find_line_damage(spark: SparkSession, tables_dir: str, width: int = WIDTH) -> DataFrame:
+    """Wrong lines of the stored line table, found without joining it to the lines it should have.
+
+    Both sides are sketched, and the difference of the sketches names the orders
+    with wrong lines.  Only those are read again and compared.  If there are more
+    than ``width`` lets the sketches tell, the whole tables are compared.
+    """
+    t = Tables(spark, tables_dir)
+    sides = [sketch(lines, LINE_KEY, LINE_VALUES, width) for lines in (t.lines_target, _implied_lines(t))]
+    found = differences(*sides, LINE_KEY, width)
+    if found is None:
+        return line_issues(t.lines_target, _implied_lines(t)).where("issue IS NOT NULL")
+    orders = spark.createDataFrame([(order,) for order in {row[0] for row in found}], "order_id bigint")
+    stored = t.lines_target.join(orders, "order_id", "left_semi")
+    return line_issues(stored, _implied_lines(t, orders)).where("issue IS NOT NULL")
+
+
 def target_changes(events: DataFrame, batches: DataFrame) -> DataFrame:
     """What each committed batch changed in a one-row-per-order target.
 

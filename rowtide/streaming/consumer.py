@@ -147,6 +147,27 @@ ORDER_LINES = ConsumerSpec(
     view=_lines_view,
     target_columns=("order_id", "line_number", "customer", "region", "line_amount"),
 )
+#: Lines of an order by its amount: up to each bound so many, above the last one more.
+LINE_BOUNDS = (100, 1000)
+
+
+def _varying_lines_view(events: DataFrame) -> DataFrame:
+    n = F.lit(len(LINE_BOUNDS) + 1)
+    for lines, bound in reversed(list(enumerate(LINE_BOUNDS, 1))):
+        n = F.when(F.col("amount") <= bound, lines).otherwise(n)
+    n = F.when(F.col("amount").isNull(), 1).otherwise(n)
+    shares = [F.when(n == k, split_amount("amount", k)) for k in range(1, len(LINE_BOUNDS) + 2)]
+    line = F.coalesce(*shares).alias("line_amount")
+    return events.withColumn("lines", F.transform(F.sequence(F.lit(1), n), lambda i: F.struct(i.alias("line_number"), line)))
+
+
+# One row per order that holds all its lines, so that an order's new lines replace the old ones together.
+VARYING_LINES = ConsumerSpec(
+    name="varying_lines",
+    keys=("order_id",),
+    view=_varying_lines_view,
+    target_columns=("order_id", "customer", "region", "lines"),
+)
 CONSUMERS = {c.name: c for c in (ENRICHED_ORDERS, ORDER_LINES)}
 
 # Keeps every version of an order, not only the newest.
@@ -231,9 +252,13 @@ class Consumer:
         return self.spark.read.schema(SNAPSHOT_META_SCHEMA).parquet(self._p("snapshot_meta")).first()
 
     # Ingest ---------------------------------------------------------------
-    def ingest(self, feed_paths: Sequence[str]) -> None:
-        """Append unread feed events (and the staged snapshot) to the ledger."""
-        v = self.snapshot_version()
+    def ingest(self, feed_paths: Sequence[str], after: int | None = None) -> None:
+        """Append unread feed events (and the staged snapshot) to the ledger.
+
+        Files of a feed that was written anew, as by compaction, are new to the
+        consumer; with its position as ``after`` it reads no event of them twice.
+        """
+        v = max(self.snapshot_version(), after or 0)
         streams = [
             self.spark.readStream.schema(FEED_SCHEMA).parquet(self._p("snapshot"))
         ] + [
@@ -338,14 +363,14 @@ class Consumer:
         self.stage_snapshot(snapshot, snapshot_version)
         return self.catch_up(feed_paths)
 
-    def catch_up(self, feed_paths: Sequence[str]) -> int:
-        """Ingest and apply unread events; the number of feed rows this run applied.
+    def catch_up(self, feed_paths: Sequence[str], after: int | None = None) -> int:
+        """Ingest and apply unread events (above ``after``); the number of feed rows this run applied.
 
         A batch that an earlier run began but did not commit is applied, and
         counted, by this one.
         """
         self._feed_events = 0
-        self.ingest(feed_paths)
+        self.ingest(feed_paths, after)
         self.apply()
         self.audit()
         return self._feed_events
@@ -412,5 +437,6 @@ class Consumer:
             "amount_with_tax": money,
             "line_amount": money,
             "valid_from": T.LongType(),
+            "lines": T.ArrayType(T.StructType([T.StructField("line_number", T.IntegerType()), T.StructField("line_amount", money)])),
         }
         return T.StructType([T.StructField(c, types[c]) for c in self.spec.target_columns])
