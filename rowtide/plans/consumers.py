@@ -34,7 +34,15 @@ from rowtide.operators.periods import valid_periods
 from rowtide.operators.positions import position_of, positions_of
 from rowtide.operators.ranges import tag_with_ranges
 from rowtide.operators.views import drop_preimages, enrich_with_tax
-from rowtide.plans.mutations import current_table, living_feed, publish_table, restore_rows, write_change_rows
+from rowtide.plans.mutations import (
+    commit,
+    committed_changes,
+    current_table,
+    living_feed,
+    living_source,
+    publish_table,
+    restore_rows,
+)
 from rowtide.session import new_run_folder
 from rowtide.sources.feed import snapshot_as_inserts
 from rowtide.sources.tables import FEED_COLUMNS, ORDER_COLUMNS, PAYLOAD_COLUMNS, Tables
@@ -339,9 +347,9 @@ RESTORE_COLUMNS = (*ORDER_COLUMNS, CHANGE_TYPE, COMMIT_VERSION)
 def restore(spark: SparkSession, t: Tables, work: str) -> tuple[DataFrame, str]:
     """Re-insert archived orders that are not live, and mark a baseline.
 
-    The insert events, at the next version, are appended to the feed before the
-    restored table is published; then the single baseline row is replaced.
-    Returns the inserts and the folder that extends the feed.
+    The insert events, at the next version, and the restored table are one commit;
+    then the single baseline row is replaced.  Returns the inserts and where the
+    feed of the work folder goes on.
     """
     top = living_feed(t, work).agg(F.max(COMMIT_VERSION).alias("_top"))
     live = current_table(spark, t, work)
@@ -354,19 +362,17 @@ def restore(spark: SparkSession, t: Tables, work: str) -> tuple[DataFrame, str]:
             (F.coalesce(F.col("_top"), F.lit(0)) + 1).cast("bigint").alias(COMMIT_VERSION),
         )
     )
-    written = spark.read.parquet(publish_table(inserts, work, "commits"))
-    feed_ext = write_change_rows(written, work)
-    restored = live.unionByName(written.select(*ORDER_COLUMNS))
-    table_path = publish_table(restored, work, "source_orders")
+    written = spark.read.parquet(publish_table(inserts, work, "restored_orders"))
+    commit(live.unionByName(written.select(*ORDER_COLUMNS)), written, work, "restore")
     # With nothing to restore, the baseline is the newest version there is.
     version = written.select(COMMIT_VERSION).union(top).agg(F.max(COMMIT_VERSION).alias("v")).first()["v"]
-    baseline = spark.read.parquet(table_path).agg(F.count("*").alias("seed_rows")).select(
+    baseline = living_source(t, work).agg(F.count("*").alias("seed_rows")).select(
         F.lit(version).cast("bigint").alias("baseline_version"),
         "seed_rows",
         F.current_timestamp().alias("reset_at"),
     )
     publish_table(baseline, work, "demo_baseline")
-    return written, feed_ext
+    return written, committed_changes(work)
 
 
 def restore_and_catch_up(spark: SparkSession, tables_dir: str, root: str | None = None) -> DataFrame:

@@ -68,6 +68,21 @@ def write_batch(df: DataFrame, root: str, batch_id: int) -> str:
     return path
 
 
+def rename(spark: SparkSession, path: str, to: str) -> None:
+    """Give a folder its final name; on HDFS and local disks this happens at once or not at all."""
+    fs, hpath = _fs(spark, path)
+    target = spark._jvm.org.apache.hadoop.fs.Path(to)
+    fs.mkdirs(target.getParent())
+    if fs.exists(target) or not fs.rename(hpath, target):
+        raise FileExistsError(f"{to}: written by another job")
+
+
+def matching(spark: SparkSession, pattern: str) -> list[str]:
+    """Files and folders that match a pattern, sorted."""
+    fs, hpattern = _fs(spark, pattern)
+    return sorted(st.getPath().toString() for st in fs.globStatus(hpattern) or [])
+
+
 def remove(spark: SparkSession, path: str) -> None:
     """Remove a folder that the caller wrote itself."""
     fs, hpath = _fs(spark, path)

@@ -147,3 +147,44 @@ def test_damaged_line_target_is_repaired(spark, tables, tmp_path):
     again = targets.line_issues(repaired, spark.createDataFrame(repaired.collect(), repaired.schema))
     assert repaired.count() == 6 and again.where("issue IS NOT NULL").count() == 0
     assert {r.line_amount for r in repaired.collect()} == {Decimal("1.51")}
+
+
+@pytest.mark.parametrize("job", ["delete_by_keys", "insert_missing", "update_rows"])
+def test_a_stopped_mutation_leaves_each_event_once(spark, tables, tmp_path, monkeypatch, job):
+    orders = [(i, "Ann", "EU", Decimal(i), None) for i in (1, 2, 3)]
+    folder = tables(
+        source_orders=orders[:2],
+        order_archive=[(*orders[2], at(1))],
+        key_requests=[(1, "delete", "1", at(1), "ops")],
+        amount_adjustments=[(1, 2, Decimal(5), None, at(1), "ops")],
+    )
+    work = str(tmp_path / "work")
+    run = getattr(mutations, job)
+    t = mutations.Tables(spark, folder)
+    write, rename = mutations.write_feed, mutations.folders.rename
+
+    def stopped(*_args, **_options):
+        raise RuntimeError("stopped")
+
+    def stopped_after(spark, path, to):
+        rename(spark, path, to)
+        raise RuntimeError("stopped")
+
+    for where, name, stop in ((mutations, "write_feed", stopped), (mutations.folders, "rename", stopped), (mutations.folders, "rename", stopped_after)):
+        monkeypatch.setattr(where, name, stop)
+        with pytest.raises(RuntimeError):
+            run(spark, folder, 7, work)
+        monkeypatch.setattr(mutations, "write_feed", write)
+        monkeypatch.setattr(mutations.folders, "rename", rename)
+        if stop is stopped:  # nothing has changed
+            assert mutations.living_feed(t, work).count() == 0 and mutations.living_source(t, work).count() == 2
+    expected = {
+        "delete_by_keys": ([(1, 1, "delete")], {2: 2}),
+        "insert_missing": ([(3, 3, "insert")], {1: 1, 2: 2, 3: 3}),
+        "update_rows": ([(2, 2, "update_preimage"), (2, 7, "update_postimage")], {1: 1, 2: 7}),
+    }[job]
+    for _ in range(2):
+        rows = run(spark, folder, 7, work)
+        assert sorted((r.order_id, int(r.amount), r._change_type) for r in rows.collect()) == sorted(expected[0])
+        assert mutations.living_feed(t, work).count() == len(expected[0])
+        assert {r.order_id: int(r.amount) for r in mutations.living_source(t, work).collect()} == expected[1]
