@@ -22,6 +22,8 @@ from rowtide.llm.tokens import encoder
 from rowtide.llm.words import text_blocks
 
 PIECES = "doc_id long, piece int, start long, length int, ids_crc32 long, ids binary, task int, number long"
+#: How much room left in tokens, documents and attention cost counts in the choice of a sequence.
+WEIGHTS = (1.0, 0.25, 0.25)
 RUNS = "length int, first long, n long, sequence long, offset int, each int"
 
 
@@ -30,7 +32,7 @@ def best_fit(
     tokens: int,
     documents: int | None = None,
     attention: int | None = None,
-    weights: tuple[float, float, float] = (1.0, 0.0, 0.0),
+    weights: tuple[float, float, float] = WEIGHTS,
     rule: str = "norm",
 ) -> list[tuple[int, int, int, int, int, int]]:
     """Pack ``counts[length]`` pieces of every length, longest first.
@@ -113,7 +115,7 @@ def pack_documents(
     tokens: int = 2048,
     documents: int | None = None,
     attention: int | None = None,
-    weights: tuple[float, float, float] = (1.0, 0.0, 0.0),
+    weights: tuple[float, float, float] = WEIGHTS,
     rule: str = "norm",
     last_id: int = 0,
     keep_ids: bool = True,
@@ -123,8 +125,9 @@ def pack_documents(
     ``docs`` needs ``doc_id`` and ``text``; other columns are ignored, and a
     NULL text is an empty one.  A document is its text's ids and then
     ``last_id``.  A longer one is cut into full pieces, of which the first may
-    be shorter.  ``documents`` and ``attention`` cap what one sequence holds;
-    unset, they don't bind before ``tokens`` does.  Returns a row for each
+    be shorter.  ``documents`` and ``attention`` cap what one sequence holds; unset,
+    they are what ``tokens`` allows, and the room left in them still takes part in
+    the choice of a sequence, by ``weights``.  Returns a row for each
     piece: ``doc_id``, ``piece``, ``start`` (the document's ids before it),
     ``length``, ``ids_crc32``, ``ids`` (little-endian unsigned 32-bit, NULL
     unless ``keep_ids``), ``sequence_id`` and ``offset``.

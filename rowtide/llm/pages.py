@@ -2,6 +2,7 @@
 
 from __future__ import annotations
 
+import hashlib
 import re
 from collections import defaultdict
 from collections.abc import Iterator
@@ -14,7 +15,8 @@ from pyspark.sql import functions as F
 from rowtide.llm.staging import stage
 
 #: A comment, another declaration, or a tag with its attributes.
-TAG = re.compile(r"""<(?:!--.*?(?:-->|\Z)|[!?][^>]*>|(/?)([a-zA-Z][^\s/>]*)((?:[^>"']|"[^"]*"|'[^']*')*)>)""", re.S)
+#: It ends at the next "<" outside quotes, and is never read twice, so that time is linear in broken pages too.
+TAG = re.compile(r"""<(?:!--.*?(?:-->|\Z)|[!?][^<>]*+>|(/?)([a-zA-Z][^\s/<>]*+)((?:[^<>"']|"[^"]*"|'[^']*')*+)>)""", re.S)
 NAMED = re.compile(r"""\b(?:class|id|role)\s*=\s*(?:"([^"]*)"|'([^']*)'|([^\s>]+))""", re.I)
 CLASS = re.compile(r"""\bclass\s*=\s*(?:"([^"]*)"|'([^']*)'|([^\s>]+))""", re.I)
 
@@ -23,14 +25,17 @@ RAW = {"script", "style", "noscript", "template", "textarea", "title", "svg", "i
 #: Elements that never hold the article.
 ASIDE = {"nav", "header", "footer", "aside", "form", "dialog", "menu", "head"}
 CONTAINERS = {"body", "main", "article", "section", "div", "td", "center"} | ASIDE
+VOID = {"br", "hr", "input", "link", "meta", "base", "col", "area", "source", "track", "embed", "param"}
 INLINE = set("a abbr b bdi bdo big cite code data del dfn em font i img ins kbd label mark nobr q s samp small span strike strong sub sup time tt u var wbr".split())
-#: Parts of a class, id or role that name something other than the article.
-OTHER = re.compile(
-    r"(?<![a-z])(?:ads?|adverts?|advertisements?|adsense|sponsored|promo|promotion|banner|cookies?|consent|gdpr|notice|alert|popup|modal"
-    r"|comments?|disqus|replies|respond|sidebar|widget|complementary|menu|nav|navbar|navigation|breadcrumbs?|footer|contentinfo|header|masthead"
-    r"|share|sharing|social|related|recommended|newsletter|subscribe|search|login|toolbar)(?![a-z])",
-    re.I,
+#: Words in a class, id or role that name something other than the article, and what may follow them.
+OTHER_WORDS = (
+    "ads?|adverts?|advertisements?|adsense|sponsored|promos?|promotion|banner|cookies?|consent|gdpr|notice|alert|popup|modal|comments?|disqus"
+    "|replies|respond|sidebar|widgets?|complementary|menu|nav|navbar|navigation|breadcrumbs?|footer|contentinfo|header|masthead|share|sharing"
+    "|social|related|recommended|newsletter|subscribe|search|login|toolbar"
 )
+PLACES = "area|articles|bar|block|box|buttons?|container|content|form|inner|links?|list|posts?|row|section|slot|stories|thread|top|unit|wrap|wrapper"
+#: The whole name must fit: "related-posts" is a list of links, "related-work" a chapter, and "has-sidebar" a layout.
+OTHER = re.compile(rf"(?!(?:has|no|with|without)[-_])(?:[a-z0-9]+[-_]+)*?(?:{OTHER_WORDS})(?:[-_]*(?:{OTHER_WORDS}|{PLACES}|\d+))*", re.I)
 
 
 def _attribute(found: re.Match | None) -> str:
@@ -40,14 +45,16 @@ def _attribute(found: re.Match | None) -> str:
 class Page:
     """Text blocks of a page and the containers they stand in.
 
-    ``paths[i]`` names container ``i`` by the tags and classes from the body
-    down, with digits taken out; ``parents[i]`` is the one around it.  ``blocks``
+    ``paths[i]`` stands for the tags and classes from the body down to container
+    ``i``, with digits taken out; ``parents[i]`` is the one around it.  ``blocks``
     are ``(container, text, characters in links)``, without menus and the like.
     """
 
     def __init__(self, html: str):
         self.paths, self.parents, self.blocks = [""], [-1], []
+        self._inner = [False]
         stack, tags, hidden = [0], [""], [False]
+        opened: dict[str, int] = defaultdict(int)
         text, links, in_link, at, end = [], 0, False, 0, len(html)
 
         def close() -> None:
@@ -57,6 +64,10 @@ class Page:
             text.clear()
             links = 0
 
+        def leave() -> None:
+            opened[tags.pop()] -= 1
+            stack.pop(), hidden.pop()
+
         while at < end:
             tag = TAG.search(html, at)
             run = html[at : tag.start() if tag else end]
@@ -75,41 +86,51 @@ class Page:
                 continue
             if name in RAW:
                 if not tag[1] and not tag[3].endswith("/"):
-                    done = re.compile(rf"</{name}\b[^>]*>", re.I).search(html, at)
+                    done = re.compile(rf"</{name}\b[^>]*(?:>|\Z)", re.I).search(html, at)
                     at = done.end() if done else end
                 continue
             close()
-            if name not in CONTAINERS:
-                continue
             if tag[1]:
-                if name in tags:
-                    last = len(tags) - 1 - tags[::-1].index(name)
-                    del stack[last:], tags[last:], hidden[last:]
+                if opened[name]:
+                    while tags[-1] != name:
+                        leave()
+                    leave()
                 continue
+            if tags[-1] == "p":  # a paragraph ends where the next block begins
+                leave()
             attributes = tag[3]
-            names = " ".join("".join(x) for x in NAMED.findall(attributes)) if attributes else ""
-            other = name in ASIDE or name not in ("body", "main", "article") and bool(OTHER.search(names))
+            names = " ".join("".join(x) for x in NAMED.findall(attributes)).split() if attributes else ()
+            other = name in ASIDE or name not in ("body", "main", "article") and any(map(OTHER.fullmatch, names))
+            if not other and name not in CONTAINERS or name in VOID:
+                continue
             kind = re.sub(r"\d+", "", _attribute(CLASS.search(attributes)) if attributes else "").split()
-            self.paths.append(f"{self.paths[stack[-1]]}>{'.'.join([name, *sorted(kind)])}")
+            path = f"{self.paths[stack[-1]]}>{'.'.join([name, *sorted(kind)])}"
+            self.paths.append(hashlib.blake2b(path.encode(), digest_size=12).hexdigest())
             self.parents.append(stack[-1])
+            self._inner.append(name != "body")
             stack.append(len(self.paths) - 1)
             tags.append(name)
             hidden.append(hidden[-1] or other)
+            opened[name] += 1
         close()
 
     def best(self) -> tuple[str, float]:
-        """Path and score of the container with the most text of its own.
+        """Path and score of the container that holds nearly all the article and little else.
 
-        Text counts without links, in full where it stands, and half as much
-        for each container further out.
+        Text counts without links, in full where it stands, and a tenth less for
+        each container further out, so that one around several sections wins over
+        the longest.  It counts half as much for the whole page.
         """
         scores: dict[str, float] = defaultdict(float)
+        order: dict[str, int] = {}
         for at, text, links in self.blocks:
             score = float(max(0, len(text) - 2 * links))
             while at >= 0 and score >= 1:
                 scores[self.paths[at]] += score
-                at, score = self.parents[at], score / 2
-        return max(((p, s) for p, s in scores.items()), key=lambda x: (x[1], len(x[0]), x[0]), default=("", 0.0))
+                order.setdefault(self.paths[at], at)
+                at = self.parents[at]
+                score *= 0.9 if self._inner[at] else 0.5
+        return max(scores.items(), key=lambda x: (x[1], order[x[0]]), default=("", 0.0))
 
     def text(self, path: str | None) -> str:
         """Blocks inside the containers of ``path``, one to a line."""
@@ -145,7 +166,9 @@ def main_text(pages: DataFrame) -> DataFrame:
     path of tags and classes; the path with most votes on a host is read from
     all its pages.  A page without it, or with nothing in it, is read from its
     own best container; so is one without a host.  Menus, headers, footers,
-    sidebars, notices, adverts, forms and comments are left out.  Returns
+    sidebars, notices, adverts, forms and comments are left out, by their tags or
+    by whole names in ``class``, ``id`` and ``role``; so is a ``header`` inside the
+    article.  A line break ends a block.  A NULL page is empty.  Returns
     ``page_id``, ``url`` and ``text``: its blocks, one to a line, with single
     spaces, and empty if there are none.
     """

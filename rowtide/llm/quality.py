@@ -17,8 +17,8 @@ MEASURES = {
 }
 #: A document fails beyond so many times the middle half's spread.
 REACH = 4.0
-#: Documents that a source needs in a language for thresholds of its own.
-ENOUGH = 200
+#: Documents of a group that weigh as much in its thresholds as those of the wider group do.
+WEIGHT = 200
 
 
 def text_counts(docs: DataFrame) -> DataFrame:
@@ -68,7 +68,8 @@ def thresholds(counts: DataFrame) -> DataFrame:
 
     Each pair is summarised by one quantile sketch for each measure.  Sketches
     of a language's sources merge into the language's, and those into the
-    corpus's; the narrowest with enough documents decides.
+    corpus's.  A group's thresholds are drawn towards those of the wider group,
+    the more so the fewer documents it has.
     """
     sketches = stage(
         counts.where("n_words > 0")
@@ -89,8 +90,13 @@ def thresholds(counts: DataFrame) -> DataFrame:
     langs = fences(sketches.groupBy("lang").agg(*merged), "lang").selectExpr("lang AS l", "n AS n_l", "fences AS by_lang")
     corpus = fences(sketches.groupBy(F.lit("corpus")).agg(*merged)).selectExpr("fences AS by_corpus")
     found = fences(sketches, "lang", "source").join(langs, F.expr("lang <=> l"), "left").crossJoin(F.broadcast(corpus))
-    which = F.when(F.col("n") >= ENOUGH, F.col("fences")).when(F.col("n_l") >= ENOUGH, F.col("by_lang"))
-    return found.select("lang", "source", which.otherwise(F.col("by_corpus")).alias("fences"))
+
+    def drawn(own: str, n: str, wider: str) -> str:
+        ends = (f"{m}_{end}" for m in MEASURES for end in ("from", "to"))
+        return f"struct({', '.join(f'({n} * {own}.{e} + {WEIGHT} * {wider}.{e}) / ({n} + {WEIGHT}) AS {e}' for e in ends)})"
+
+    found = found.withColumn("by_lang", F.expr(drawn("by_lang", "n_l", "by_corpus")))
+    return found.select("lang", "source", F.expr(drawn("fences", "n", "by_lang")).alias("fences"))
 
 
 def judge(docs: DataFrame) -> DataFrame:

@@ -3,11 +3,13 @@
 from __future__ import annotations
 
 import base64
+import os
 import re
-from functools import cache
+from functools import cache, cached_property
 
 import numpy as np
 import tiktoken
+from tokenizers import Tokenizer
 
 #: How the vocabulary's texts are split before byte pairs are merged.
 PATTERN = r"""'s|'t|'re|'ve|'m|'ll|'d| ?\p{L}+| ?\p{N}+| ?[^\s\p{L}\p{N}]+|\s+(?!\S)|\s+"""
@@ -15,6 +17,8 @@ PATTERN = r"""'s|'t|'re|'ve|'m|'ll|'d| ?\p{L}+| ?\p{N}+| ?[^\s\p{L}\p{N}]+|\s+(?
 #: No token crosses such a piece's edge unless white space is doubled.
 PIECE = re.compile(r" ?\S+|\s")
 DOUBLED = re.compile(r"\s\s")
+#: Special tokens have ids of their own, and the libraries disagree on whether these characters are white space.
+ODD = re.compile(r"<\||[\x1c-\x1f\x85]")
 #: Pieces whose ids are remembered by one Python worker.
 REMEMBERED = 400_000
 
@@ -22,8 +26,9 @@ REMEMBERED = 400_000
 class Encoder:
     """Token ids as little-endian unsigned 32-bit integers, with the ids of words remembered.
 
-    ``ranks_path`` names a file of byte-pair ranks.  Strings of special tokens
-    inside a text are ordinary text.
+    ``ranks_path`` names a file of byte-pair ranks.  The tokenizer's own file, with
+    the same name and ``.json``, lies beside it and encodes texts with special
+    tokens or odd control characters.
     """
 
     def __init__(self, ranks_path: str):
@@ -34,8 +39,15 @@ class Encoder:
         for token, rank in ranks.items():
             self._lengths[rank] = len(token)
         self._known: dict[str, bytes] = {}
+        self._tokenizer_path = f"{os.path.splitext(ranks_path)[0]}.json"
+
+    @cached_property
+    def _tokenizer(self) -> Tokenizer:
+        return Tokenizer.from_file(self._tokenizer_path)
 
     def _ids(self, text: str) -> np.ndarray:
+        if ODD.search(text):
+            return np.array(self._tokenizer.encode(text, add_special_tokens=False).ids, "<u4")
         return np.array(self._encoding.encode_ordinary(text), "<u4")
 
     def _learn(self, pieces: list[str], between: str) -> None:
@@ -51,7 +63,7 @@ class Encoder:
 
     def encode(self, texts: list[str | None]) -> list[bytes]:
         """The ids of each text; NULL has none."""
-        pieces = [None if not t or DOUBLED.search(t) else PIECE.findall(t) for t in texts]
+        pieces = [None if not t or DOUBLED.search(t) or ODD.search(t) else PIECE.findall(t) for t in texts]
         new = set().union(*filter(None, pieces)).difference(self._known)
         if len(self._known) + len(new) > REMEMBERED:
             self._known.clear()

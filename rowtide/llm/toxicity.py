@@ -56,7 +56,9 @@ def _unlike(sets: list[np.ndarray]) -> list[np.ndarray]:
     return [*seen.values(), *(x for x in sets if not len(x))]
 
 
-def fit(positive: list[np.ndarray], unlabelled: list[np.ndarray], prior: float, steps: int = 600) -> tuple[np.ndarray, np.ndarray, float]:
+def fit(
+    positive: list[np.ndarray], unlabelled: list[np.ndarray], prior: float, features: int = FEATURES, steps: int = 600
+) -> tuple[np.ndarray, np.ndarray, float]:
     """Words (sorted), their weights, and the intercept, of the least non-negative risk."""
     prior = min(max(prior, 0.001), 0.5)
     positive, unlabelled = _unlike(positive), _unlike(unlabelled)
@@ -69,7 +71,7 @@ def fit(positive: list[np.ndarray], unlabelled: list[np.ndarray], prior: float,
     share = (in_u + in_p + 1) / (n_u + n_p + 2)
     # How far a word's share among the toxic texts is from that among the others, in standard errors.
     apart = np.abs(in_p / n_p - in_u / n_u) / np.sqrt(share * (1 - share) * (1 / n_p + 1 / n_u))
-    chosen = np.sort(np.argsort(-apart, kind="stable")[:FEATURES])
+    chosen = np.sort(np.argsort(-apart, kind="stable")[:features])
     chosen = chosen[apart[chosen] > 5]
     x = np.zeros((len(rows), len(chosen)), np.float32)
     column = np.full(len(words), -1)
@@ -110,8 +112,9 @@ def _scores(words: np.ndarray, weights: np.ndarray, bias: float):
                 which[which == len(words)] = 0
                 ok = words[which] == own.hashes[at] if len(words) else np.zeros(len(at), bool)
                 text = np.searchsorted(own.first, at[ok], "right") - 1
-                pairs = np.unique(text * FEATURES + which[ok])
-                np.add.at(z, pairs // FEATURES, weights[pairs % FEATURES])
+                pairs = np.unique(text * max(len(words), 1) + which[ok])
+                text, word = np.divmod(pairs, max(len(words), 1))
+                np.add.at(z, text, weights[word])
                 score = 1 / (1 + np.exp(-np.clip(z, -30, 30)))
                 yield pa.RecordBatch.from_arrays(
                     [batch.column("doc_id").slice(row, len(z)), pa.array(score)], names=["doc_id", "score"]
@@ -120,7 +123,14 @@ def _scores(words: np.ndarray, weights: np.ndarray, bias: float):
     return scores
 
 
-def toxicity(docs: DataFrame, labels: DataFrame, threshold: float = 0.7) -> DataFrame:
+def toxicity(
+    docs: DataFrame,
+    labels: DataFrame,
+    threshold: float = 0.7,
+    most_toxic: int = POSITIVE,
+    most_unlabelled: int = UNLABELLED,
+    most_words: int = FEATURES,
+) -> DataFrame:
     """A toxicity score from 0 to 1 for every document.
 
     ``docs`` needs ``doc_id`` and ``text``, ``labels`` needs ``doc_id`` and
@@ -128,7 +138,8 @@ def toxicity(docs: DataFrame, labels: DataFrame, threshold: float = 0.7) -> Data
     ignored.  Labels of a third of all ids, by ``crc32`` of the id, are held out.
     The others' toxic texts are the confirmed examples, and their toxic share is
     the class prior; all texts not held out are the unlabelled ones.  The model
-    is fitted on samples of at most ``POSITIVE`` and ``UNLABELLED`` texts.  A
+    is fitted on samples of at most ``most_toxic`` and ``most_unlabelled`` texts
+    and looks at the ``most_words`` most telling words.  A NULL text has no words; a
     text without words gets the intercept's score.  Without any confirmed
     example every text scores below ``threshold``.  Returns ``doc_id``,
     ``held_out``, ``score`` and ``predicted`` (1 from ``threshold`` on) for each
@@ -140,9 +151,9 @@ def toxicity(docs: DataFrame, labels: DataFrame, threshold: float = 0.7) -> Data
     known = known.where(~held_out).groupBy("doc_id").agg(F.max("toxic").alias("toxic"))
     prior = known.agg(F.avg("toxic")).first()[0] or 0.0
     # The ids are drawn before they meet the texts, so no text is shuffled.
-    toxic_ids = F.broadcast(_draw(known.where("toxic = 1").select("doc_id"), POSITIVE).limit(POSITIVE))
-    positive = _sets_of(docs.join(toxic_ids, "doc_id", "left_semi"), POSITIVE)
-    model = fit(positive, _sets_of(_draw(docs.where(~held_out), UNLABELLED), UNLABELLED), prior)
+    toxic_ids = F.broadcast(_draw(known.where("toxic = 1").select("doc_id"), most_toxic).limit(most_toxic))
+    positive = _sets_of(docs.join(toxic_ids, "doc_id", "left_semi"), most_toxic)
+    model = fit(positive, _sets_of(_draw(docs.where(~held_out), most_unlabelled), most_unlabelled), prior, most_words)
     return docs.mapInArrow(_scores(*model), "doc_id long, score double").select(
         "doc_id", held_out.alias("held_out"), "score", (F.col("score") >= threshold).cast("int").alias("predicted")
     )

@@ -5,6 +5,7 @@ from __future__ import annotations
 import os
 import random
 import re
+import time
 import zlib
 from collections import Counter, defaultdict
 
@@ -12,7 +13,7 @@ import numpy as np
 from pyspark.sql import functions as F
 from tokenizers import Tokenizer
 
-from rowtide.llm import decontaminate, graph, lengths, licenses, packing, pages, passages, quality, sharding, toxicity
+from rowtide.llm import decontaminate, graph, lengths, licenses, packing, pages, passages, quality, sharding, tokens, toxicity
 from rowtide.llm.near_duplicates import near_duplicates
 from tests.llm.conftest import prose
 
@@ -117,6 +118,18 @@ def test_best_fit_keeps_every_capacity():
         assert all(sum(x) <= 128 and len(x) <= 9 and sum(v * v for v in x) <= 11_000 for x in held.values())
 
 
+def test_all_capacities_choose_without_needing_more_sequences():
+    r = random.Random(1)
+    for spread in (40, 300, 900):
+        counts = Counter(min(2048, int(r.expovariate(1 / spread)) + 1) for _ in range(5000))
+
+        def used(weights, counts=counts):
+            return max(run[3] - (-run[2] // run[5]) for run in packing.best_fit(counts, 2048, weights=weights))
+
+        assert used(packing.WEIGHTS) <= used((1.0, 0.0, 0.0))
+        assert packing.best_fit(counts, 2048) != packing.best_fit(counts, 2048, weights=(1.0, 0.0, 0.0))
+
+
 def test_length_histogram_answers_every_limit(odd_docs, odd_rows, no_docs):
     tokenizer = Tokenizer.from_file(os.path.join(os.environ["TOKENIZER_DIR"], "byte_bpe_50k.json"))
     n = np.array([len(tokenizer.encode(t or "", add_special_tokens=False).ids) for _, t, *_ in odd_rows])
@@ -176,6 +189,19 @@ def test_quality_counts_and_adaptive_verdict(spark, odd_docs, no_docs):
     assert [r.doc_id for r in judged.where("NOT kept").collect()] == [99]
 
 
+def test_no_size_of_a_group_flips_its_thresholds(spark):
+    rows = [("en", "web" if i % 3 else "small", 100, 400 + i % 50, i % 7, 10, 0, 0) for i in range(900)]
+    names = "lang string, source string, n_words long, word_chars long, n_symbols long, n_lines long, n_dup_lines long, n_repeat_words long"
+
+    def limit(n):
+        group = [("en", "forum", 100, 900 + i % 50, 0, 10, 0, 0) for i in range(n)]
+        found = quality.thresholds(spark.createDataFrame(rows + group, names)).where("source = 'forum'")
+        return found.select("fences.chars_per_word_to").first()[0]
+
+    limits = [limit(n) for n in (1, 199, 200, 201, 5000)]
+    assert limits == sorted(limits) and limits[3] - limits[1] < 0.1 and limits[4] - limits[0] > 2
+
+
 def test_licenses_across_lines_and_longest_rule(spark, odd_docs, no_docs):
     s = licenses.SENTENCES
     rows = [
@@ -190,6 +216,31 @@ def test_licenses_across_lines_and_longest_rule(spark, odd_docs, no_docs):
     assert licenses.license_spans(odd_docs).count() == licenses.license_spans(no_docs).count() == 0
 
 
+def test_common_licence_notices(spark):
+    lgpl = (
+        "# This library is free software; you can redistribute it and/or\n# modify it under the terms of the GNU Lesser General Public\n"
+        "# License as published by the Free Software Foundation; either\n# version 2.1 of the License, or (at your option) any later version.\n"
+    )
+    cases = {
+        "This project is under the MIT License, see LICENSE.": "MIT",
+        "// SPDX-License-Identifier: MPL-2.0\nint main() {}": "MPL-2.0",
+        "SPDX-License-Identifier: GPL-2.0-or-later": "GPL-2.0-or-later",
+        lgpl: "LGPL-2.1-or-later",
+        "This program is free software: " + licenses.SENTENCES["gpl-3-notice,"]: "GPL-3.0-or-later",
+        "This Source Code Form is subject to the terms of the Mozilla Public License, v. 2.0. If a copy": "MPL-2.0",
+        "This work is licensed under the GNU General Public License, version 3.": "GPL-3.0-only",
+        "Licensed under CC BY-NC 4.0.": "CC-BY-NC-4.0",
+        "Released under CC0 1.0.": "CC0-1.0",
+        "All code is available under the terms of the BSD 3-Clause License.": "BSD-3-Clause",
+        "He works under the mit of a king": None,
+        "MPL-2.0": None,
+    }
+    docs = spark.createDataFrame(list(enumerate(cases)), "doc_id long, text string")
+    assert {r.doc_id: r.license for r in licenses.license_spans(docs).collect()} == {i: x for i, x in enumerate(cases.values()) if x}
+    many = spark.createDataFrame([(1, "Released under the MIT License. " * 20_000)], "doc_id long, text string")
+    assert licenses.license_spans(many).count() == 20_000
+
+
 def test_passages_exact_edited_and_cut(spark, odd_docs, no_docs):
     passage = prose(50, 70).split()
     edited = passage[:30] + ["other"] + passage[31:]
@@ -244,3 +295,32 @@ def test_main_text_by_the_hosts_container(spark):
     got = {r.page_id: r.text for r in pages.main_text(spark.createDataFrame(rows, "page_id long, url string, html string")).collect()}
     assert got[0] == "T&t\n" + "word " * 30 + "bold" and got[5] == "T&t\nbrief bold"
     assert got[6] == "T&t\nalone bold" and got[7] == got[8] == ""
+
+
+def test_main_text_keeps_whole_articles(spark):
+    """Made-up pages with several sections, telling names, and broken tags."""
+    pages_ = {
+        "<body><article><section><p>" + "intro " * 20 + "</section><section><p>" + "body " * 60 + "</section></article>": ["intro", "body"],
+        "<body><div class=post><div class=a>" + "intro " * 20 + "</div><div class=b>" + "body " * 60 + "</div></div>": ["intro", "body"],
+        "<body><article><p>" + "text " * 40 + "<section id='related-work'>works</section><div class='share-prices'>rose</div>": ["text", "works", "rose"],
+        "<article><p>" + "text " * 9 + "<ul class='comments'><li>first!</ul><p class='advert'>buy<p>end<div class='related-posts'>more</div>": ["text", "end"],
+    }
+    rows = [(i, f"http://{i}.example/", html) for i, html in enumerate(pages_)]
+    got = {r.page_id: r.text for r in pages.main_text(spark.createDataFrame(rows, "page_id long, url string, html string")).collect()}
+    assert [[line.split()[0] for line in got[i].split("\n")] for i in range(len(rows))] == list(pages_.values())
+
+
+def test_page_time_is_linear_in_broken_tags():
+    begin = time.monotonic()
+    for unit in ("<a ", "<", "<!", "<div ", "<div>", "<a \"", "</script ", "<script></script ", "<p class='", "<div></section>"):
+        pages.Page(unit * (600_000 // len(unit))).best()
+    assert time.monotonic() - begin < 60
+
+
+def test_ids_equal_the_tokenizers_on_odd_strings():
+    r = random.Random(2)
+    parts = ["<|endoftext|>", "<|", "\x1c", "\x1f's", "\x85", " ", "  ", "word", "'s", "\n", "é", "12", "\u3000", "\xa0", "!"]
+    texts = ["".join(r.choice(parts) for _ in range(r.randrange(9))) for _ in range(5000)]
+    plain = Tokenizer.from_file(RANKS.replace(".tiktoken", ".json"))
+    want = [np.array(plain.encode(t, add_special_tokens=False).ids, "<u4").tobytes() for t in texts]
+    assert tokens.encoder(RANKS).encode(texts) == want
