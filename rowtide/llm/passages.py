@@ -2,9 +2,11 @@
 
 Seeds are word k-grams that winnowing keeps.  Each is joined with its first
 occurrence in the corpus, so a passage that many documents share makes one
-match for each of them and never a pair for every two.  The matches of two
-documents are chained where they run in the same order in both, and the chains'
-ends are aligned word by word.
+match for each of them and never a pair for every two.  Where neighbouring seeds
+lead to different places, they are also joined as one run with the run's first
+occurrence: that finds the copy of a passage whose parts stood elsewhere before.
+The matches of two documents are chained where they run in the same order in
+both, and the chains' ends are aligned word by word.
 """
 
 from __future__ import annotations
@@ -14,7 +16,7 @@ from collections.abc import Iterator
 import numpy as np
 import pyarrow as pa
 from pyspark import TaskContext
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from rowtide.llm.decontaminate import kept_grams
@@ -23,6 +25,8 @@ from rowtide.llm.words import WHITE_SPACE, Words, text_blocks
 
 #: Words in a seed, and in a window of which one seed is kept.
 SEED, WINDOW = 8, 23
+#: Seeds in a run, and the most words from one of its seeds to the next.
+RUNS, STEP = (2, 3, 4), 2 * WINDOW
 #: What a chain loses for each word that it skips on either side; a seed earns its words.
 GAP = 0.15
 #: Words around a chain that alignment may add, and the grid on which texts are cut.
@@ -156,13 +160,41 @@ def _aligned(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         )
 
 
+def _run_matches(found: DataFrame) -> DataFrame:
+    """Matches of runs of seeds whose own first occurrences don't lie together.
+
+    ``found`` has the repeated seeds of each ``unit`` at ``at``, with ``first``
+    and ``b``, where the seed first occurs.  Whether two seeds lie together there
+    depends on the seeds alone, so all copies of a run make the same choice.
+    """
+    order = Window.partitionBy("unit").orderBy("at")
+    near = F.expr(f"next.at - at <= {STEP}").alias("near")
+    apart = F.expr(f"next.first <> first OR next.b <= b OR next.b - b > {STEP}").alias("apart")
+    runs = (
+        found.withColumn("next", F.lead(F.struct("first", "b", "at")).over(order))
+        .withColumn("seeds", F.collect_list(F.struct("grams", "at", near, apart)).over(order.rowsBetween(0, max(RUNS) - 1)))
+        .withColumn("n", F.explode(F.array(*map(F.lit, RUNS))))
+        .where("size(seeds) >= n")
+        .select("unit", F.expr("slice(seeds, 1, n)").alias("run"), F.expr("slice(seeds, 1, n - 1)").alias("steps"))
+        .where("forall(steps, s -> s.near) AND exists(steps, s -> s.apart)")
+        .select("unit", F.xxhash64("run.grams").alias("key"), F.col("run.at").alias("at"))
+    )
+    runs = stage(runs, "seed-runs")
+    firsts = runs.groupBy("key").agg(F.min(F.struct("unit", "at")).alias("one"), F.max("unit").alias("last")).where("one.unit < last")
+    places = F.explode(F.arrays_zip(F.col("at").alias("a"), F.col("one.at").alias("b"))).alias("m")
+    found = runs.join(firsts, "key").where("unit > one.unit").select("unit", F.col("one.unit").alias("first"), places)
+    return found.select("unit", "first", "m.a", "m.b")
+
+
 def shared_passages(docs: DataFrame, least: int = 40, similarity: float = 0.8) -> DataFrame:
     """Passages of at least ``least`` words that an earlier document has too.
 
     ``docs`` needs ``doc_id`` and ``text``; other columns are ignored.  Earlier
-    means before it in ``docs``.  Words are runs of anything but white space,
+    means a smaller ``doc_id`` (NULL comes last), then a smaller ``text_key``.  Words are runs of anything but white space,
     A-Z in lower case.  Any ``WINDOW`` equal words in a row seed a match, and at
     least ``similarity`` of a passage's words must lie in equal runs of three.
+    A passage ends where the earlier document's does; where yet another document
+    shares up to about 20 words more, those may stay outside.
     Returns ``doc_id``, ``text_key`` (``xxhash64`` of the text), ``start`` and
     ``stop`` (word positions, stop excluded), the same of the earlier document
     as ``first_id``, ``first_key``, ``first_start``, ``first_stop``, and
@@ -176,14 +208,21 @@ def shared_passages(docs: DataFrame, least: int = 40, similarity: float = 0.8) -
     )
     marked = stage(docs.mapInArrow(_seeds, MARKED), "seeds")
     seeds = marked.select("unit", F.explode(F.arrays_zip("grams", "at")).alias("s")).select("unit", "s.grams", "s.at")
-    repeated = seeds.groupBy("grams").agg(F.min("unit").alias("first"), F.max("unit").alias("last")).where("first < last")
-    found = stage(seeds.join(repeated.drop("last"), "grams"), "repeated-seeds")
-    firsts = found.where("unit = first").groupBy("grams").agg(F.min("at").alias("b"))
+    repeated = seeds.groupBy("grams").agg(F.min("unit").alias("one"), F.max("unit").alias("other")).where("one < other").select("grams")
+    # From here on, a unit is its text's place in the order of documents.
+    names = marked.select("unit", "doc_id", "text_key").orderBy(F.asc_nulls_last("doc_id"), "text_key", "unit")
+    names = stage(names.withColumn("place", F.monotonically_increasing_id()), "places")
+    found = seeds.join(repeated, "grams").join(names.select("unit", "place"), "unit")
+    found = stage(found.select(F.col("place").alias("unit"), "grams", "at"), "repeated-seeds")
+    names = names.select(F.col("place").alias("unit"), "doc_id", "text_key")
+    firsts = found.groupBy("grams").agg(F.min(F.struct("unit", "at")).alias("one")).select("grams", "one.*").toDF("grams", "first", "b")
+    found = stage(found.join(firsts, "grams"), "matched-seeds")
     pairs = (
         found.where("unit > first")
-        .join(firsts, "grams")
+        .select("unit", "first", F.col("at").alias("a"), "b")
+        .union(_run_matches(found))
         .groupBy("unit", "first")
-        .agg(F.collect_list(F.struct(F.col("at").alias("a"), "b")).alias("matches"))
+        .agg(F.collect_set(F.struct("a", "b")).alias("matches"))
     )
     spans = pairs.mapInArrow(_chained, "unit long, first long, a0 long, a1 long, b0 long, b1 long")
     enough = f"a1 - a0 + {SEED + 2 * MARGIN} >= {least}"
@@ -198,7 +237,7 @@ def shared_passages(docs: DataFrame, least: int = 40, similarity: float = 0.8) -
         spans.where(enough).select("*", F.struct(*part("a0", "a1")).alias("a"), F.struct(*part("b0", "b1")).alias("b")), "chains"
     )
     parts = spans.select("unit", "a").union(spans.select("first", "b")).groupBy("unit").agg(F.collect_set("a").alias("parts"))
-    wanted = parts.join(marked.select("unit", "doc_id", "text_key"), "unit")
+    wanted = parts.join(names, "unit")
     texts = docs.alias("d").join(wanted.alias("w"), F.expr("d.text_key = w.text_key AND d.doc_id <=> w.doc_id"))
     cut = stage(texts.select("unit", "parts", "text").mapInArrow(_cut, "unit long, low long, high long, words binary").dropDuplicates(["unit", "low", "high"]), "parts")
 
@@ -214,7 +253,6 @@ def shared_passages(docs: DataFrame, least: int = 40, similarity: float = 0.8) -
         .mapInArrow(_aligned, "unit long, first long, start long, stop long, first_start long, first_stop long, shared long")
         .where(f"stop - start >= {least} AND shared >= {similarity} * (stop - start)")
     )
-    names = marked.select("unit", "doc_id", "text_key")
     return (
         aligned.join(names, "unit")
         .join(names.selectExpr("unit AS first", "doc_id AS first_id", "text_key AS first_key"), "first")

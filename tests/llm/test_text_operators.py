@@ -259,6 +259,47 @@ def test_passages_exact_edited_and_cut(spark, odd_docs, no_docs):
     assert passages.shared_passages(no_docs).count() == 0
 
 
+def test_passages_whose_halves_stood_elsewhere_before(spark):
+    """Each passage is whole in two texts, after two earlier texts that have one half each."""
+    rows, passages_of = [], {}
+    for i in range(100):
+        passage = prose(5000 + i, 60).split()
+        parts = [passage[:30], passage[30:], passage, passage]
+        for j, p in enumerate(parts):
+            n = 10 * i + j
+            rows.append((n, f"{prose(10_000 + n, 70)} {' '.join(p)} {prose(20_000 + n, 70)}"))
+        passages_of[10 * i + 3] = 10 * i + 2
+    docs = spark.createDataFrame(rows, "doc_id long, text string")
+    results = []
+    for parts in (1, 7):
+        found = passages.shared_passages(docs.repartition(parts, F.xxhash64("doc_id")))
+        results.append({tuple(r) for r in found.collect()})
+    whole = {r[0]: r[4] for r in results[0] if r[2] <= 75 and r[3] >= 125}
+    assert whole == passages_of and results[0] == results[1]
+
+
+def test_passages_find_every_long_common_run(spark):
+    """Texts cut from a few sources at random share runs with many others, in every overlap."""
+    r, sources = random.Random(3), [prose(700 + i, 300).split() for i in range(4)]
+    texts = []
+    for i in range(40):
+        text = []
+        for source in r.choices(sources, k=3):
+            a = r.randrange(220)
+            text += source[a : a + r.randrange(20, 80)] + prose(800 + 7 * i + a, 15).split()
+        texts.append(text)
+    docs = spark.createDataFrame([(i, " ".join(t)) for i, t in enumerate(texts)], "doc_id long, text string")
+    got = [set() for _ in texts]
+    for row in passages.shared_passages(docs).collect():
+        got[row.doc_id] |= set(range(row.start, row.stop))
+    seen, shared = set(), []
+    for text, own in zip(texts, got):
+        runs = {i: tuple(text[i : i + 55]) for i in range(len(text) - 54)}
+        shared += [len(own & set(range(i, i + 55))) for i, run in runs.items() if run in seen]
+        seen |= set(runs.values())
+    assert len(shared) > 100 and min(shared) >= 35
+
+
 def test_chain_follows_one_order_through_noise():
     a = np.array([0, 10, 20, 30, 15])
     b = np.array([100, 110, 120, 130, 5])
