@@ -13,7 +13,7 @@ from collections.abc import Callable
 
 from pyspark.sql import DataFrame, SparkSession
 
-from rowtide.plans import console, consumers, drill, erasure, feed, history, mutations, retention, state, targets
+from rowtide.plans import console, consumers, delivery, drill, erasure, feed, history, mutations, retention, state, targets
 
 Job = Callable[[SparkSession, str], DataFrame]
 
@@ -79,6 +79,7 @@ JOBS: dict[str, Job] = {
     "pending_changes_by_type": console.pending_changes_by_type,
     "delete_propagation": console.delete_propagation,
     "batch_commit_latency": console.batch_commit_latency,
+    "overdue_events": delivery.overdue_events,
     "orphan_lines": targets.orphan_lines,
     "repair_line_target": targets.repair_line_target,
     "find_line_damage": targets.find_line_damage,

@@ -24,7 +24,6 @@ from rowtide.functions.changes import winner_struct
 from rowtide.operators.apply import (
     ORDER_KEY,
     ORDER_TIE_BREAK,
-    apply_changes,
     is_live,
     orders_as_of,
     orders_states_at,
@@ -33,7 +32,6 @@ from rowtide.operators.apply import (
 from rowtide.operators.periods import valid_periods
 from rowtide.operators.positions import position_of, positions_of
 from rowtide.operators.ranges import tag_with_ranges
-from rowtide.operators.views import drop_preimages, enrich_with_tax
 from rowtide.plans.mutations import (
     commit,
     committed_changes,
@@ -45,7 +43,7 @@ from rowtide.plans.mutations import (
 )
 from rowtide.session import new_run_folder
 from rowtide.sources.feed import snapshot_as_inserts
-from rowtide.sources.tables import FEED_COLUMNS, ORDER_COLUMNS, PAYLOAD_COLUMNS, Tables
+from rowtide.sources.tables import FEED_COLUMNS, FEED_SCHEMA, ORDER_COLUMNS, PAYLOAD_COLUMNS, Tables
 from rowtide.streaming import folders
 from rowtide.streaming.consumer import CONSUMERS, ENRICHED_ORDERS, ORDER_HISTORY, ORDER_LINES, VARYING_LINES, Consumer
 from rowtide.streaming.feed_stream import (
@@ -450,33 +448,23 @@ def merge_changes_along_batches(
 
 
 def rebuild_target_from_ledger(spark: SparkSession, tables_dir: str, root: str | None = None) -> DataFrame:
-    """Recover consumer A's lost target from its own ledger, without the source.
+    """Put consumer A's lost target back in place from its own ledger, without the source.
 
-    A's ledger up to its committed position is the version-0 table as
-    inserts plus the feed up to that position; here it is read that way from
-    the tables.  The target is rebuilt from the ledger alone and published as
-    a new target version; the ledger and checkpoints are left as they are.
+    In a new work folder, A's ledger up to its committed position is first written
+    from the tables: the version-0 table as inserts and the feed up to that
+    position.  Target and state are then derived from the ledger alone and take
+    the place of the lost ones.  Ledger and read position stay as they are, so
+    the consumer goes on with the events above its position.
     """
     t = Tables(spark, tables_dir)
     work = _root(spark, "rebuild_target_from_ledger", root)
-    pa = position_of(t.batches, ENRICHED_ORDERS.name)
-    ledger = first_snapshot(t.source).unionByName(
-        t.feed.where(F.col(COMMIT_VERSION) <= F.lit(pa)).select(*FEED_COLUMNS)
-    )
-    return rebuild_target(spark, ledger, os.path.join(work, "target"))
-
-
-def rebuild_target(spark: SparkSession, ledger: DataFrame, target_root: str) -> DataFrame:
-    """Rebuild consumer A's target from its ledger and publish it as a new version.
-
-    Quarantined rows (NULL key, unknown change type) and pre-images are
-    skipped; the highest version wins and tombstones are respected.
-    """
-    valid = drop_preimages(ledger).where(F.col("order_id").isNotNull()).where(
-        F.col(CHANGE_TYPE).isin("insert", "update_postimage", "delete")
-    )
-    live = apply_changes(enrich_with_tax(valid), ORDER_KEY)
-    target = live.select(*ENRICHED_ORDERS.target_columns)
-    next_id = (folders.newest_below(spark, target_root) or 0) + 1
-    path = folders.write_batch(target, target_root, next_id)
-    return spark.read.parquet(path)
+    consumer = Consumer(spark, os.path.join(work, ENRICHED_ORDERS.name), ENRICHED_ORDERS)
+    if not consumer.has_snapshot():
+        position = position_of(t.batches, ENRICHED_ORDERS.name) or 0
+        read = t.feed.where(F.col(COMMIT_VERSION) <= F.lit(position)).select(*FEED_COLUMNS)
+        consumer.stage_snapshot(first_snapshot(t.source).unionByName(read), position)
+    unread = os.path.join(work, "no_events")
+    spark.createDataFrame([], FEED_SCHEMA).write.mode("ignore").parquet(unread)
+    consumer.ingest([unread])  # completes the ledger after a stop, and else does nothing
+    consumer.rebuild_state()
+    return consumer.target()

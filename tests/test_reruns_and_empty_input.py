@@ -10,8 +10,9 @@ import pytest
 from pyspark.sql import functions as F
 
 from rowtide.operators.sequence import number_within_keys
-from rowtide.plans import console, consumers, feed, history, mutations, targets
+from rowtide.plans import console, consumers, delivery, feed, history, mutations, targets
 from rowtide.sources.tables import SCHEMAS, table_path
+from rowtide.streaming.consumer import ENRICHED_ORDERS, Consumer
 
 
 def at(day: int, hour: int = 0) -> dt.datetime:
@@ -188,3 +189,43 @@ def test_a_stopped_mutation_leaves_each_event_once(spark, tables, tmp_path, monk
         assert sorted((r.order_id, int(r.amount), r._change_type) for r in rows.collect()) == sorted(expected[0])
         assert mutations.living_feed(t, work).count() == len(expected[0])
         assert {r.order_id: int(r.amount) for r in mutations.living_source(t, work).collect()} == expected[1]
+
+
+def test_overdue_events_follow_what_arrives(spark, tables, tmp_path):
+    unkeyed = event(None, "update_preimage", 6, at(1, 2))
+    folder = tables(
+        order_changes=[
+            event(1, "delete", 3, at(1)), event(2, "insert", 5, at(1)), unkeyed, unkeyed,
+            event(3, "insert", 9, at(1, 9)), event(4, "insert", 10, at(1, 11)),
+        ],
+        consumer_batches=[("a", 1, 0, 5, at(1, 1)), ("a", 2, 7, None, None), ("b", 1, 4, 9, at(1, 10)), ("b", 1, 4, 9, at(1, 10))],
+    )
+
+    def alerts():
+        found = delivery.overdue_events(spark, folder, str(tmp_path / "work"))
+        return sorted((r.consumer, r._commit_version, r.order_id) for r in found.collect())
+
+    first = [("a", 6, None), ("a", 9, 3), ("b", 5, 2), ("b", 6, None)]
+    assert alerts() == first and alerts() == first
+    # A batch that arrives late clears an alert; a newer commit lets version 10 be judged.
+    for name, row in (("consumer_batches", ("a", 3, 5, 7, at(1, 3))), ("order_changes", event(5, "insert", 11, at(2)))):
+        spark.createDataFrame([row], SCHEMAS[name]).coalesce(1).write.mode("append").parquet(table_path(folder, name))
+    assert alerts() == [("a", 9, 3), ("a", 10, 4), ("b", 5, 2), ("b", 6, None), ("b", 10, 4)]
+
+
+def test_rebuilt_target_goes_on_with_later_events(spark, tables, tmp_path):
+    changes = [event(1, "delete", 3, at(1)), event(2, "insert", 5, at(1)), event(3, "insert", 8, at(2)), event(2, "delete", 9, at(2))]
+    folder = tables(
+        source_orders=[(1, "Ann", "EU", Decimal("10.00"), None), (7, "Bo", "EU", Decimal("20.00"), None)],
+        order_changes=changes,
+        consumer_batches=[("enriched_orders", 1, 0, 5, at(1, 1)), ("enriched_orders", 2, 5, None, None)],
+    )
+    work = str(tmp_path / "work")
+    for _ in range(2):
+        rebuilt = consumers.rebuild_target_from_ledger(spark, folder, work)
+        assert {r.order_id: r.amount_with_tax for r in rebuilt.collect()} == {2: None, 7: Decimal("22.00")}
+    consumer = Consumer(spark, str(tmp_path / "work" / "enriched_orders"), ENRICHED_ORDERS)
+    assert consumer.catch_up([table_path(folder, "order_changes")]) == 2
+    assert {r.order_id for r in consumer.target().collect()} == {3, 7}
+    # Lost once more, it is rebuilt from all that the ledger holds by now.
+    assert {r.order_id for r in consumers.rebuild_target_from_ledger(spark, folder, work).collect()} == {3, 7}
