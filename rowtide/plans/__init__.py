@@ -13,7 +13,7 @@ from collections.abc import Callable
 
 from pyspark.sql import DataFrame, SparkSession
 
-from rowtide.plans import console, consumers, delivery, drill, erasure, feed, history, mutations, retention, state, targets
+from rowtide.plans import console, consumers, delivery, drill, erasure, feed, history, mutations, requests, retention, state, targets
 
 Job = Callable[[SparkSession, str], DataFrame]
 
@@ -93,6 +93,7 @@ JOBS: dict[str, Job] = {
     "update_rows": mutations.update_rows,
     "upsert_baseline": mutations.upsert_baseline,
     "delete_orders_by_request": mutations.delete_orders_by_request,
+    "apply_requested_changes": requests.apply_requested_changes,
     "erase_deleted_orders": erasure.erase_deleted_orders,
     "deletion_drill": drill.deletion_drill,
     # Streaming consumers.

@@ -10,7 +10,7 @@ import pytest
 from pyspark.sql import functions as F
 
 from rowtide.operators.sequence import number_within_keys
-from rowtide.plans import console, consumers, delivery, feed, history, mutations, targets
+from rowtide.plans import console, consumers, delivery, feed, history, mutations, requests, targets
 from rowtide.sources.tables import SCHEMAS, table_path
 from rowtide.streaming.consumer import ENRICHED_ORDERS, Consumer
 
@@ -229,3 +229,35 @@ def test_rebuilt_target_goes_on_with_later_events(spark, tables, tmp_path):
     assert {r.order_id for r in consumer.target().collect()} == {3, 7}
     # Lost once more, it is rebuilt from all that the ledger holds by now.
     assert {r.order_id for r in consumers.rebuild_target_from_ledger(spark, folder, work).collect()} == {3, 7}
+
+
+def test_requested_changes_are_applied_in_order_and_once(spark, tables, tmp_path):
+    def adjust(number: int, order_id: int, delta: int, when: dt.datetime) -> tuple:
+        return (number, order_id, Decimal(delta), "made up", when, "ops")
+
+    def remove(number: int, ids: str, when: dt.datetime) -> tuple:
+        return (number, "delete", ids, when, "ops")
+
+    folder = tables(
+        source_orders=[(i, "Ann", "EU", Decimal(100) if i < 3 else None, None) for i in (1, 2, 3)],
+        order_changes=[event(9, "delete", 7, at(1))],
+        amount_adjustments=[
+            adjust(4, 1, 5, at(2)), adjust(4, 1, 5, at(2)), adjust(5, 1, -50, at(3)), adjust(6, 1, 1, at(4)),
+            adjust(7, 3, 1, at(2)), adjust(8, 9, 1, at(2)),
+        ],
+        key_requests=[remove(1, "1", at(3)), remove(2, "1, 1", at(5)), remove(3, "x", at(1)), remove(4, "9", at(1))],
+    )
+    work = str(tmp_path / "work")
+
+    def written():
+        rows = requests.apply_requested_changes(spark, folder, work).collect()
+        return sorted((r._commit_version, r._change_type[-9:], r.order_id, r.request_id, r.amount and int(r.amount)) for r in rows)
+
+    first = [
+        (8, "_preimage", 1, 4, 100), (8, "postimage", 1, 4, 105), (9, "_preimage", 3, 7, None), (9, "postimage", 3, 7, None),
+        (10, "_preimage", 1, 5, 105), (10, "postimage", 1, 5, 55), (11, "delete", 1, 1, 55),
+    ]
+    assert written() == first and written() == first
+    later = spark.createDataFrame([adjust(9, 2, 7, at(1))], SCHEMAS["amount_adjustments"]).coalesce(1)
+    later.write.mode("append").parquet(table_path(folder, "amount_adjustments"))
+    assert written() == sorted([*first, (12, "_preimage", 2, 9, 100), (12, "postimage", 2, 9, 107)])
