@@ -22,19 +22,21 @@ from pyspark.sql import functions as F
 
 PARTS = 3
 WIDTH = 1 << 14
-#: Modulus of all mixing, and one odd multiplier for each value that is mixed.
+#: Modulus of all mixing, and one multiplier for each value that is mixed.
 PRIME = (1 << 31) - 1
+#: Whose powers are the multipliers that place a row, and those of its check: the square of a value of its own,
+#: which no sum of other rows' squares imitates.  Rows that are placed alike by chance still differ in it.
+PLACE, CHECK = 48271, 69621
 HALF = 1 << 31
 
 
-def _multiplier(i: int) -> int:
-    return pow(48271, i + 2, PRIME)
+def _multiplier(i: int, base: int = PLACE) -> int:
+    return pow(base, i + 2, PRIME)
 
 
-def _mix(parts: Sequence, mod) -> tuple:
-    """A value that depends on all ``parts``, and its square, which no sum of other rows' squares imitates."""
-    x = mod(sum(mod(mod(p, PRIME) * _multiplier(i), PRIME) for i, p in enumerate(parts)), PRIME)
-    return x, mod(x * x, PRIME)
+def _mix(parts: Sequence, mod, base: int):
+    """A value that depends on all ``parts``; another ``base`` gives an independent one."""
+    return mod(sum(mod(mod(p, PRIME) * _multiplier(i, base), PRIME) for i, p in enumerate(parts)), PRIME)
 
 
 def _cell(x, square, part: int, width: int, mod):
@@ -60,8 +62,8 @@ def sketch(rows: DataFrame, keys: Sequence[str], values: Sequence[str], width: i
         return F.pmod(value, F.lit(n).cast("bigint"))
 
     rows = rows.select(*(p.alias(n) for p, n in zip(parts, names)))
-    x, square = _mix([F.col(n) for n in names], lambda v, n: mod(F.lit(v) if isinstance(v, int) else v, n))
-    rows = rows.withColumn("x", x).withColumn("square", mod(F.col("x") * F.col("x"), PRIME))
+    x, y = (_mix([F.col(n) for n in names], mod, base) for base in (PLACE, CHECK))
+    rows = rows.withColumns({"x": x, "y": y}).withColumn("square", mod(F.col("y") * F.col("y"), PRIME))
     cells = F.array(*(_cell(F.col("x"), F.col("square"), p, width, mod) for p in range(PARTS)))
     return (
         rows.withColumn("cell", F.explode(cells))
@@ -76,6 +78,8 @@ def differences(
     """Keys of the rows that only one of two sketched tables has, each with how many more ``first`` has.
 
     A changed row appears twice, with 1 and with -1.  None if there are too many.
+    Each row found empties a cell for good.  One that is found again, or more rows
+    than cells, show that the cells can't be told apart.
     """
     names = [c for c in first.columns if c != "cell"]
     cells = np.zeros((PARTS * width, len(names)), np.int64)
@@ -89,15 +93,18 @@ def differences(
         counts = cells[at, :1]
         whole = (cells[at, 1:] % counts == 0).all(1)
         at, rows = at[whole], cells[at[whole], 1:] // counts[whole]
-        x, square = _mix(rows[:, :-1].T, np.mod)
+        x, y = (_mix(rows[:, :-1].T, np.mod, base) for base in (PLACE, CHECK))
+        square = y * y % PRIME
         places = np.stack([_cell(x, square, p, width, np.mod) for p in range(PARTS)], 1)
         alone = (square == rows[:, -1]) & (places == at[:, None]).any(1)
         if not alone.any():
             break
         rows, first_of = np.unique(rows[alone], axis=0, return_index=True)
         counts, places = cells[at[alone], 0][first_of], places[alone][first_of]
-        for row, count in zip(rows.tolist(), counts.tolist()):
-            out[tuple(row)] = out.get(tuple(row), 0) + count
+        found = dict(zip(map(tuple, rows.tolist()), counts.tolist()))
+        if out.keys() & found.keys() or len(out) + len(found) > len(cells):
+            return None
+        out |= found
         taken = counts[:, None] * np.concatenate([np.ones((len(rows), 1), np.int64), rows], 1)
         for part in range(PARTS):
             np.subtract.at(cells, places[:, part], taken)
@@ -105,4 +112,4 @@ def differences(
         at = at[cells[at].any(1)]
     if cells.any():
         return None
-    return [(*(row[2 * i] * HALF + row[2 * i + 1] for i in range(len(keys))), n) for row, n in out.items() if n]
+    return [(*(row[2 * i] * HALF + row[2 * i + 1] for i in range(len(keys))), n) for row, n in out.items()]

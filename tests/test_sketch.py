@@ -33,3 +33,11 @@ def test_lists_removed_added_altered_and_repeated_rows(spark):
 
 def test_says_so_when_there_are_too_many(spark):
     assert _found(spark, [(i, 1, "x", 1.0) for i in range(500)], [], 16) is None
+
+
+def test_rows_that_mix_to_the_same_value_are_told_apart(spark):
+    low = 1_000_000_007
+    twin = (1 << 31) + (low - pow(48271, -1, sk.PRIME)) % sk.PRIME
+    others = [(i, 1, "x", 1.0) for i in range(12)]
+    got = _found(spark, [(low, 1, "x", 1.0), *others], [(twin, 1, "x", 1.0)], 16)
+    assert Counter(got) == Counter([(low, 1, 1), (twin, 1, -1), *((i, 1, 1) for i in range(12))])
