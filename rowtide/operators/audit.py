@@ -28,6 +28,10 @@ REPEAT = "repeat"
 MISSING_PREIMAGE = "missing_preimage"
 UNKNOWN_KEY_DELETE = "unknown_key_delete"
 
+#: Feed rows of one task that counts commits, and tasks that share one commit.
+ROWS_PER_TASK = 1_000_000
+VERSION_PARTS = 16
+
 
 def quarantine(feed: DataFrame, source: DataFrame) -> DataFrame:
     """Offending feed rows, each with the first reason that applies (see ``split_feed``)."""
@@ -174,19 +178,36 @@ def update_diffs(feed: DataFrame) -> DataFrame:
 
 
 def commit_log(feed: DataFrame) -> DataFrame:
-    """One row per commit version: time and counts of each change type."""
+    """One row per commit version: time and counts of each change type.
+
+    A version's orders are counted in parts, so that a large commit is shared by
+    several tasks.
+    """
 
     def count_of(kind: str) -> F.Column:
-        return F.count_if(F.col(CHANGE_TYPE) == kind).cast("bigint")
-
-    return feed.groupBy(F.col(COMMIT_VERSION).alias("version")).agg(
-        F.max(COMMIT_TIMESTAMP).alias("commit_timestamp"),
-        F.count("*").alias("events"),
-        count_of(INSERT).alias("inserts"),
-        count_of(UPDATE_POSTIMAGE).alias("updates"),
-        count_of(UPDATE_PREIMAGE).alias("preimages"),
-        count_of(DELETE).alias("deletes"),
-        F.count_distinct("order_id").alias("distinct_orders"),
+        return F.count_if(F.col(CHANGE_TYPE) == kind)
+
+    tasks = max(shuffle_partitions(feed.sparkSession), feed.count() // ROWS_PER_TASK)
+    events = feed.select(
+        F.col(COMMIT_VERSION).alias("version"),
+        F.pmod(F.xxhash64("order_id"), F.lit(VERSION_PARTS)).alias("part"),
+        COMMIT_TIMESTAMP,
+        CHANGE_TYPE,
+        "order_id",
+    )
+    counts = {
+        "events": F.count("*"),
+        "inserts": count_of(INSERT),
+        "updates": count_of(UPDATE_POSTIMAGE),
+        "preimages": count_of(UPDATE_PREIMAGE),
+        "deletes": count_of(DELETE),
+        "distinct_orders": F.count_distinct("order_id"),
+    }
+    parts = events.repartition(tasks, "version", "part").groupBy("version", "part").agg(
+        F.max(COMMIT_TIMESTAMP).alias("commit_timestamp"), *(count.alias(name) for name, count in counts.items())
+    )
+    return parts.repartition(tasks, "version").groupBy("version").agg(
+        F.max("commit_timestamp").alias("commit_timestamp"), *(F.sum(name).alias(name) for name in counts)
     )
 
 

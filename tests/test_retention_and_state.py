@@ -10,6 +10,7 @@ from decimal import Decimal
 import pytest
 from pyspark.sql import functions as F
 
+from rowtide.operators import audit
 from rowtide.operators.compaction import compact_changes, safe_horizon
 from rowtide.plans import consumers, retention, targets
 from rowtide.sources.tables import CONSUMER_BATCHES_SCHEMA, FEED_SCHEMA, LINES_TARGET_SCHEMA, ORDERS_SCHEMA
@@ -126,3 +127,10 @@ def test_inspection_sees_a_damaged_target(spark, work):
     spark.createDataFrame(broken, stored.schema).write.parquet(run)
     row = next(r for r in consumers.inspect_consumer_state(spark, tables, root).collect() if r.consumer == "enriched_orders")
     assert (row.live_keys, row.target_rows, row.differing_keys) == (2, 1, 2)
+
+
+def test_large_feeds_are_counted_by_more_tasks(spark, monkeypatch):
+    monkeypatch.setattr(audit, "ROWS_PER_TASK", 4)
+    log = audit.commit_log(_feed(spark, *[(i // 2 or None, 1, "insert", 1 + i // 30) for i in range(60)]))
+    assert [tuple(r)[2:] for r in log.orderBy("version").collect()] == [(30, 30, 0, 0, 0, 14), (30, 30, 0, 0, 0, 15)]
+    assert log.rdd.getNumPartitions() == 15
