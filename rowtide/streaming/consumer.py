@@ -59,7 +59,7 @@ from rowtide.sources.feed import path_exists
 from rowtide.sources.tables import FEED_COLUMNS, FEED_SCHEMA
 from rowtide.streaming import folders
 from rowtide.streaming.runs import Runs
-from rowtide.streaming.feed_stream import append_ledger, read_change_stream, read_ledger_stream
+from rowtide.streaming.feed_stream import append_ledger, read_change_stream, read_ledger, read_ledger_stream
 
 RUN_LOG_SCHEMA = T.StructType(
     [
@@ -78,12 +78,16 @@ QUARANTINE_SCHEMA = T.StructType(FEED_SCHEMA.fields + [T.StructField("reason", T
 
 
 # Partitions of a consumer's state: at least the session's, and one for so many
-# rows of the first snapshot.  Spark fixes their number in the checkpoint.
-ROWS_PER_PARTITION = 2_000_000
+# ledger rows of the first batch.  Spark fixes their number in the checkpoint.
+ROWS_PER_PARTITION = 1_000_000
 
 #: Change type of ledger rows that are read but not applied.
 IGNORED = "ignored"
 
+# A task sorts the events of one piece of the ledger, so pieces and the row groups that they are made of stay small.
+PIECE = 16 << 20
+ROW_GROUPS = {"parquet.block.size": str(PIECE)}
+
 STATE_STORE = {
     "spark.sql.streaming.stateStore.providerClass": "org.apache.spark.sql.execution.streaming.state.RocksDBStateStoreProvider",
     "spark.sql.streaming.stateStore.rocksdb.changelogCheckpointing.enabled": "true",
@@ -106,6 +110,32 @@ def stream_settings(spark: SparkSession, settings: dict[str, str]) -> Iterator[N
                 spark.conf.unset(name) if value is None else spark.conf.set(name, value)
 
 
+PIECE_SIZE = "spark.sql.files.maxPartitionBytes"
+_reading: dict[SparkSession, tuple[int, str]] = {}
+
+
+@contextmanager
+def small_pieces(spark: SparkSession) -> Iterator[None]:
+    """Files are read in small pieces inside.
+
+    A stream takes this setting from the session at every micro-batch, so it stays
+    until the last of the queries that run side by side has ended.
+    """
+    with _settings:
+        running, before = _reading.get(spark) or (0, spark.conf.get(PIECE_SIZE))
+        _reading[spark] = running + 1, before
+        spark.conf.set(PIECE_SIZE, str(PIECE))
+    try:
+        yield
+    finally:
+        with _settings:
+            running, before = _reading.pop(spark)
+            if running > 1:
+                _reading[spark] = running - 1, before
+            else:
+                spark.conf.set(PIECE_SIZE, before)
+
+
 @dataclass(frozen=True)
 class ConsumerSpec:
     """What a consumer keeps: its key, its change view and its target columns."""
@@ -234,8 +264,7 @@ class Consumer:
         if self.has_snapshot():
             return self.snapshot_version()
         snapshot.select(*FEED_COLUMNS).write.mode("overwrite").parquet(self._p("snapshot"))
-        rows = self.spark.read.schema(FEED_SCHEMA).parquet(self._p("snapshot")).count()
-        partitions = self.partitions or max(shuffle_partitions(self.spark), rows // ROWS_PER_PARTITION)
+        partitions = self.partitions or shuffle_partitions(self.spark)
         self.spark.createDataFrame([(int(version), int(partitions))], SNAPSHOT_META_SCHEMA).write.mode(
             "overwrite"
         ).parquet(meta)
@@ -268,10 +297,12 @@ class Consumer:
         stream = streams[0]
         for s in streams[1:]:
             stream = stream.unionByName(s)
-        q = append_ledger(
-            stream, self.ledger_path, self._p("_checkpoints", "ingest"), None
-        )
-        q.awaitTermination()
+        with small_pieces(self.spark):
+            with stream_settings(self.spark, ROW_GROUPS):
+                q = append_ledger(
+                    stream, self.ledger_path, self._p("_checkpoints", "ingest"), None
+                )
+            q.awaitTermination()
 
     # Apply ----------------------------------------------------------------
     def _winners(self, ledger: DataFrame) -> DataFrame:
@@ -300,16 +331,19 @@ class Consumer:
         root = root or self.state_root
         self._target = self._runs(root)
         partitions = int(self._meta()["state_partitions"])
-        with stream_settings(self.spark, STATE_STORE | {"spark.sql.shuffle.partitions": str(partitions)}):
-            query = (
-                self._winners(read_ledger_stream(self.spark, self.ledger_path, max_files_per_trigger=self.max_files_per_trigger))
-                .writeStream.outputMode("update")
-                .foreachBatch(self.apply_batch)
-                .option("checkpointLocation", os.path.join(root, "checkpoint"))
-                .trigger(availableNow=True)
-                .start()
-            )
-        query.awaitTermination()
+        if not path_exists(self.spark, os.path.join(root, "checkpoint", "state")):
+            partitions = max(partitions, read_ledger(self.spark, self.ledger_path).count() // ROWS_PER_PARTITION)
+        with small_pieces(self.spark):
+            with stream_settings(self.spark, STATE_STORE | {"spark.sql.shuffle.partitions": str(partitions)}):
+                query = (
+                    self._winners(read_ledger_stream(self.spark, self.ledger_path, max_files_per_trigger=self.max_files_per_trigger))
+                    .writeStream.outputMode("update")
+                    .foreachBatch(self.apply_batch)
+                    .option("checkpointLocation", os.path.join(root, "checkpoint"))
+                    .trigger(availableNow=True)
+                    .start()
+                )
+            query.awaitTermination()
 
     def rebuild_state(self) -> None:
         """Derive lost or damaged state and target from the ledger, tombstones included.

@@ -14,6 +14,7 @@ from rowtide.operators import audit
 from rowtide.operators.compaction import compact_changes, safe_horizon
 from rowtide.plans import consumers, retention, targets
 from rowtide.sources.tables import CONSUMER_BATCHES_SCHEMA, FEED_SCHEMA, LINES_TARGET_SCHEMA, ORDERS_SCHEMA
+from rowtide.streaming import consumer as streaming
 from rowtide.streaming.consumer import ENRICHED_ORDERS, Consumer
 from rowtide.streaming.feed_stream import read_ledger
 
@@ -129,6 +130,15 @@ def test_inspection_sees_a_damaged_target(spark, work):
     assert (row.live_keys, row.target_rows, row.differing_keys) == (2, 1, 2)
 
 
+def test_state_is_dealt_by_the_events_that_are_read(spark, work, monkeypatch):
+    monkeypatch.setattr(streaming, "ROWS_PER_PARTITION", 3)
+    tables, root = os.path.join(work, "tables"), os.path.join(work, "lines")
+    _tables(spark, tables, [(i, 5) for i in range(10)], [(i, 6, "update_postimage", 1) for i in range(30)])
+    assert consumers.sync_order_lines(spark, tables, root).count() == 60
+    state = spark.read.format("state-metadata").load(os.path.join(root, "state-000000", "checkpoint"))
+    assert state.first()["numPartitions"] == 13
+
+
 def test_large_feeds_are_counted_by_more_tasks(spark, monkeypatch):
     monkeypatch.setattr(audit, "ROWS_PER_TASK", 4)
     log = audit.commit_log(_feed(spark, *[(i // 2 or None, 1, "insert", 1 + i // 30) for i in range(60)]))
