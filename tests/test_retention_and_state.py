@@ -139,6 +139,16 @@ def test_state_is_dealt_by_the_events_that_are_read(spark, work, monkeypatch):
     assert state.first()["numPartitions"] == 13
 
 
+def test_a_consumer_goes_on_without_replaying_its_changes(spark, work):
+    tables, root = os.path.join(work, "tables"), os.path.join(work, "orders")
+    _tables(spark, tables, [(1, 10), (2, 20)], CHANGES)
+    consumers.sync_orders_enriched(spark, tables, root)
+    _feed(spark, (2, 25, "insert", 7)).write.mode("append").parquet(f"{tables}/order_changes.parquet")
+    assert sorted((r.order_id, r.amount) for r in consumers.sync_orders_enriched(spark, tables, root).collect()) == [(1, 12), (2, 25), (3, 31)]
+    stored = glob.glob(os.path.join(root, "state-000000", "checkpoint", "state", "0", "*", "*"))
+    assert any(f.endswith(".zip") for f in stored) and not any(f.endswith(".changelog") for f in stored)
+
+
 def test_large_feeds_are_counted_by_more_tasks(spark, monkeypatch):
     monkeypatch.setattr(audit, "ROWS_PER_TASK", 4)
     log = audit.commit_log(_feed(spark, *[(i // 2 or None, 1, "insert", 1 + i // 30) for i in range(60)]))
