@@ -41,11 +41,19 @@ from rowtide.plans.mutations import (
     publish_table,
     restore_rows,
 )
-from rowtide.session import new_run_folder
+from rowtide.session import new_run_folder, shuffle_partitions
 from rowtide.sources.feed import snapshot_as_inserts
 from rowtide.sources.tables import FEED_COLUMNS, FEED_SCHEMA, ORDER_COLUMNS, PAYLOAD_COLUMNS, Tables
 from rowtide.streaming import folders
-from rowtide.streaming.consumer import CONSUMERS, ENRICHED_ORDERS, ORDER_HISTORY, ORDER_LINES, VARYING_LINES, Consumer
+from rowtide.streaming.consumer import (
+    CONSUMERS,
+    ENRICHED_ORDERS,
+    ORDER_HISTORY,
+    ORDER_LINES,
+    ROWS_PER_PARTITION,
+    VARYING_LINES,
+    Consumer,
+)
 from rowtide.streaming.feed_stream import (
     append_ledger as start_ledger,
     read_change_stream as change_stream,
@@ -117,8 +125,17 @@ REPORT_SCHEMA = (
 )
 
 
+def in_parts(table: DataFrame, keys: Sequence[str], rows: int) -> DataFrame:
+    """A table dealt by its keys into as many parts as its number of ``rows`` needs, at least the session's."""
+    return table.repartition(max(shuffle_partitions(table.sparkSession), rows // ROWS_PER_PARTITION), *keys)
+
+
 def consumer_report(consumer: Consumer) -> tuple[int | None, ...]:
-    """Position, live and deleted keys, events, quarantined events, target rows and differing keys."""
+    """Position, live and deleted keys, events, quarantined events, target rows and differing keys.
+
+    State and target are compared in as many parts as their rows need, however
+    few partitions the session has.
+    """
     target, state, keys = consumer.target(), consumer.stored_state(), list(consumer.spec.keys)
     ledger, bad = read_ledger(consumer.spark, consumer.ledger_path).count(), consumer.quarantine().count()
     if state is None:
@@ -127,12 +144,13 @@ def consumer_report(consumer: Consumer) -> tuple[int | None, ...]:
     position, live, deleted = state.agg(
         F.max(COMMIT_VERSION), F.count_if(known & F.col("_live")), F.count_if(known & ~F.col("_live"))
     ).first()
+    stored = target.count()
     sides = [
-        rows.select(*keys, F.struct(*target.columns).alias(name))
+        in_parts(rows.select(*keys, F.struct(*target.columns).alias(name)), keys, max(live, stored))
         for name, rows in (("state", state.where(known & F.col("_live"))), ("target", target))
     ]
     wrong = sides[0].join(sides[1], keys, "full").where("NOT state <=> target").select(*keys).distinct().count()
-    return position, live, deleted, ledger, bad, target.count(), wrong
+    return position, live, deleted, ledger, bad, stored, wrong
 
 
 def sync_order_history(spark: SparkSession, tables_dir: str, root: str | None = None) -> DataFrame:

@@ -79,7 +79,7 @@ QUARANTINE_SCHEMA = T.StructType(FEED_SCHEMA.fields + [T.StructField("reason", T
 
 # Partitions of a consumer's state: at least the session's, and one for so many
 # ledger rows of the first batch.  Spark fixes their number in the checkpoint.
-ROWS_PER_PARTITION = 1_000_000
+ROWS_PER_PARTITION = 500_000
 
 #: Change type of ledger rows that are read but not applied.
 IGNORED = "ignored"

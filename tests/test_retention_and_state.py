@@ -139,6 +139,13 @@ def test_state_is_dealt_by_the_events_that_are_read(spark, work, monkeypatch):
     assert state.first()["numPartitions"] == 13
 
 
+def test_state_and_target_are_compared_in_parts_of_bounded_size(spark, monkeypatch):
+    monkeypatch.setattr(consumers, "ROWS_PER_PARTITION", 3)
+    one, other = (consumers.in_parts(spark.range(60).toDF("order_id"), ["order_id"], 60) for _ in range(2))
+    joined = one.join(other.hint("merge"), "order_id", "full")
+    assert joined.count() == 60 and joined.rdd.getNumPartitions() == 20
+
+
 def test_a_consumer_goes_on_without_replaying_its_changes(spark, work):
     tables, root = os.path.join(work, "tables"), os.path.join(work, "orders")
     _tables(spark, tables, [(1, 10), (2, 20)], CHANGES)
