@@ -85,7 +85,7 @@ ROWS_PER_PARTITION = 500_000
 IGNORED = "ignored"
 
 # A task sorts the events of one piece of the ledger, so pieces and the row groups that they are made of stay small.
-PIECE = 16 << 20
+PIECE = 4 << 20
 ROW_GROUPS = {"parquet.block.size": str(PIECE)}
 
 # The checkpoint keeps RocksDB's files, not a log of changes: a consumer that goes on would have to replay

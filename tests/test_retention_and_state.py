@@ -7,13 +7,14 @@ import os
 import shutil
 from decimal import Decimal
 
+import pyarrow.parquet as pq
 import pytest
 from pyspark.sql import functions as F
 
 from rowtide.operators import audit
 from rowtide.operators.compaction import compact_changes, safe_horizon
 from rowtide.plans import consumers, retention, targets
-from rowtide.sources.tables import CONSUMER_BATCHES_SCHEMA, FEED_SCHEMA, LINES_TARGET_SCHEMA, ORDERS_SCHEMA
+from rowtide.sources.tables import CONSUMER_BATCHES_SCHEMA, FEED_SCHEMA, LINES_TARGET_SCHEMA, ORDERS_SCHEMA, Tables
 from rowtide.streaming import consumer as streaming
 from rowtide.streaming.consumer import ENRICHED_ORDERS, Consumer
 from rowtide.streaming.feed_stream import read_ledger
@@ -146,6 +147,21 @@ def test_state_and_target_are_compared_in_parts_of_bounded_size(spark, monkeypat
     assert joined.count() == 60 and joined.rdd.getNumPartitions() == 20
 
 
+def test_ledger_is_written_in_small_row_groups(spark, work):
+    tables, root = os.path.join(work, "tables"), os.path.join(work, "orders")
+    _tables(spark, tables, [(1, 10)], [])
+    number = F.xxhash64("id")
+    values = {"order_id": number, "customer": F.sha2(number.cast("string"), 256), "_change_type": F.lit("insert"), "_commit_version": F.lit(1)}
+    columns = [values.get(f.name, F.lit(None)).cast(f.dataType).alias(f.name) for f in FEED_SCHEMA]
+    spark.range(0, 400_000, 1, 1).select(*columns).write.mode("append").parquet(f"{tables}/order_changes.parquet")
+    consumer = Consumer(spark, root, ENRICHED_ORDERS)
+    consumer.stage_snapshot(consumers.first_snapshot(Tables(spark, tables).source), 0)
+    consumer.ingest([f"{tables}/order_changes.parquet"])
+    files = [pq.ParquetFile(f).metadata for f in glob.glob(os.path.join(consumer.ledger_path, "*.parquet"))]
+    groups = [m.row_group(i) for m in files for i in range(m.num_row_groups)]
+    assert sum(g.num_rows for g in groups) == 400_001 and max(g.total_byte_size for g in groups) < 8 << 20
+
+
 def test_a_consumer_goes_on_without_replaying_its_changes(spark, work):
     tables, root = os.path.join(work, "tables"), os.path.join(work, "orders")
     _tables(spark, tables, [(1, 10), (2, 20)], CHANGES)
