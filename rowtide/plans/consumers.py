@@ -125,9 +125,14 @@ REPORT_SCHEMA = (
 )
 
 
+def parts_for(spark: SparkSession, rows: int) -> int:
+    """As many parts as a number of rows needs, at least the session's."""
+    return max(shuffle_partitions(spark), rows // ROWS_PER_PARTITION)
+
+
 def in_parts(table: DataFrame, keys: Sequence[str], rows: int) -> DataFrame:
     """A table dealt by its keys into as many parts as its number of ``rows`` needs, at least the session's."""
-    return table.repartition(max(shuffle_partitions(table.sparkSession), rows // ROWS_PER_PARTITION), *keys)
+    return table.repartition(parts_for(table.sparkSession, rows), *keys)
 
 
 def consumer_report(consumer: Consumer) -> tuple[int | None, ...]:
@@ -166,7 +171,8 @@ def sync_order_history(spark: SparkSession, tables_dir: str, root: str | None =
     states = consumer.state()
     if states is None:
         states = consumer.target().withColumn("_live", F.lit(True))
-    return spark.read.parquet(publish_table(valid_periods(states), work, "order_history"))
+    parts = parts_for(spark, states.count())
+    return spark.read.parquet(publish_table(valid_periods(states, parts), work, "order_history"))
 
 
 def sync_region_totals(spark: SparkSession, tables_dir: str, root: str | None = None) -> DataFrame:

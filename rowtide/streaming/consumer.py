@@ -148,6 +148,7 @@ class ConsumerSpec:
     view: Callable[[DataFrame], DataFrame]
     target_columns: tuple[str, ...]
     tie_break: tuple[str, ...] = ORDER_TIE_BREAK
+    every_version: bool = False  # The version is part of the key: no batch needs the winners of an earlier one.
 
 
 def _known() -> F.Column:
@@ -209,6 +210,7 @@ ORDER_HISTORY = ConsumerSpec(
     keys=("order_id", "valid_from"),
     view=lambda events: events.withColumn("valid_from", F.col(COMMIT_VERSION)),
     target_columns=("order_id", "customer", "region", "amount", "order_date", "valid_from"),
+    every_version=True,
 )
 
 
@@ -308,13 +310,16 @@ class Consumer:
             q.awaitTermination()
 
     # Apply ----------------------------------------------------------------
-    def _winners(self, ledger: DataFrame) -> DataFrame:
-        """The winning event of every key, as a stateful aggregate over the ledger stream."""
+    def _events(self, ledger: DataFrame) -> DataFrame:
+        """The ledger in the consumer's change view; rows that can't be applied have a NULL key."""
         applied = _valid() & (F.col(CHANGE_TYPE) != UPDATE_PREIMAGE)
         marked = ledger.select(*FEED_COLUMNS).withColumns(
             {"order_id": F.when(applied, F.col("order_id")), CHANGE_TYPE: F.when(applied, F.col(CHANGE_TYPE)).otherwise(IGNORED)}
         )
-        events = self.spec.view(marked)
+        return self.spec.view(marked)
+
+    def _winners(self, events: DataFrame) -> DataFrame:
+        """The winning event of every key; over a stream, this is a stateful aggregate."""
         carry = [c for c in events.columns if c not in self.spec.keys]
         return events.groupBy(*self.spec.keys).agg(
             F.max(winner_struct(COMMIT_VERSION, self.spec.tie_break, carry)).alias("winner")
@@ -327,21 +332,32 @@ class Consumer:
         """Write the newest state of the keys that one micro-batch touched."""
         self._target.write(changed.where("order_id IS NOT NULL").select(*self.spec.keys, "winner.*"), batch_id)
 
+    def _apply_versions(self, batch: DataFrame, batch_id: int) -> None:
+        """Write every version that one micro-batch holds; they are dealt first, so that a task sorts them once."""
+        events = self._events(batch).where("order_id IS NOT NULL").repartition(*self.spec.keys)
+        self.apply_batch(self._winners(events), batch_id)
+
     def apply(self, root: str | None = None) -> None:
-        """Stream the ledger through the state until it is drained."""
+        """Stream the ledger through the state until it is drained.
+
+        A consumer that keeps every version has no state besides its target.
+        """
         if not path_exists(self.spark, self.ledger_path):
             return
         root = root or self.state_root
         self._target = self._runs(root)
         partitions = int(self._meta()["state_partitions"])
-        if not path_exists(self.spark, os.path.join(root, "checkpoint", "state")):
+        if self._committed(root) < 0:
             partitions = max(partitions, read_ledger(self.spark, self.ledger_path).count() // ROWS_PER_PARTITION)
         with small_pieces(self.spark):
             with stream_settings(self.spark, STATE_STORE | {"spark.sql.shuffle.partitions": str(partitions)}):
+                ledger = read_ledger_stream(self.spark, self.ledger_path, max_files_per_trigger=self.max_files_per_trigger)
+                if self.spec.every_version:
+                    writer = ledger.writeStream.foreachBatch(self._apply_versions)
+                else:
+                    writer = self._winners(self._events(ledger)).writeStream.outputMode("update").foreachBatch(self.apply_batch)
                 query = (
-                    self._winners(read_ledger_stream(self.spark, self.ledger_path, max_files_per_trigger=self.max_files_per_trigger))
-                    .writeStream.outputMode("update")
-                    .foreachBatch(self.apply_batch)
+                    writer
                     .option("checkpointLocation", os.path.join(root, "checkpoint"))
                     .trigger(availableNow=True)
                     .start()
@@ -425,9 +441,12 @@ class Consumer:
         return path if path_exists(self.spark, os.path.join(path, "state")) else None
 
     def committed(self) -> int:
-        """The newest micro-batch whose state is committed, or -1."""
-        path = self._checkpoint()
-        return -1 if path is None else self.spark.read.format("state-metadata").load(path).first()["maxBatchId"]
+        """The newest micro-batch that the checkpoint has committed, or -1."""
+        return self._committed(self.state_root)
+
+    def _committed(self, root: str) -> int:
+        done = folders.matching(self.spark, os.path.join(root, "checkpoint", "commits", "[0-9]*"))
+        return max((int(os.path.basename(path)) for path in done), default=-1)
 
     def state(self, batch_id: int | None = None) -> DataFrame | None:
         """Newest row of every key with its version, tombstones included (None before the first batch).

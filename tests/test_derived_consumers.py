@@ -10,6 +10,7 @@ from decimal import Decimal
 
 from pyspark.sql import functions as F
 
+from rowtide.operators import periods
 from rowtide.operators.apply import order_events
 from rowtide.operators.periods import valid_periods
 from rowtide.plans.consumers import first_snapshot
@@ -58,16 +59,29 @@ def test_late_event_splits_the_period_it_falls_in(spark, work):
     source = _orders(spark, (1, "north", "10"))
     consumer = Consumer(spark, os.path.join(work, "history"), ORDER_HISTORY, partitions=2)
 
-    def periods():
+    def drawn():
         consumer.sync([feed], first_snapshot(source), 0)
         rows = valid_periods(consumer.state()).select("amount", "valid_from", "valid_to").collect()
         return sorted((int(a), start, stop) for a, start, stop in rows)
 
     _changes(spark, (1, "north", "20", "update_postimage", 200_000), (1, "north", "20", "delete", 300_000)).write.parquet(feed)
-    assert periods() == [(10, 0, 200_000), (20, 200_000, 300_000)]
+    assert drawn() == [(10, 0, 200_000), (20, 200_000, 300_000)]
     late = _changes(spark, (1, "north", "15", "update_postimage", 100), (1, "north", "20", "insert", 300_001))
     late.write.mode("append").parquet(feed)
-    assert periods() == [(10, 0, 100), (15, 100, 200_000), (20, 200_000, 300_000), (20, 300_001, None)]
+    assert drawn() == [(10, 0, 100), (15, 100, 200_000), (20, 200_000, 300_000), (20, 300_001, None)]
+    assert consumer.committed() == 1
+    assert not os.path.exists(os.path.join(consumer.state_root, "checkpoint", "state"))  # versions are kept once, in the target
+
+
+def test_periods_of_hot_orders_are_drawn_piece_by_piece(spark, monkeypatch):
+    monkeypatch.setattr(periods, "VERSIONS_AT_A_TIME", 3)
+    versions = [(1, v) for v in (0, 2, 3, 4, 11, 12)] + [(2, v) for v in (1, 5, 9)]
+    rows = [(k, "c", "north", Decimal(v), None, v, v != 4) for k, v in versions]
+    schema = "order_id long, customer string, region string, amount decimal(12,2), order_date date, valid_from long, _live boolean"
+    drawn = valid_periods(spark.createDataFrame(rows, schema), 5)
+    assert sorted((r.order_id, r.valid_from, r.valid_to) for r in drawn.collect()) == [
+        (1, 0, 2), (1, 2, 3), (1, 3, 4), (1, 11, 12), (1, 12, None), (2, 1, 5), (2, 5, 9), (2, 9, None)
+    ]
 
 
 def test_relayed_changes_are_the_net_effect_of_each_batch(spark):
