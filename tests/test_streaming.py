@@ -164,6 +164,12 @@ def test_restart_after_failure_inside_batch(spark, work):
     assert {(r["order_id"], r["line_number"]) for r in got} == {
         (r["order_id"], n) for r in live for n in (1, 2)
     }
+    stored = spark.read.format("statestore").load(os.path.join(again.state_root, "checkpoint")).where("key.order_id IS NOT NULL")
+    assert stored.count() == again.state().select("order_id").distinct().count()  # an order is kept once, not once a line
+    columns = again.state().columns
+    assert sorted(map(str, again.stored_state().where("order_id IS NOT NULL").select(columns).collect())) == sorted(
+        map(str, again.state().collect())
+    )
 
 
 def test_first_run_after_a_delete_reads_only_live_rows(spark, work):
